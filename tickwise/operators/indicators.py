@@ -23,18 +23,21 @@ from tickwise.config import INDICATORS, IndicatorSettings
 PRICE = "adjusted_close"
 
 
-def by_date():
-    """Rows of one symbol in date order."""
-    return Window.partitionBy("symbol").orderBy("date")
+KEYS = ("symbol",)
 
 
-def _frame(lo: int, hi: int):
-    return by_date().rowsBetween(lo, hi)
+def by_date(keys: tuple[str, ...] = KEYS):
+    """Rows of one series (by default one symbol) in date order."""
+    return Window.partitionBy(*keys).orderBy("date")
 
 
-def with_row_number(df: DataFrame) -> DataFrame:
-    """rn: 1-based position by date within the symbol."""
-    return df.withColumn("rn", F.row_number().over(by_date()))
+def _frame(lo: int, hi: int, keys: tuple[str, ...] = KEYS):
+    return by_date(keys).rowsBetween(lo, hi)
+
+
+def with_row_number(df: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """rn: 1-based position by date within the series."""
+    return df.withColumn("rn", F.row_number().over(by_date(keys)))
 
 
 def with_positions(df: DataFrame) -> DataFrame:
@@ -51,21 +54,22 @@ def weighted_value() -> Column:
     return F.col("volume").cast("double") + F.lit(1.0)
 
 
-def sma(n: int, price: str = PRICE) -> Column:
-    return F.when(F.col("rn") >= n, F.avg(price).over(_frame(1 - n, 0)))
+def sma(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
+    return F.when(F.col("rn") >= n, F.avg(price).over(_frame(1 - n, 0, keys)))
 
 
-def vwma(n: int, price: str = PRICE) -> Column:
+def vwma(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
     v = weighted_value()
-    frame = _frame(1 - n, 0)
+    frame = _frame(1 - n, 0, keys)
     return F.when(
         (F.col("rn") >= n) & (F.count(v).over(frame) == n),
         F.try_divide(F.sum(F.col(price) * v).over(frame), F.sum(v).over(frame)),
     )
 
 
-def bollinger_bands(n: int, width: float, price: str = PRICE) -> dict[str, Column]:
-    frame = _frame(1 - n, 0)
+def bollinger_bands(n: int, width: float, price: str = PRICE,
+                    keys: tuple[str, ...] = KEYS) -> dict[str, Column]:
+    frame = _frame(1 - n, 0, keys)
     ready = F.col("rn") >= n
     mid = F.avg(price).over(frame)
     sd = F.stddev_pop(price).over(frame)
@@ -76,9 +80,9 @@ def bollinger_bands(n: int, width: float, price: str = PRICE) -> dict[str, Colum
     }
 
 
-def range_high_low(n: int, price: str = PRICE) -> dict[str, Column]:
+def range_high_low(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> dict[str, Column]:
     """Extremes of the previous n rows, today excluded."""
-    frame = _frame(-n, -1)
+    frame = _frame(-n, -1, keys)
     ready = F.col("rn") >= n + 1
     return {
         "high_52w": F.when(ready, F.max(price).over(frame)),
@@ -86,7 +90,7 @@ def range_high_low(n: int, price: str = PRICE) -> dict[str, Column]:
     }
 
 
-def future_average(lookahead: int, price: str = PRICE) -> Column:
+def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
     """Linearly weighted mean of the next L prices, today excluded; NULL unless all L exist.
 
     Row t+j weighs 1 + (j-1)(L/5-1)/(L-1). The weighted sum is the frame sum
@@ -97,8 +101,8 @@ def future_average(lookahead: int, price: str = PRICE) -> Column:
     if L < 1:
         raise ValueError("lookahead must be at least 1")
     if L == 1:
-        return F.lead(price, 1).over(by_date())
-    frame = _frame(1, L)
+        return F.lead(price, 1).over(by_date(keys))
+    frame = _frame(1, L, keys)
     s0 = F.sum(price).over(frame)
     s1 = F.sum(F.col("rn") * F.col(price)).over(frame)
     slope = (L / 5.0 - 1.0) / (L - 1.0)
@@ -107,9 +111,9 @@ def future_average(lookahead: int, price: str = PRICE) -> Column:
     return F.when(F.count(price).over(frame) == L, weighted / F.lit(total))
 
 
-def trailing_average(n: int, price: str = PRICE) -> Column:
+def trailing_average(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
     """Weighted mean of the previous n prices: weight n/5 on the oldest down to 1 on yesterday."""
-    frame = _frame(-n, -1)
+    frame = _frame(-n, -1, keys)
     s0 = F.sum(price).over(frame)
     s1 = F.sum(F.col("rn") * F.col(price)).over(frame)
     slope = (n / 5.0 - 1.0) / (n - 1.0)
@@ -118,18 +122,30 @@ def trailing_average(n: int, price: str = PRICE) -> Column:
     return F.when(F.col("rn") >= n + 1, weighted / F.lit(total))
 
 
-def price_change(price: str = PRICE) -> Column:
-    return F.col(price) - F.lag(price, 1).over(by_date())
+def price_change(price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
+    return F.col(price) - F.lag(price, 1).over(by_date(keys))
+
 
+def date_ahead(n: int, keys: tuple[str, ...] = KEYS) -> Column:
+    """Date of the n-th next row of the series, NULL near its end."""
+    return F.lead("date", n).over(by_date(keys))
 
-def with_rolling_indicators(h: DataFrame, settings: IndicatorSettings = INDICATORS) -> DataFrame:
-    """Adds rn, sma, vwma, the three bands and the 252-row range in one window pass."""
-    df = with_row_number(h)
+
+def with_rolling_indicators(h: DataFrame, settings: IndicatorSettings = INDICATORS,
+                            keys: tuple[str, ...] = KEYS,
+                            extra: dict[str, Column] | None = None) -> DataFrame:
+    """Adds rn, sma, vwma, the three bands and the 252-row range in one window pass.
+
+    extra adds more columns over the same window specification (forward
+    averages, horizon dates), so they share the exchange and the sort.
+    """
+    df = with_row_number(h, keys)
     return df.withColumns({
-        "sma": sma(settings.sma_period),
-        "vwma": vwma(settings.vwma_period),
-        **bollinger_bands(settings.bb_period, settings.bb_width),
-        **range_high_low(settings.range_period),
+        "sma": sma(settings.sma_period, keys=keys),
+        "vwma": vwma(settings.vwma_period, keys=keys),
+        **bollinger_bands(settings.bb_period, settings.bb_width, keys=keys),
+        **range_high_low(settings.range_period, keys=keys),
+        **(extra or {}),
     })
 
 
@@ -171,7 +187,7 @@ def macd_lines(prices: np.ndarray, settings: IndicatorSettings) -> tuple[np.ndar
 
 
 def with_recursive_indicators(df: DataFrame, settings: IndicatorSettings = INDICATORS,
-                              price: str = PRICE) -> DataFrame:
+                              price: str = PRICE, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Adds rsi, macd, macd_signal and macd_hist with one grouped pass per symbol."""
     schema = StructType(df.schema.fields + [StructField(c, DoubleType(), True)
                                             for c in RECURSIVE_COLUMNS])
@@ -186,9 +202,12 @@ def with_recursive_indicators(df: DataFrame, settings: IndicatorSettings = INDIC
         pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, signal, hist
         return pdf[names]
 
-    return df.groupBy("symbol").applyInPandas(per_symbol, schema)
+    return df.groupBy(*keys).applyInPandas(per_symbol, schema)
 
 
-def with_all_indicators(h: DataFrame, settings: IndicatorSettings = INDICATORS) -> DataFrame:
+def with_all_indicators(h: DataFrame, settings: IndicatorSettings = INDICATORS,
+                        keys: tuple[str, ...] = KEYS,
+                        extra: dict[str, Column] | None = None) -> DataFrame:
     """The eleven indicator features plus rn, native windows first, the grouped pass last."""
-    return with_recursive_indicators(with_rolling_indicators(h, settings), settings)
+    rolled = with_rolling_indicators(h, settings, keys, extra)
+    return with_recursive_indicators(rolled, settings, keys=keys)
