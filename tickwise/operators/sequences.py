@@ -43,24 +43,29 @@ def tumbling(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol",
                           F.transform("rows", lambda r: r["v"]).alias("x"))
 
 
-def tumbling_compat(rows: DataFrame, timestep: int,
-                    keys: tuple[str, ...] = ("symbol", "split")) -> DataFrame:
-    """The original windows: rows newest first, labelled by each block's oldest row."""
+def tumbling_compat(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol", "split"),
+                    carry: tuple[str, ...] = ("label",)) -> DataFrame:
+    """The original windows: rows newest first, labelled by each block's oldest row.
+
+    Blocks of T rows are cut from the newest row and the oldest n mod T rows
+    are dropped; x runs newest row first and every column in carry comes from
+    the block's oldest row, whose date is label_date.
+    """
     newest_first = Window.partitionBy(*keys).orderBy(F.col("date").desc())
     numbered = rows.select(
-        *keys, "date", "label", feature_vector().alias("v"),
+        *keys, "date", *carry, feature_vector().alias("v"),
         (F.row_number().over(newest_first) - 1).alias("pos"),
         F.count("*").over(Window.partitionBy(*keys)).alias("n"),
     )
     full = numbered.filter(F.col("pos") < F.col("n") - F.col("n") % timestep)
     grouped = full.groupBy(*keys, F.floor(F.col("pos") / timestep).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("date", "v")), asc=False).alias("rows"),
-        F.min_by("label", "date").alias("label"),
+        *[F.min_by(c, "date").alias(c) for c in carry],
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
     )
     return grouped.select(*keys, "start_date", "end_date", F.col("start_date").alias("label_date"),
-                          "label", F.transform("rows", lambda r: r["v"]).alias("x"))
+                          *carry, F.transform("rows", lambda r: r["v"]).alias("x"))
 
 
 def sliding(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:

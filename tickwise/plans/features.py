@@ -282,7 +282,7 @@ SELECT symbol, feature,
 FROM long GROUP BY symbol, feature
 """
 
-BUILD_FEATURES_SQL = f"""
+SCALED_ROWS_SQL = f"""
 WITH raw AS ({RAW_FEATURES_SQL}),
 fit AS (SELECT * FROM raw WHERE date <= DATE '2015-01-01' AND {_COMPLETE}),
 st AS (SELECT symbol, {", ".join(
@@ -291,6 +291,24 @@ st AS (SELECT symbol, {", ".join(
     for c in FEATURES)} FROM fit GROUP BY symbol)
 SELECT raw.symbol, raw.date, {", ".join(
     f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (raw.{c} - c_{c}) / s_{c} END AS {c}" for c in FEATURES)},
+  raw.p AS price, raw.fa,
   CASE WHEN fa IS NULL THEN NULL ELSE CAST(round(fa - p, 9) > 0 AS INT) END AS label
 FROM raw JOIN st USING (symbol) WHERE {_COMPLETE.replace("rsi", "raw.rsi")}
 """
+
+BUILD_FEATURES_SQL = f"""
+SELECT symbol, date, {", ".join(FEATURES)}, label FROM ({SCALED_ROWS_SQL})
+"""
+
+
+def labels_list_sql(fa: str = "fa", p: str = "price") -> str:
+    """DuckDB list of the nine labels in threshold order."""
+    parts = []
+    for k in THRESHOLDS:
+        if k == 0:
+            parts.append(f"CAST(round({fa} - {p}, 9) > 0 AS INT)")
+        elif k > 0:
+            parts.append(f"CAST(round({fa} - {p} * (1 + {k} / 100), 9) > 0 AS INT)")
+        else:
+            parts.append(f"CAST(round({fa} - {p} * (1 + {k} / 100), 9) < 0 AS INT)")
+    return "[" + ", ".join(parts) + "]"

@@ -110,7 +110,7 @@ def report_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements over the landed tables.
 _REQUEST = "req AS (SELECT DISTINCT upper(regexp_replace(symbol, '\\s+', '', 'g')) AS symbol FROM constituents)"
-_USABLE = """usable AS (
+USABLE_LISTINGS_CTE = """usable AS (
   SELECT trim(symbol) AS symbol, arg_max(asset_type, TRY_CAST(ipo_date AS DATE)) AS asset_type
   FROM listings
   WHERE status = 'Active' AND NOT regexp_matches(trim(symbol), '[0-9]$')
@@ -132,7 +132,7 @@ FROM constituents
 """
 
 RESOLVE_REQUESTS_SQL = f"""
-WITH {_REQUEST}, {_USABLE}
+WITH {_REQUEST}, {USABLE_LISTINGS_CTE}
 SELECT r.symbol, u.symbol IS NOT NULL AS known,
   CASE WHEN u.symbol IS NULL THEN NULL WHEN u.asset_type = 'Stock' THEN 'stock' ELSE 'etf' END AS asset_class,
   CASE WHEN u.symbol IS NOT NULL THEN NULL WHEN regexp_matches(r.symbol, '[0-9]$') THEN 'digit_suffix'
@@ -141,14 +141,14 @@ FROM req r LEFT JOIN usable u USING (symbol)
 """
 
 UNKNOWN_SYMBOLS_SQL = f"""
-WITH {_REQUEST}, {_USABLE}
+WITH {_REQUEST}, {USABLE_LISTINGS_CTE}
 SELECT r.symbol, r.symbol IN (SELECT trim(symbol) FROM listings) AS listed_any,
   CASE WHEN regexp_matches(r.symbol, '[0-9]$') THEN 'digit_suffix' ELSE 'not_listed' END AS reason
 FROM req r WHERE r.symbol NOT IN (SELECT symbol FROM usable)
 """
 
 REQUEST_COVERAGE_SQL = f"""
-WITH {_REQUEST}, {_USABLE}, h AS ({CLEAN_HISTORY_SQL}),
+WITH {_REQUEST}, {USABLE_LISTINGS_CTE}, h AS ({CLEAN_HISTORY_SQL}),
 gate AS (
   SELECT symbol, count(*) FILTER (WHERE date <= DATE '2015-01-01') AS n,
          coalesce(sum(coalesce(volume, 0)) FILTER (WHERE date <= DATE '2015-01-01'), 0) AS v
