@@ -32,7 +32,7 @@ def raw_features(h: DataFrame, lookaheads: tuple[int, ...] = (30,),
 
     price is the unscaled adjusted close; fa_L the forward weighted average over
     L rows; ahead_L the date of the L-th next row; complete is true when all
-    sixteen features are present.
+    sixteen features are present; raw_volume keeps the landed volume.
     """
     extra: dict[str, Column] = {}
     for L in lookaheads:
@@ -42,5 +42,6 @@ def raw_features(h: DataFrame, lookaheads: tuple[int, ...] = (30,),
     df = ind.with_all_indicators(base, settings, keys, extra)
     return df.withColumns({
         "price": F.col("adjusted_close"),
+        "raw_volume": F.col("volume"),
         "volume": F.col("volume").cast("double") + F.lit(1.0),
     }).withColumn("complete", all_present())

@@ -1,12 +1,15 @@
 """Per-symbol feature scaling, fitted on training rows and reused everywhere else.
 
-Statistics are one partial aggregate per symbol (a few numbers per feature),
-so the table is as long as the symbol universe and joins back on symbol.
+Two equivalent forms. fit_scalers is a partial aggregate per symbol (a few
+numbers per feature), for publishing the statistics. with_fitted_scalers
+computes the same statistics as whole-series window aggregates on rows that
+are already partitioned by symbol, so scaling needs neither a second pass over
+the input nor a join back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES, MINMAX_FEATURES, STANDARD_FEATURES
@@ -49,3 +52,24 @@ def apply_scalers(rows: DataFrame, wide: DataFrame, keys: tuple[str, ...] = ("sy
     joined = rows.join(wide, list(keys), "inner")
     stat_cols = [c for c in wide.columns if "__" in c] + ["n_rows"]
     return joined.withColumns({f: scaled(f) for f in FEATURES}).drop(*stat_cols)
+
+
+def with_fitted_scalers(rows: DataFrame, fit: Column, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """rows plus center, scale and fit-row count per key, fitted on the rows where fit holds."""
+    w = Window.partitionBy(*keys)
+    cols = {"n_rows": F.count_if(fit).over(w)}
+    for f in STANDARD_FEATURES:
+        x = F.when(fit, F.col(f))
+        cols[f"{f}__center"] = F.avg(x).over(w)
+        cols[f"{f}__scale"] = F.stddev_pop(x).over(w)
+    for f in MINMAX_FEATURES:
+        x = F.when(fit, F.col(f))
+        cols[f"{f}__center"] = F.min(x).over(w)
+        cols[f"{f}__scale"] = F.max(x).over(w) - F.min(x).over(w)
+    return rows.withColumns(cols)
+
+
+def scale_in_place(rows: DataFrame) -> DataFrame:
+    """Replace every feature by its scaled value using the statistics columns, then drop them."""
+    stat_cols = [c for c in rows.columns if "__" in c] + ["n_rows"]
+    return rows.withColumns({f: scaled(f) for f in FEATURES}).drop(*stat_cols)

@@ -81,21 +81,23 @@ def sliding(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol",))
         *keys, "start_date", F.col("date").alias("end_date"), "label", "x")
 
 
-def latest(rows: DataFrame, timestep: int, price: str = "price") -> DataFrame:
+def latest(rows: DataFrame, timestep: int, price: str = "price", carry: tuple[str, ...] = ()) -> DataFrame:
     """Each symbol's newest T rows, oldest first; symbols with fewer rows are left out.
 
     The row_number filter is planned as a per-partition group limit, so only T
-    rows per symbol reach the collecting aggregate.
+    rows per symbol reach the collecting aggregate. carry names per-symbol
+    constant columns to keep.
     """
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    top = rows.select("symbol", "date", F.col(price).alias("price"), feature_vector().alias("v"),
+    top = rows.select("symbol", "date", F.col(price).alias("price"), feature_vector().alias("v"), *carry,
                       F.row_number().over(newest_first).alias("k")).filter(F.col("k") <= timestep)
     grouped = top.groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct("date", "price", "v"))).alias("rows"),
         F.count("*").alias("n"),
+        *[F.first(c).alias(c) for c in carry],
     )
     return grouped.filter(F.col("n") == timestep).select(
-        "symbol",
+        "symbol", *carry,
         F.element_at("rows", -1)["date"].alias("end_date"),
         F.element_at("rows", -1)["price"].alias("last_price"),
         F.transform("rows", lambda r: r["date"]).alias("dates"),

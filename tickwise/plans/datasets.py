@@ -12,10 +12,10 @@ input files) and reused when that key was already written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.config import DEFAULT_TIMESTEP, FEATURES, SPLIT_DATE, THRESHOLDS
+from tickwise.config import DEFAULT_TIMESTEP, ELIGIBILITY, FEATURES, SPLIT_DATE, THRESHOLDS
 from tickwise.operators import features as feat
 from tickwise.operators import labels as lab
 from tickwise.operators import periods, scaling, sequences
@@ -43,7 +43,7 @@ def window_rows(h: DataFrame, split: str = SPLIT_DATE, lookahead: int = 30,
               .when(F.col("date") > day, F.lit("test")))
     return rows.filter(labels[0].isNotNull()).select(
         "symbol", "date", *FEATURES, "price", labels.alias("labels"), labels[0].alias("label"),
-        period.alias("split"),
+        period.alias("split"), "eligible",
     ).filter(F.col("split").isNotNull())
 
 
@@ -79,12 +79,17 @@ def latest_window(spark: SparkSession, data_dir: str, timestep: int = DEFAULT_TI
 def feature_rows_compat(h: DataFrame, split: str = SPLIT_DATE,
                         thresholds: tuple[float, ...] = (0.0,)) -> DataFrame:
     """The original per-slice feature rows with labels in threshold order."""
+    return feature_rows_compat_sliced(compat_slices(h, split), thresholds)
+
+
+def feature_rows_compat_sliced(sliced: DataFrame, thresholds: tuple[float, ...] = (0.0,)) -> DataFrame:
+    """Per-slice features of rows that already carry their split column."""
     keys = ("symbol", "split")
-    rows = feat.raw_features(compat_slices(h, split), (30,), keys=keys)
+    rows = feat.raw_features(sliced, (30,), keys=keys)
     rows = rows.withColumn("labels", lab.label_array(F.col("fa_30"), F.col("price"), thresholds, compat=True))
     complete = rows.filter(F.col("complete"))
-    stats = scaling.fit_scalers(complete, keys)
-    return scaling.apply_scalers(complete, stats, keys).withColumn("label", F.col("labels")[0])
+    fitted = scaling.with_fitted_scalers(complete, F.lit(True), keys)
+    return scaling.scale_in_place(fitted).withColumn("label", F.col("labels")[0])
 
 
 def tumbling_windows_compat(spark: SparkSession, data_dir: str, timestep: int = DEFAULT_TIMESTEP,
@@ -95,18 +100,16 @@ def tumbling_windows_compat(spark: SparkSession, data_dir: str, timestep: int =
         "symbol", "split", "start_date", "end_date", "label_date", "label", "x")
 
 
-def dataset_symbols(h: DataFrame, listings: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
-    """Symbols that pass the train-period gate and have a usable, well-formed listing."""
-    gate = periods.eligibility(h, split).filter("eligible").select("symbol")
-    return gate.join(usable_listings(listings).select("symbol"), "symbol", "left_semi")
-
-
 def dataset_windows(h: DataFrame, listings: DataFrame, split: str = SPLIT_DATE,
                     timestep: int = DEFAULT_TIMESTEP, lookahead: int = 30,
                     thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
-    """Windows of every eligible symbol with the newest row's labels for every threshold."""
-    kept = h.join(dataset_symbols(h, listings, split), "symbol", "left_semi")
-    rows = window_rows(kept, split, lookahead, thresholds)
+    """Windows of every eligible, usably listed symbol with the newest row's labels for every threshold.
+
+    The listing filter is a semi join against the (small) listing table before
+    any feature work; the liquidity gate is a column of the feature pass.
+    """
+    listed = h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi")
+    rows = window_rows(listed, split, lookahead, thresholds).filter(F.col("eligible"))
     return sequences.tumbling(rows, timestep, carry=("labels",)).select(
         "symbol", "split", "start_date", "end_date", "labels", "x")
 
@@ -146,9 +149,13 @@ def dataset_windows_compat(h: DataFrame, listings: DataFrame, split: str = SPLIT
                            timestep: int = DEFAULT_TIMESTEP,
                            thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
     """The original dataset: per-side gate, per-slice features, newest-first windows."""
-    listed = h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi")
-    gate = periods.eligibility_compat(listed, split).filter("eligible").select("symbol", "split")
-    rows = feature_rows_compat(listed, split, thresholds).join(gate, ["symbol", "split"], "left_semi")
+    listed = compat_slices(h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi"), split)
+    side = Window.partitionBy("symbol", "split")
+    n = F.count("*").over(side)
+    v = F.sum(F.coalesce(F.col("volume"), F.lit(0))).over(side)
+    gated = listed.withColumns({"n_side": n, "v_side": v}).filter(
+        (F.col("n_side") > ELIGIBILITY.min_rows) & (F.col("v_side") > ELIGIBILITY.min_mean_volume * F.col("n_side")))
+    rows = feature_rows_compat_sliced(gated, thresholds)
     return sequences.tumbling_compat(rows, timestep, carry=("labels",)).select(
         "symbol", "split", "start_date", "end_date", "labels", "x")
 

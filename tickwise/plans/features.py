@@ -9,10 +9,10 @@ scalers on each slice and labels rows without a future as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.config import FEATURES, LOOKAHEADS, SPLIT_DATE, THRESHOLDS
+from tickwise.config import ELIGIBILITY, FEATURES, LOOKAHEADS, SPLIT_DATE, THRESHOLDS
 from tickwise.operators import features as feat
 from tickwise.operators import indicators as ind
 from tickwise.operators import labels as lab
@@ -40,13 +40,40 @@ def fitted_scalers(rows: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
     return scaling.fit_scalers(fit)
 
 
+def with_symbol_summaries(rows: DataFrame, split: str = SPLIT_DATE,
+                          rate_lookahead: int | None = None) -> DataFrame:
+    """Per-symbol scaler statistics, liquidity gate and (optionally) label rates as window columns.
+
+    The rows arrive partitioned by symbol, so these whole-series aggregates
+    reuse that partitioning: one pass over the history, no join back.
+    n_train / volume_train / eligible follow the liquidity gate; rate_L holds
+    the share of positive labels per threshold over all labelled rows.
+    """
+    day = periods.split_day(split)
+    train = F.col("date") <= day
+    fit = F.col("complete") & train
+    w = Window.partitionBy("symbol")
+    out = scaling.with_fitted_scalers(rows, fit)
+    n_train = F.count_if(train).over(w)
+    v_train = F.sum(F.when(train, F.coalesce(F.col("raw_volume"), F.lit(0))).otherwise(F.lit(0))).over(w)
+    out = out.withColumns({"n_train": n_train, "volume_train": v_train})
+    out = out.withColumn("eligible", (F.col("n_train") > ELIGIBILITY.min_rows) & (
+        F.col("volume_train") > ELIGIBILITY.min_mean_volume * F.col("n_train")))
+    if rate_lookahead is not None:
+        labels = F.col(f"labels_{rate_lookahead}")
+        n = len(THRESHOLDS)
+        out = out.withColumn("rates", F.array(*[F.avg(labels[i]).over(w) for i in range(n)]))
+    return out
+
+
 def scaled_feature_rows(h: DataFrame, split: str = SPLIT_DATE, lookaheads: tuple[int, ...] = (30,),
-                        thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
-    """Complete rows with scaled features, unscaled price, labels_L and ahead_L per horizon."""
-    rows = labelled_rows(h, lookaheads, thresholds)
-    stats = fitted_scalers(rows, split)
-    complete = rows.filter(F.col("complete"))
-    return scaling.apply_scalers(complete, stats)
+                        thresholds: tuple[float, ...] = THRESHOLDS,
+                        rate_lookahead: int | None = None) -> DataFrame:
+    """Complete rows of symbols with train statistics, scaled, with the unscaled price,
+    labels_L and ahead_L per horizon, and the symbol's gate (and label rates) as columns."""
+    rows = with_symbol_summaries(labelled_rows(h, lookaheads, thresholds), split, rate_lookahead)
+    kept = rows.filter(F.col("complete") & (F.col("n_rows") > 0))
+    return scaling.scale_in_place(kept)
 
 
 FEATURE_COLUMNS = ("symbol", "date") + FEATURES
@@ -129,16 +156,22 @@ def feature_table(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
-    """Write the scaler statistics and the scaled feature table; return the table as written."""
+    """Write the scaler statistics and the scaled feature table; return the table as written.
+
+    The statistics are window aggregates of the same pass that scales the
+    rows; the rows are kept for the two writes so the history is read once.
+    """
     h = load_clean_history(spark, data_dir)
-    raw = labelled_rows(h, (30,), (0.0,))
-    stats = fitted_scalers(raw, split)
-    stats_path = store.write_version(stats, store.table_root(spark, "scaler_stats"))
-    stats = spark.read.parquet(stats_path)
-    table = scaling.apply_scalers(raw.filter(F.col("complete")), stats).select(
-        *FEATURE_COLUMNS, F.col("labels_30")[0].alias("label"))
+    rows = with_symbol_summaries(labelled_rows(h, (30,), (0.0,)), split)
+    kept = rows.filter(F.col("complete") & (F.col("n_rows") > 0)).persist()
+    stat_cols = [c for c in kept.columns if "__" in c]
+    stats = kept.groupBy("symbol").agg(F.first("n_rows").alias("n_rows"),
+                                       *[F.first(c).alias(c) for c in stat_cols])
+    store.write_version(scaling.stats_long(stats), store.table_root(spark, "scaler_stats"))
+    table = scaling.scale_in_place(kept).select(*FEATURE_COLUMNS, F.col("labels_30")[0].alias("label"))
     path = store.write_version(table, store.table_root(spark, "features"),
                                cluster_by=("symbol",), sort_by=("symbol", "date"))
+    kept.unpersist()
     return spark.read.parquet(path)
 
 
@@ -153,9 +186,8 @@ def feature_table_compat(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
     rows = feat.raw_features(compat_slices(h, split), (30,), keys=keys)
     rows = rows.withColumn("label", lab.threshold_label(F.col("fa_30"), F.col("price"), 0.0, compat=True))
     complete = rows.filter(F.col("complete"))
-    stats = scaling.fit_scalers(complete, keys)
-    return scaling.apply_scalers(complete, stats, keys).select(
-        "symbol", "split", "date", *FEATURES, "label")
+    fitted = scaling.with_fitted_scalers(complete, F.lit(True), keys)
+    return scaling.scale_in_place(fitted).select("symbol", "split", "date", *FEATURES, "label")
 
 
 def build_features_compat(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
