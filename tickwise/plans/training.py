@@ -22,6 +22,7 @@ import dataclasses
 import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -309,22 +310,44 @@ def load_models(spark: SparkSession, keys: list[str]) -> dict[str, TrainedModel]
 
 
 _LOG_SCHEMA = StructType([
-    StructField("run_id", StringType()), StructField("model_key", StringType()),
-    StructField("epoch", IntegerType()), StructField("metric", StringType()),
-    StructField("value", DoubleType()), StructField("logged_at", DoubleType()),
+    StructField("model_key", StringType()), StructField("epoch", IntegerType()),
+    StructField("metric", StringType()), StructField("value", DoubleType()),
+    StructField("logged_at", DoubleType()),
 ])
 
 
+def new_run_id() -> str:
+    return f"r{uuid.uuid4().hex}"
+
+
 def append_run_log(spark: SparkSession, rows: list[tuple]) -> None:
-    """Append (run_id, model_key, epoch, metric, value) rows; earlier rows are kept."""
+    """Append (run_id, model_key, epoch, metric, value) rows; earlier rows are kept.
+
+    Each run writes its own run_id=... folder, so concurrent runs never share
+    an output directory and a run's rows appear only once they are committed.
+    """
     now = time.time()
-    df = spark.createDataFrame([(r[0], r[1], r[2], r[3], None if r[4] is None else float(r[4]), now)
-                                for r in rows], _LOG_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(store.table_root(spark, "run_log"))
+    by_run: dict[str, list] = {}
+    for r in rows:
+        by_run.setdefault(r[0], []).append((r[1], r[2], r[3], None if r[4] is None else float(r[4]), now))
+    for run_id, run_rows in by_run.items():
+        df = spark.createDataFrame(run_rows, _LOG_SCHEMA)
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{store.table_root(spark, 'run_log')}/run_id={run_id}")
 
 
 def read_run_log(spark: SparkSession) -> DataFrame:
-    return spark.read.schema(_LOG_SCHEMA).parquet(store.table_root(spark, "run_log"))
+    """Every committed run's rows, with run_id taken from its folder."""
+    root = store.table_root(spark, "run_log")
+    runs = [v for v in store.committed_versions(spark, root) if v.startswith("run_id=")]
+    if not runs:
+        return spark.createDataFrame([], "run_id string, model_key string, epoch int, metric string, "
+                                         "value double, logged_at double")
+    frames = [spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/{v}").withColumn("run_id", F.lit(v[7:]))
+              for v in runs]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def epoch_log_rows(run_id: str, model: TrainedModel) -> list[tuple]:
@@ -355,7 +378,7 @@ def fit_and_report(spark: SparkSession, data_dir: str, thresholds: list[float],
     train = ds.filter(F.col("split") == "train")
     models = train_members(train, thresholds, lookahead, settings, dkey)
     save_models(spark, models)
-    run_id = uuid.uuid4().hex
+    run_id = new_run_id()
     ids = with_window_id(ds).checkpoint()
     scored = score(ids, models).join(ids.select("window_id", "split", "labels"), "window_id")
     index = F.array_position(F.array(*[F.lit(float(k)) for k in THRESHOLDS]), F.col("threshold")) - 1
@@ -458,7 +481,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(test, [model]).join(test.select("window_id", "label"), "window_id")
     result = exact_accuracy(scored).select("model_key", "n_windows", "correct", "accuracy", "mse")
     rows = result.collect()
-    run_id = uuid.uuid4().hex
+    run_id = new_run_id()
     append_run_log(spark, [(run_id, r.model_key, None, metric, r[metric])
                            for r in rows for metric in ("n_windows", "correct", "accuracy", "mse")])
     return spark.createDataFrame(rows, result.schema)
@@ -480,13 +503,24 @@ def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("probability") > 0.5, "rise").otherwise("fall").alias("call"))
 
 
+def run_concurrently(tasks: list, workers: int):
+    """Run independent driver-side calls as concurrent Spark jobs; results in task order."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def train_ensemble(spark: SparkSession, data_dir: str,
                    lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
-    """One member per threshold and horizon; the members of a horizon train in shared passes."""
-    reports = []
+    """One member per threshold and horizon; the members of a horizon train in shared passes.
+
+    Each horizon has its own dataset; the datasets are written first, then the
+    horizons train as concurrent jobs.
+    """
     for L in lookaheads:
-        _, report, _ = fit_and_report(spark, data_dir, list(THRESHOLDS), L, DEFAULT_MODEL)
-        reports.append(report.drop("timestep"))
+        dataset_for(spark, data_dir, L, DEFAULT_MODEL.timestep)
+    tasks = [lambda L=L: fit_and_report(spark, data_dir, list(THRESHOLDS), L, DEFAULT_MODEL)[1]
+             for L in lookaheads]
+    reports = [r.drop("timestep") for r in run_concurrently(tasks, len(tasks))]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -536,16 +570,20 @@ GRID = {"timestep": (30, 120, 240), "num_layers": (2, 4), "hidden_size": (100, 5
 
 
 def tune_grid(spark: SparkSession, data_dir: str, epochs: int = DEFAULT_MODEL.epochs) -> DataFrame:
-    """Train and test one direction model per grid setting on the date split; rank by test accuracy."""
-    rows = []
+    """Train and test one direction model per grid setting on the date split; rank by test accuracy.
+
+    The dataset of each window length is written once; the settings then train
+    as concurrent Spark jobs, since each is a separate model.
+    """
+    settings = [dataclasses.replace(DEFAULT_MODEL, timestep=T, num_layers=layers, hidden_size=hidden,
+                                    epochs=epochs)
+                for T in GRID["timestep"] for layers in GRID["num_layers"] for hidden in GRID["hidden_size"]]
     for T in GRID["timestep"]:
-        for layers in GRID["num_layers"]:
-            for hidden in GRID["hidden_size"]:
-                settings = dataclasses.replace(DEFAULT_MODEL, timestep=T, num_layers=layers,
-                                               hidden_size=hidden, epochs=epochs)
-                _, report, _ = fit_and_report(spark, data_dir, [0.0], 30, settings)
-                r = report.collect()[0]
-                rows.append((T, layers, hidden, r.test_windows, r.test_accuracy))
+        dataset_for(spark, data_dir, 30, T)
+    tasks = [lambda s=s: fit_and_report(spark, data_dir, [0.0], 30, s)[1].collect()[0] for s in settings]
+    reports = run_concurrently(tasks, spark.sparkContext.defaultParallelism)
+    rows = [(s.timestep, s.num_layers, s.hidden_size, r.test_windows, r.test_accuracy)
+            for s, r in zip(settings, reports)]
     df = spark.createDataFrame(rows, "timestep int, num_layers int, hidden_size int, test_windows bigint, "
                                      "test_accuracy double")
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("test_accuracy").desc_nulls_last())))
