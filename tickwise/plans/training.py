@@ -336,18 +336,14 @@ def append_run_log(spark: SparkSession, rows: list[tuple]) -> None:
 
 
 def read_run_log(spark: SparkSession) -> DataFrame:
-    """Every committed run's rows, with run_id taken from its folder."""
+    """Every committed run's rows in one scan, with run_id taken from its folder."""
     root = store.table_root(spark, "run_log")
-    runs = [v for v in store.committed_versions(spark, root) if v.startswith("run_id=")]
+    runs = [f"{root}/{v}" for v in store.committed_versions(spark, root) if v.startswith("run_id=")]
     if not runs:
-        return spark.createDataFrame([], "run_id string, model_key string, epoch int, metric string, "
-                                         "value double, logged_at double")
-    frames = [spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/{v}").withColumn("run_id", F.lit(v[7:]))
-              for v in runs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return spark.createDataFrame([], "model_key string, epoch int, metric string, value double, "
+                                         "logged_at double, run_id string")
+    schema = StructType(_LOG_SCHEMA.fields + [StructField("run_id", StringType())])
+    return spark.read.schema(schema).option("basePath", root).parquet(*runs)
 
 
 def epoch_log_rows(run_id: str, model: TrainedModel) -> list[tuple]:
@@ -550,11 +546,11 @@ def ensemble_votes(spark: SparkSession, data_dir: str, lookahead: int = 30) -> D
 def accuracy_matrix(spark: SparkSession, data_dir: str,
                     lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
     """Test accuracy by threshold (rows) and horizon (columns), rounded half to even."""
-    rows = []
-    log = None
     for L in lookaheads:
-        for m in ensemble_members(spark, data_dir, L):
-            rows.append((m.model_key, m.threshold, L))
+        dataset_for(spark, data_dir, L, DEFAULT_MODEL.timestep)
+    members = run_concurrently([lambda L=L: ensemble_members(spark, data_dir, L) for L in lookaheads],
+                               len(lookaheads))
+    rows = [(m.model_key, m.threshold, L) for L, group in zip(lookaheads, members) for m in group]
     keys = spark.createDataFrame(rows, "model_key string, threshold double, lookahead int")
     log = read_run_log(spark).filter(F.col("metric") == "test_accuracy")
     newest = log.join(keys, "model_key").withColumn(

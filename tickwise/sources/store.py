@@ -29,20 +29,20 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tickwise/{name}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Sub-folders of root that hold a complete (committed) write, oldest first."""
-    p, fs = _hadoop_path(spark, root)
+    p, fs = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     names = []
@@ -97,7 +97,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """
     parts = []
     for path in sorted(paths):
-        p, fs = _hadoop_path(spark, path)
+        p, fs = hadoop_path(spark, path)
         if not fs.exists(p):
             parts.append((path, None))
             continue
