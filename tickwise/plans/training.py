@@ -109,8 +109,12 @@ _TRAIN_SCHEMA = StructType([
 
 
 def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: list[int],
-                settings: ModelSettings, epoch: int) -> dict[int, dict]:
-    """One epoch over every task; returns per member the averaged weights and summed metrics."""
+                settings: ModelSettings, epoch: int, groups: int) -> dict[int, dict]:
+    """One epoch over every task; returns per member the averaged weights and summed metrics.
+
+    Rows carry a member group; a task trains the members of the groups it
+    holds (member m belongs to group m % groups) over its batches in order.
+    """
     spark = batched.sparkSession
     shape = model_shape(settings)
     bc = spark.sparkContext.broadcast({m: w for m, w in start.items()})
@@ -124,15 +128,19 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
         from tickwise.operators import lstm as net
         part = TaskContext.get().partitionId() if TaskContext.get() else 0
         rng = np.random.default_rng(settings.seed * 1_000_003 + epoch * 10_007 + part)
-        params = {m: {k: v.copy() for k, v in net.unflatten(bc.value[m], shape).items()} for m in members}
-        opts = {m: net.Adam(params[m], settings.learning_rate) for m in members}
+        params: dict[int, dict] = {}
+        opts: dict[int, object] = {}
         stats = {m: [0, 0, 0.0, 0] for m in members}
-        pending: list[pd.DataFrame] = []
 
-        def step(batch: pd.DataFrame) -> None:
+        def step(group: int, batch: pd.DataFrame) -> None:
             x = _stack(batch["x"])
             labels = np.stack(batch["labels"].to_numpy())
             for m in members:
+                if m % groups != group:
+                    continue
+                if m not in params:
+                    params[m] = {k: v.copy() for k, v in net.unflatten(bc.value[m], shape).items()}
+                    opts[m] = net.Adam(params[m], settings.learning_rate)
                 y = labels[:, label_index[m]].astype(np.float32)
                 prob, cache = net.forward(params[m], x, shape, settings.dropout, rng, keep_cache=True)
                 loss, grads = net.backward(params[m], cache, prob, y, shape)
@@ -144,20 +152,21 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
                 s[3] += int(np.sum(np.abs(prob - y) < 0.5))
 
         current = None
+        pending: list[pd.DataFrame] = []
         for chunk in chunks:
-            for b, rows in chunk.groupby("batch", sort=False):
-                if current is not None and b != current:
-                    step(pd.concat(pending))
+            for key, rows in chunk.groupby(["group", "batch"], sort=False):
+                if current is not None and key != current:
+                    step(current[0], pd.concat(pending))
                     pending = []
-                current = b
+                current = key
                 pending.append(rows)
         if pending:
-            step(pd.concat(pending))
+            step(current[0], pd.concat(pending))
         out = [{"member": m, "windows": s[0], "batches": s[1], "loss_sum": s[2], "correct": s[3],
                 "weights": net.flatten(params[m], shape).tobytes()} for m, s in stats.items() if s[0]]
         yield pd.DataFrame(out, columns=["member", "windows", "batches", "loss_sum", "correct", "weights"])
 
-    results = batched.select("batch", "rank", "x", "labels").mapInPandas(run, _TRAIN_SCHEMA)
+    results = batched.select("group", "batch", "rank", "x", "labels").mapInPandas(run, _TRAIN_SCHEMA)
 
     def as_pair(row):
         w = np.frombuffer(row.weights, dtype=np.float32).astype(np.float64)
@@ -185,13 +194,19 @@ def train_members(train: DataFrame, thresholds: list[float], lookahead: int, set
     batched = numbered_batches(train, settings.batch_size)
     n_windows = batched.count()
     n_batches = -(-n_windows // settings.batch_size)
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, n_batches // MIN_BATCHES_PER_TASK))
-    laid_out = batched.repartitionByRange(tasks, "batch").sortWithinPartitions("batch", "rank").checkpoint()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, n_batches // MIN_BATCHES_PER_TASK))
+    # With fewer batch ranges than cores, members train in parallel groups; each group
+    # gets its own copy of the windows (at most one copy per member).
+    groups = max(1, min(len(thresholds), cores // tasks))
+    grouped = batched.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    laid_out = grouped.repartitionByRange(tasks * groups, "group", "batch") \
+        .sortWithinPartitions("group", "batch", "rank").checkpoint()
     shape = model_shape(settings)
     start = {m: lstm.flatten(lstm.init_params(shape, settings.seed), shape) for m in range(len(thresholds))}
     history = {m: [] for m in start}
     for epoch in range(1, settings.epochs + 1):
-        result = _train_pass(laid_out, start, label_index, settings, epoch)
+        result = _train_pass(laid_out, start, label_index, settings, epoch, groups)
         for m, r in result.items():
             start[m] = r["weights"]
             batches = -(-r["windows"] // settings.batch_size) if r["windows"] else 0
