@@ -1,8 +1,9 @@
-"""Market studies over the clean history: breakouts and RSI zones against the forward average."""
+"""Market studies over the clean history: breakouts and RSI zones against the forward average,
+and price reactions to earnings reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import ELIGIBILITY, INDICATORS, SPLIT_DATE
@@ -10,7 +11,8 @@ from tickwise.operators import indicators as ind
 from tickwise.operators import periods
 from tickwise.plans.indicators import RANGE_52W_SQL, RSI_SQL, rsi_zone
 from tickwise.plans.features import ELIGIBLE_SYMBOLS_SQL, _R, _future_sql
-from tickwise.sources.bars import load_clean_history
+from tickwise.sources.bars import CLEAN_HISTORY_SQL, load_clean_history
+from tickwise.sources.fundamentals import SCAN_QUARTERLY_EARNINGS_SQL, scan_quarterly_earnings
 
 
 def breakout_follow_through(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
@@ -54,6 +56,43 @@ def rsi_zone_outcomes(spark: SparkSession, data_dir: str, lookahead: int = 30) -
     )
 
 
+def earnings_reaction(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
+    """Price reaction to each quarterly earnings report.
+
+    entry is the last close strictly before the report date, exit the close
+    `horizon` trading rows after the entry row; reaction = exit / entry - 1
+    (NULL when either is missing). The as-of lookup interleaves report events
+    with the bars of their symbol in one date-ordered window and carries the
+    last bar forward, so no range join is needed; the exit is an equi-join on
+    (symbol, row number). A symbol's group holds its trading days plus a few
+    reports a year.
+    """
+    h = ind.with_row_number(load_clean_history(spark, data_dir)).select(
+        "symbol", "date", "rn", F.col("adjusted_close").alias("p"))
+    reports = scan_quarterly_earnings(spark, data_dir).filter(F.col("date").isNotNull()).select(
+        "symbol", "fiscal_date_ending", F.col("date").alias("report_date"), "surprise_percentage")
+    bars = h.select("symbol", "date", F.lit(1).alias("kind"), "rn", "p",
+                    F.lit(None).cast("date").alias("fiscal_date_ending"),
+                    F.lit(None).cast("double").alias("surprise_percentage"))
+    events = reports.select("symbol", F.col("report_date").alias("date"), F.lit(0).alias("kind"),
+                            F.lit(None).cast("int").alias("rn"), F.lit(None).cast("double").alias("p"),
+                            "fiscal_date_ending", "surprise_percentage")
+    before = Window.partitionBy("symbol").orderBy("date", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    aligned = bars.unionByName(events).select(
+        "symbol", "date", "kind", "fiscal_date_ending", "surprise_percentage",
+        F.last("rn", ignorenulls=True).over(before).alias("entry_rn"),
+        F.last("p", ignorenulls=True).over(before).alias("entry_price"),
+        F.last(F.when(F.col("kind") == 1, F.col("date")), ignorenulls=True).over(before).alias("entry_date"),
+    ).filter(F.col("kind") == 0)
+    exits = h.select("symbol", F.col("rn").alias("exit_rn"), F.col("date").alias("exit_date"),
+                     F.col("p").alias("exit_price"))
+    joined = aligned.withColumn("exit_rn", F.col("entry_rn") + horizon).join(exits, ["symbol", "exit_rn"], "left")
+    return joined.select(
+        "symbol", "fiscal_date_ending", F.col("date").alias("report_date"), "surprise_percentage",
+        "entry_date", "entry_price", "exit_date", "exit_price",
+        (F.col("exit_price") / F.col("entry_price") - 1).alias("reaction"))
+
+
 BREAKOUT_FOLLOW_THROUGH_SQL = f"""
 WITH {_R}, f AS ({_future_sql(30)}), g AS ({RANGE_52W_SQL}), e AS ({ELIGIBLE_SYMBOLS_SQL})
 SELECT e.symbol,
@@ -73,3 +112,16 @@ SELECT f.symbol,
 FROM f JOIN x USING (symbol, date)
 WHERE x.rsi IS NOT NULL AND f.fa IS NOT NULL GROUP BY ALL
 """
+
+EARNINGS_REACTION_SQL = f"""
+WITH h AS ({CLEAN_HISTORY_SQL}),
+r AS (SELECT symbol, date, adjusted_close AS p, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM h),
+q AS (SELECT * FROM ({SCAN_QUARTERLY_EARNINGS_SQL}) WHERE date IS NOT NULL),
+e AS (
+  SELECT q.symbol, q.fiscal_date_ending, q.date AS report_date, q.surprise_percentage,
+         r.date AS entry_date, r.p AS entry_price, r.rn AS entry_rn
+  FROM q ASOF LEFT JOIN r ON q.symbol = r.symbol AND q.date > r.date)
+SELECT e.symbol, e.fiscal_date_ending, e.report_date, e.surprise_percentage, e.entry_date, e.entry_price,
+       x.date AS exit_date, x.p AS exit_price, x.p / e.entry_price - 1 AS reaction
+FROM e LEFT JOIN r x ON x.symbol = e.symbol AND x.rn = e.entry_rn + 5
+"""
