@@ -198,3 +198,21 @@ def test_price_targets_and_report_text(spark):
 def test_settings_are_the_documented_defaults():
     assert (INDICATORS.rsi_period, INDICATORS.sma_period, INDICATORS.bb_period, INDICATORS.range_period) == (
         14, 30, 5, 252)
+
+
+def test_compat_features_recompute_each_slice_alone(spark):
+    """Per-slice features equal the default pass run on that slice's rows only (split day in both)."""
+    from tickwise.config import FEATURES
+    from tickwise.operators import features as feat
+    from tickwise.operators import scaling
+    prices = [50 + 10 * ((i * 37) % 17) / 17 + i * 0.01 for i in range(3000)]
+    h = clean_history(bars_frame(spark, history("AAA", prices, start="2008-01-02")))
+    compat = {(r["split"], r["date"]): r for r in feature_rows_compat(h).collect()}
+    for side, cond in (("train", F.col("date") <= "2015-01-01"), ("test", F.col("date") >= "2015-01-01")):
+        rows = feat.raw_features(h.filter(cond)).filter(F.col("complete"))
+        alone = scaling.scale_in_place(scaling.with_fitted_scalers(rows, F.lit(True))).collect()
+        assert alone
+        for r in alone:
+            c = compat[(side, r["date"])]
+            assert all(c[f] == pytest.approx(r[f], rel=1e-9, abs=1e-12) for f in FEATURES)
+        assert sum(1 for k in compat if k[0] == side) == len(alone)
