@@ -40,7 +40,7 @@ from tickwise.operators import verdict
 from tickwise.plans.datasets import build_dataset, latest_feature_windows
 from tickwise.plans.verdicts import vote_label
 from tickwise.sources import store
-from tickwise.sources.bars import clean_history, refresh_bars
+from tickwise.sources.bars import clean_history, refresh_bars, snapshot_root
 from tickwise.sources.tables import read_table
 
 DEFAULT_MODEL = ModelSettings()
@@ -607,7 +607,7 @@ def forecast_market(spark: SparkSession, data_dir: str, lookahead: int = 30) ->
     each symbol's last price, best forecasts first.
     """
     refresh_bars(spark, data_dir)
-    snapshot = spark.read.parquet(store.latest_version(spark, store.table_root(spark, "bars_snapshot")))
+    snapshot = spark.read.parquet(store.latest_version(spark, snapshot_root(spark, data_dir)))
     h = clean_history(snapshot)
     members = ensemble_members(spark, data_dir, lookahead)
     latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, h)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.sources import store
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, table_path
 
 PRICE_FIELDS = ("open", "high", "low", "close", "adjusted_close", "volume",
                 "dividend_amount", "split_coefficient")
@@ -148,6 +148,11 @@ def upsert_fetches(snapshot: DataFrame, fetches: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.join(newer, "symbol", "left_semi"))
 
 
+def snapshot_root(spark: SparkSession, data_dir: str) -> str:
+    """Versions of the bars snapshot built from one landing folder."""
+    return store.table_root(spark, f"bars_snapshot/{store.stable_key(table_path(data_dir, 'daily_bars'))}")
+
+
 def refresh_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Build the snapshot as of cutoff, then upsert every later fetch into a new version.
 
@@ -156,7 +161,7 @@ def refresh_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 0
     """
     bars = read_table(spark, data_dir, "daily_bars")
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    root = store.table_root(spark, "bars_snapshot")
+    root = snapshot_root(spark, data_dir)
     first = store.write_version(snapshot_rows(bars.filter(F.col("fetched_at") < cut)), root,
                                 cluster_by=("symbol",), sort_by=("symbol", "date"))
     existing = spark.read.parquet(first)
