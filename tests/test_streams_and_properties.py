@@ -49,9 +49,9 @@ def test_bars_stream_survives_restart_and_late_old_fetches(spark, mid_dir):
     # Newest fetches land first, so every older fetch arrives late and must be ignored.
     files = _split_table(bars, "fetched_at", landing, "bars", newest_first=True)
     _land(files, len(files) // 2)
-    stream_bars_upsert(spark, str(root), files_per_batch=2)
+    stream_bars_upsert(spark, str(root), files_per_batch=2, compact_every=3)
     _land(files, len(files))
-    second = stream_bars_upsert(spark, str(root), files_per_batch=3)
+    second = stream_bars_upsert(spark, str(root), files_per_batch=1, compact_every=3)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW daily_bars AS SELECT * FROM read_parquet('{landing}/*.parquet')")
     assert_matches(second, con, STREAM_BARS_UPSERT_SQL)
