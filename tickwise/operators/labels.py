@@ -16,7 +16,7 @@ def threshold_label(future: Column, price: Column, k: float, compat: bool = Fals
     """1 when the forward average clears threshold k (percent), else 0; NULL without a future.
 
     k = 0: future > price. k > 0: future > price * (1 + k/100). k < 0:
-    future < price * (1 + k/100). compat reproduces the original behaviour: for
+    future < price * (1 + k/100). compat reproduces the legacy behaviour: for
     k < 0 it tests future < price * (1 - k/100), and a missing future gives 0.
     """
     if k == 0:

@@ -45,7 +45,7 @@ def tumbling(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol",
 
 def tumbling_compat(rows: DataFrame, timestep: int, keys: tuple[str, ...] = ("symbol", "split"),
                     carry: tuple[str, ...] = ("label",)) -> DataFrame:
-    """The original windows: rows newest first, labelled by each block's oldest row.
+    """The legacy windows: rows newest first, labelled by each block's oldest row.
 
     Blocks of T rows are cut from the newest row and the oldest n mod T rows
     are dropped; x runs newest row first and every column in carry comes from

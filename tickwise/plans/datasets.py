@@ -3,7 +3,7 @@
 Default windows are cut from labelled feature rows, oldest row first and
 labelled at their newest row, so the input never contains the days the label
 looks at. Train rows also need their whole label horizon inside the train
-period. The compat variants reproduce the original windows: newest row first
+period. The compat variants reproduce the legacy windows: newest row first
 and labelled by their oldest row.
 
 The dataset is written once per key (every parameter plus the identity of the
@@ -78,7 +78,7 @@ def latest_window(spark: SparkSession, data_dir: str, timestep: int = DEFAULT_TI
 
 def feature_rows_compat(h: DataFrame, split: str = SPLIT_DATE,
                         thresholds: tuple[float, ...] = (0.0,)) -> DataFrame:
-    """The original per-slice feature rows with labels in threshold order."""
+    """The legacy per-slice feature rows with labels in threshold order."""
     return feature_rows_compat_sliced(compat_slices(h, split), thresholds)
 
 
@@ -94,7 +94,7 @@ def feature_rows_compat_sliced(sliced: DataFrame, thresholds: tuple[float, ...]
 
 def tumbling_windows_compat(spark: SparkSession, data_dir: str, timestep: int = DEFAULT_TIMESTEP,
                             split: str = SPLIT_DATE) -> DataFrame:
-    """The original windows: newest row first, labelled by the block's oldest row."""
+    """The legacy windows: newest row first, labelled by the block's oldest row."""
     rows = feature_rows_compat(load_clean_history(spark, data_dir), split)
     return sequences.tumbling_compat(rows, timestep).select(
         "symbol", "split", "start_date", "end_date", "label_date", "label", "x")
@@ -148,7 +148,7 @@ def build_dataset(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
 def dataset_windows_compat(h: DataFrame, listings: DataFrame, split: str = SPLIT_DATE,
                            timestep: int = DEFAULT_TIMESTEP,
                            thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
-    """The original dataset: per-side gate, per-slice features, newest-first windows."""
+    """The legacy dataset: per-side gate, per-slice features, newest-first windows."""
     listed = compat_slices(h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi"), split)
     side = Window.partitionBy("symbol", "split")
     n = F.count("*").over(side)
@@ -163,7 +163,7 @@ def dataset_windows_compat(h: DataFrame, listings: DataFrame, split: str = SPLIT
 def build_dataset_compat(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
                          timestep: int = DEFAULT_TIMESTEP,
                          thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
-    """Reproduce the original dataset; written and reused under its own key."""
+    """Reproduce the legacy dataset; written and reused under its own key."""
     key = dataset_key(spark, data_dir, kind="compat", split=split, timestep=timestep,
                       thresholds=tuple(thresholds))
 

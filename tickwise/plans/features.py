@@ -2,7 +2,7 @@
 
 Default behaviour: features and labels are computed on each symbol's whole
 history, incomplete rows are dropped, scalers are fitted on train rows only
-and reused for test rows. The compat variants reproduce the original
+and reused for test rows. The compat variants reproduce the legacy
 pipeline, which splits first, recomputes everything inside each slice, refits
 scalers on each slice and labels rows without a future as 0.
 """
@@ -87,7 +87,7 @@ def threshold_labels(spark: SparkSession, data_dir: str, lookahead: int = 30,
 
 def threshold_labels_compat(spark: SparkSession, data_dir: str, lookahead: int = 30,
                             thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
-    """The original labels: fall thresholds tested with the wrong sign, 0 without a future."""
+    """The legacy labels: fall thresholds tested with the wrong sign, 0 without a future."""
     return _threshold_labels(spark, data_dir, lookahead, thresholds, compat=True)
 
 
@@ -125,7 +125,7 @@ def split_by_date(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -
 
 
 def split_by_date_compat(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
-    """The original split: a bar on the split day is in both periods."""
+    """The legacy split: a bar on the split day is in both periods."""
     h = load_clean_history(spark, data_dir)
     return h.select("symbol", "date", F.explode(periods.periods_compat(split)).alias("split"))
 
@@ -136,7 +136,7 @@ def eligible_symbols(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE
 
 
 def eligible_symbols_compat(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
-    """The original gate, applied to each side of the split separately."""
+    """The legacy gate, applied to each side of the split separately."""
     return periods.eligibility_compat(load_clean_history(spark, data_dir), split)
 
 
@@ -181,7 +181,7 @@ def compat_slices(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
 
 
 def feature_table_compat(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
-    """The original feature table: every slice processed alone, scalers refit per slice."""
+    """The legacy feature table: every slice processed alone, scalers refit per slice."""
     keys = ("symbol", "split")
     rows = feat.raw_features(compat_slices(h, split), (30,), keys=keys)
     rows = rows.withColumn("label", lab.threshold_label(F.col("fa_30"), F.col("price"), 0.0, compat=True))
@@ -191,7 +191,7 @@ def feature_table_compat(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
 
 
 def build_features_compat(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
-    """Reproduce the original feature table, with scalers refit on each slice and zero end labels."""
+    """Reproduce the legacy feature table, with scalers refit on each slice and zero end labels."""
     return feature_table_compat(load_clean_history(spark, data_dir), split)
 
 
