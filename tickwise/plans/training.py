@@ -392,10 +392,11 @@ def fit_and_report(spark: SparkSession, data_dir: str, thresholds: list[float],
     run_id = new_run_id()
     ids = with_window_id(ds).checkpoint()
     scored = score(ids, models).join(ids.select("window_id", "split", "labels"), "window_id")
-    index = F.array_position(F.array(*[F.lit(float(k)) for k in THRESHOLDS]), F.col("threshold")) - 1
-    meta = spark.createDataFrame([(m.model_key, m.threshold) for m in models], "model_key string, threshold double")
+    # Each member's label sits at its threshold's position in the labels array (1-based for element_at).
+    meta = spark.createDataFrame([(m.model_key, THRESHOLDS.index(m.threshold) + 1) for m in models],
+                                 "model_key string, label_position int")
     scored = scored.join(F.broadcast(meta), "model_key").withColumn(
-        "label", F.element_at("labels", (index + 1).cast("int")))
+        "label", F.element_at("labels", F.col("label_position")))
     acc = scored.groupBy("model_key", "split").agg(
         F.count("*").alias("n"),
         F.count_if(F.abs(F.col("probability") - F.col("label")) < 0.5).alias("correct"))
