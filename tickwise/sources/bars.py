@@ -10,6 +10,10 @@ of all rows, so nothing here windows over a symbol's raw rows. The newest fetch
 time per symbol is a partial (map-side) aggregate joined back on
 ``(symbol, fetched_at)``; copies collapse in a second partial aggregate keyed
 by ``(symbol, date)``, whose groups hold one date's landings of one fetch.
+
+H is landed once per snapshot of the daily_bars files and read back by every
+job that needs it, so the raw fetches are scanned and collapsed once rather
+than once per query.
 """
 
 from __future__ import annotations
@@ -98,8 +102,36 @@ def quarantine(bars: DataFrame) -> DataFrame:
     )
 
 
+def clean_history_root(spark: SparkSession, data_dir: str) -> str:
+    """Versions of H landed from the daily_bars files exactly as they are now.
+
+    The folder is keyed by the files' paths, sizes and modification times, so
+    landing new fetches (or rewriting a file) gives a new key and a fresh H.
+    """
+    source = table_path(data_dir, "daily_bars")
+    key = store.stable_key("clean_history", store.input_fingerprint(spark, [source]))
+    return store.table_root(spark, f"bars_clean/source={key}")
+
+
+def write_clean_history(bars: DataFrame, root: str) -> str:
+    """Write H as a new version clustered by symbol and sorted by date; returns its path."""
+    return store.write_version(clean_history(bars), root, cluster_by=("symbol",),
+                               sort_by=("symbol", "date"))
+
+
 def load_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_history(read_table(spark, data_dir, "daily_bars"))
+    """H of the landed fetches, computed once per input snapshot and read back.
+
+    The first job that needs H for the current daily_bars files lands it in the
+    shared folder; every later job reads that compact, symbol-clustered copy
+    instead of re-aggregating every raw fetch. Two jobs that land the same
+    snapshot at once each write their own version, and both are complete.
+    """
+    root = clean_history_root(spark, data_dir)
+    path = store.latest_version(spark, root)
+    if path is None:
+        path = write_clean_history(read_table(spark, data_dir, "daily_bars"), root)
+    return spark.read.parquet(path).select(*BAR_COLUMNS_ORDERED)
 
 
 def land_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +139,12 @@ def land_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes a quarantine table and the clean history as a new snapshot version
     clustered by symbol and sorted by date, then returns the snapshot as read
-    back, which also cuts the lineage for later jobs.
+    back, which also cuts the lineage for later jobs; load_clean_history reads
+    this version while the daily_bars files stay as they are.
     """
     bars = read_table(spark, data_dir, "daily_bars")
     store.write_version(quarantine(bars), store.table_root(spark, "bars_quarantine"))
-    path = store.write_version(
-        clean_history(bars), store.table_root(spark, "bars_clean"),
-        cluster_by=("symbol",), sort_by=("symbol", "date"),
-    )
+    path = write_clean_history(bars, clean_history_root(spark, data_dir))
     return spark.read.parquet(path).select(*BAR_COLUMNS_ORDERED)
 
 
