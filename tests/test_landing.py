@@ -45,9 +45,16 @@ def test_clean_history_is_reused_until_new_fetches_land(spark):
 def test_landing_job_writes_the_version_later_jobs_read(spark):
     data_dir = tempfile.mkdtemp(prefix="tickwise-landing-")
     landing = str(Path(data_dir) / "daily_bars.parquet")
-    bars_frame(spark, history("CCC", range(1, 21))).write.parquet(landing)
+    rows = history("CCC", range(1, 21))
+    # Made-up defects: a repeated copy, a second differing row for one date and a missing price.
+    conflict = rows[3][:7] + (rows[3][7] + 1.0,) + rows[3][8:]
+    missing = rows[5][:7] + (None,) + rows[5][8:]
+    bars_frame(spark, rows + [rows[0], conflict]).write.parquet(landing)
+    bars_frame(spark, [missing]).write.mode("append").parquet(landing)
 
     landed = land_daily_bars(spark, data_dir)
+    assert _sorted(landed) == _sorted(clean_history(read_table(spark, data_dir, "daily_bars")))
+    assert landed.count() == 18
     root = clean_history_root(spark, data_dir)
     assert len(store.committed_versions(spark, root)) == 1
     assert _sorted(load_clean_history(spark, data_dir)) == _sorted(landed)

@@ -18,7 +18,7 @@ than once per query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.sources import store
@@ -80,16 +80,22 @@ def snapshot_rows(bars: DataFrame) -> DataFrame:
     return newest_fetch(bars).dropDuplicates(list(BAR_COLUMNS_ORDERED))
 
 
-def quarantine(bars: DataFrame) -> DataFrame:
-    """Rows of each symbol's newest fetch that landing rejects or flags, one per reason.
+def distinct_fetch_rows(bars: DataFrame) -> DataFrame:
+    """Distinct rows of each symbol's newest fetch, with copy and variant counts.
 
-    Reasons: conflict (the fetch has two or more different rows for the date;
-    each distinct row is listed), missing_price, missing_field, inverted_range.
-    repeats is how many identical copies of the row were landed.
+    repeats is how many identical copies of the row were landed; variants is
+    how many different rows the fetch holds for that date. A date conflicts
+    exactly when variants > 1, so this one table yields both the quarantine and
+    the clean history. Copies collapse in a map-side partial aggregate, and the
+    variant count is a window over (symbol, date) rather than an aggregate
+    joined back, so it costs one exchange of distinct rows.
     """
     distinct = newest_fetch(bars).groupBy(*BAR_COLUMNS_ORDERED).agg(F.count("*").alias("repeats"))
-    per_date = distinct.groupBy("symbol", "date").agg(F.count("*").alias("variants"))
-    flagged = distinct.join(per_date, ["symbol", "date"])
+    return distinct.withColumn("variants", F.count("*").over(Window.partitionBy("symbol", "date")))
+
+
+def quarantine_rows(rows: DataFrame) -> DataFrame:
+    """Rejected or flagged rows of distinct_fetch_rows, one per reason."""
     reasons = F.array_compact(F.array(
         F.when(F.col("variants") > 1, F.lit("conflict")),
         F.when(F.col("adjusted_close").isNull(), F.lit("missing_price")),
@@ -97,11 +103,27 @@ def quarantine(bars: DataFrame) -> DataFrame:
                | F.col("close").isNull() | F.col("volume").isNull(), F.lit("missing_field")),
         F.when(F.col("high") < F.col("low"), F.lit("inverted_range")),
     ))
-    return flagged.select(
+    return rows.select(
         "symbol", "date", "fetched_at", F.explode(reasons).alias("reason"), "volume", "repeats"
     )
 
 
+def kept_rows(rows: DataFrame) -> DataFrame:
+    """H from distinct_fetch_rows: dates without a conflict that have an adjusted close."""
+    return rows.filter((F.col("variants") == 1) & F.col("adjusted_close").isNotNull()).select(
+        *BAR_COLUMNS_ORDERED)
+
+
+def quarantine(bars: DataFrame) -> DataFrame:
+    """Rows of each symbol's newest fetch that landing rejects or flags, one per reason.
+
+    Reasons: conflict (the fetch has two or more different rows for the date;
+    each distinct row is listed), missing_price, missing_field, inverted_range.
+    repeats is how many identical copies of the row were landed.
+    """
+    return quarantine_rows(distinct_fetch_rows(bars))
+
+
 def clean_history_root(spark: SparkSession, data_dir: str) -> str:
     """Versions of H landed from the daily_bars files exactly as they are now.
 
@@ -137,14 +159,20 @@ def load_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the newest fetch of every symbol, set rejected rows aside and write H.
 
-    Writes a quarantine table and the clean history as a new snapshot version
-    clustered by symbol and sorted by date, then returns the snapshot as read
-    back, which also cuts the lineage for later jobs; load_clean_history reads
-    this version while the daily_bars files stay as they are.
+    The raw fetches are scanned and collapsed once: the distinct rows are kept
+    (memory, spilling to disk) while the quarantine table and the clean history
+    are written from them. H is written as a new snapshot version clustered by
+    symbol and sorted by date and returned as read back, which also cuts the
+    lineage for later jobs; load_clean_history reads this version while the
+    daily_bars files stay as they are.
     """
-    bars = read_table(spark, data_dir, "daily_bars")
-    store.write_version(quarantine(bars), store.table_root(spark, "bars_quarantine"))
-    path = write_clean_history(bars, clean_history_root(spark, data_dir))
+    rows = distinct_fetch_rows(read_table(spark, data_dir, "daily_bars")).persist()
+    try:
+        store.write_version(quarantine_rows(rows), store.table_root(spark, "bars_quarantine"))
+        path = store.write_version(kept_rows(rows), clean_history_root(spark, data_dir),
+                                   cluster_by=("symbol",), sort_by=("symbol", "date"))
+    finally:
+        rows.unpersist()
     return spark.read.parquet(path).select(*BAR_COLUMNS_ORDERED)
 
 
