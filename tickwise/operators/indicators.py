@@ -80,14 +80,32 @@ def bollinger_bands(n: int, width: float, price: str = PRICE,
     }
 
 
-def range_high_low(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> dict[str, Column]:
-    """Extremes of the previous n rows, today excluded."""
-    frame = _frame(-n, -1, keys)
+def with_range_high_low(df: DataFrame, n: int, price: str = PRICE,
+                        keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Adds high_52w and low_52w, the extremes of the previous n rows, today excluded; needs rn.
+
+    A sliding frame makes Spark re-scan all n rows for every row. Instead the
+    rows are cut into blocks of n (van Herk / Gil-Werman): a frame of n rows is
+    the tail of one block and the head of the next, so its extreme is the
+    greater of a running extreme taken from the block's end (read n rows back)
+    and one taken from the block's start (read one row back). Extremes are
+    exact, so this equals the sliding frame at O(1) work per row; the block
+    windows keep the partitioning on the series keys, adding sorts but no
+    exchange.
+    """
+    block = Window.partitionBy(*keys, "_block")
+    head = block.orderBy("rn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tail = block.orderBy(F.col("rn").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.withColumn("_block", F.floor((F.col("rn") - 1) / n)).withColumns({
+        "_hi_head": F.max(price).over(head), "_lo_head": F.min(price).over(head),
+        "_hi_tail": F.max(price).over(tail), "_lo_tail": F.min(price).over(tail),
+    })
+    w = by_date(keys)
     ready = F.col("rn") >= n + 1
-    return {
-        "high_52w": F.when(ready, F.max(price).over(frame)),
-        "low_52w": F.when(ready, F.min(price).over(frame)),
-    }
+    return staged.withColumns({
+        "high_52w": F.when(ready, F.greatest(F.lag("_hi_tail", n).over(w), F.lag("_hi_head", 1).over(w))),
+        "low_52w": F.when(ready, F.least(F.lag("_lo_tail", n).over(w), F.lag("_lo_head", 1).over(w))),
+    }).drop("_block", "_hi_head", "_lo_head", "_hi_tail", "_lo_tail")
 
 
 def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
@@ -139,12 +157,11 @@ def with_rolling_indicators(h: DataFrame, settings: IndicatorSettings = INDICATO
     extra adds more columns over the same window specification (forward
     averages, horizon dates), so they share the exchange and the sort.
     """
-    df = with_row_number(h, keys)
+    df = with_range_high_low(with_row_number(h, keys), settings.range_period, keys=keys)
     return df.withColumns({
         "sma": sma(settings.sma_period, keys=keys),
         "vwma": vwma(settings.vwma_period, keys=keys),
         **bollinger_bands(settings.bb_period, settings.bb_width, keys=keys),
-        **range_high_low(settings.range_period, keys=keys),
         **(extra or {}),
     })
 

@@ -23,8 +23,7 @@ def breakout_follow_through(spark: SparkSession, data_dir: str, split: str = SPL
     window pass; symbols without a breakout are kept with a NULL rate.
     """
     h = ind.with_row_number(load_clean_history(spark, data_dir))
-    rng = ind.range_high_low(INDICATORS.range_period)
-    rows = h.withColumns({"high_52w": rng["high_52w"], "fa": ind.future_average(lookahead)})
+    rows = ind.with_range_high_low(h, INDICATORS.range_period).withColumn("fa", ind.future_average(lookahead))
     p, hi, fa = F.col("adjusted_close"), F.col("high_52w"), F.col("fa")
     breakout = hi.isNotNull() & (p > hi)
     train = F.col("date") <= periods.split_day(split)

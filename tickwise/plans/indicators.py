@@ -45,8 +45,7 @@ def bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_52w(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest and lowest adjusted close of the previous 252 rows, today excluded."""
     h = ind.with_row_number(load_clean_history(spark, data_dir))
-    r = ind.range_high_low(INDICATORS.range_period)
-    return h.select("symbol", "date", r["high_52w"].alias("high_52w"), r["low_52w"].alias("low_52w"))
+    return ind.with_range_high_low(h, INDICATORS.range_period).select("symbol", "date", "high_52w", "low_52w")
 
 
 def trailing_weighted_avg(spark: SparkSession, data_dir: str) -> DataFrame:
