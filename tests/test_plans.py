@@ -12,6 +12,8 @@ from tickwise.sources.bars import load_clean_history
 
 
 def _plan(df: DataFrame) -> str:
+    # Scan locations are cut to this many characters in plan text; keep whole paths.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -23,19 +25,36 @@ def _scans_of(df: DataFrame, table: str) -> int:
     return len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", _plan(df)))
 
 
-def test_feature_pipeline_reads_the_fetches_once(spark, mid_dir):
+def _landed_scans(df: DataFrame) -> int:
+    return len(re.findall(r"FileScan parquet [^\n]*/bars_clean/source=", _plan(df)))
+
+
+def test_feature_pipeline_reads_the_landed_history_once(spark, mid_dir):
     table = features.feature_table(load_clean_history(spark, mid_dir))
-    # newest-fetch aggregate + its broadcast, date collapse, window pass, after the pandas pass
-    assert _exchanges(table) <= 5
-    assert _scans_of(table, "daily_bars") == 2  # the rows and the per-symbol newest fetch time
+    # one exchange for the window pass, one after the grouped pandas pass
+    assert _exchanges(table) <= 2
+    assert _scans_of(table, "daily_bars") == 0
+    assert _landed_scans(table) == 1
 
 
 def test_dataset_and_verdict_plans_stay_single_pass(spark, mid_dir):
     h = load_clean_history(spark, mid_dir)
     windows = datasets.dataset_windows(h, spark.read.parquet(f"{mid_dir}/listings.parquet"))
-    assert _scans_of(windows, "daily_bars") == 2
+    assert _scans_of(windows, "daily_bars") == 0
+    assert _landed_scans(windows) == 1
     verdict = verdicts.ensemble_verdict(spark, mid_dir)
-    assert _scans_of(verdict, "daily_bars") == 2
+    assert _scans_of(verdict, "daily_bars") == 0
+    assert _landed_scans(verdict) == 1
+
+
+def test_landing_scans_the_fetches_once(spark, mid_dir):
+    from tickwise.sources.bars import distinct_fetch_rows, kept_rows, quarantine_rows
+    from tickwise.sources.tables import read_table
+    rows = distinct_fetch_rows(read_table(spark, mid_dir, "daily_bars"))
+    # the rows and the per-symbol newest fetch time; both outputs derive from these rows
+    assert _scans_of(rows, "daily_bars") == 2
+    assert _scans_of(kept_rows(rows), "daily_bars") == 2
+    assert _scans_of(quarantine_rows(rows), "daily_bars") == 2
 
 
 def test_filters_and_columns_reach_the_scan(spark, mid_dir):
