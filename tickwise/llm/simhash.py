@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +56,13 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 4) ->
 
 
 def _choices(entries: int, distance: int) -> list[int]:
-    """Masks of the blocks that must agree: the fewest blocks that leave few chance meetings."""
-    blocks = distance + 1
-    while comb(blocks, distance) * entries > 2 ** (64 * (blocks - distance) / blocks) and blocks < distance + 5:
+    """Masks of the blocks that must agree.
+
+    Two blocks are enough until chance alone brings more than 16 together; any
+    choice finds the same links, more blocks only make for more and smaller groups.
+    """
+    blocks = distance + 2
+    while entries > 16 * 2 ** (64 * (blocks - distance) / blocks) and blocks < distance + 5:
         blocks += 1
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
