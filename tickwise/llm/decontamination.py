@@ -104,6 +104,13 @@ def look_up(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.
     place = places[np.repeat(firsts[rarest], counts[rarest]) + ramp].astype(np.int64)
     doc = np.searchsorted(doc_ends, place, "right")
     start = place - rarity[row, 0]
+    if slop:
+        # The rarest word may itself be out of place, so each start it allows is tried.
+        start = (start[:, None] + np.arange(-slop, slop + 1)).ravel()
+        row, doc = np.repeat(row, 2 * slop + 1), np.repeat(doc, 2 * slop + 1)
+    size = phrases.sizes[number[row]]
+    inside = (start >= doc_ends[doc] - lengths[doc]) & (start + size <= doc_ends[doc])
+    row, doc, start = row[inside], doc[inside], start[inside]
     for k in range(1, phrases.terms.shape[1]):
         offset = rarity[row, k]
         target = start + offset
@@ -113,7 +120,9 @@ def look_up(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.
         found = np.minimum(np.searchsorted(postings, term + low), len(postings) - 1)
         keep = (phrases.sizes[number[row]] <= k) | ((postings[found] >= term + low) & (postings[found] <= term + high))
         row, doc, start = row[keep], doc[keep], start[keep]
-    return number[row], doc, np.maximum(start - (doc_ends[doc] - lengths[doc]), 0)
+    if slop:
+        row, doc, start = np.unique([row, doc, start], axis=1)
+    return number[row], doc, start - (doc_ends[doc] - lengths[doc])
 
 
 def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:

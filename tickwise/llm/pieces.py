@@ -18,7 +18,7 @@ PATTERN = regex.compile(
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ADJACENT = re.compile(r"\s\s")
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 16 << 20
 
 
 def cut_units(text: str) -> list[str]:
@@ -39,28 +39,42 @@ def _spelled(key: str) -> str:
     return key[2:] if key.startswith("\n\n") else key if key.startswith("\n") else " " + key
 
 
+def _keys(unit: str) -> list[str]:
+    """Keys of the matches of the pattern in a unit, themselves units."""
+    if unit.isalpha():
+        return [unit]
+    return [piece[1:] if piece[0] == " " and piece[1:2] != "\n" else "\n\n" + piece
+            for piece in PATTERN.findall(_spelled(unit))]
+
+
 class CachedEncoder:
-    """Encodes texts to little-endian 32-bit ids; ``encode`` gets each new match of the pattern once.
+    """Encodes texts to little-endian 32-bit ids; ``encode`` gets matches of the pattern that are new.
 
-    What it remembers is bounded by CACHE_BYTES and starts anew when that is full.
+    Units are remembered in two generations of about ``cache_bytes`` each. When the
+    young one is full it becomes the old one, and what is still in use moves on.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], cache_bytes: int = CACHE_BYTES):
         self.encode = encode
+        self.cache_bytes = cache_bytes
         self.units: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         self.size = 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if self.size > CACHE_BYTES:
-            self.units, self.pieces, self.size = {}, {}, 0
+        if self.size > self.cache_bytes:
+            self.units, self.old, self.size = {}, self.units, 0
         cut = [cut_units(text) for text in texts]
-        new = list(set().union(*cut).difference(self.units))
-        parts = [PATTERN.findall(_spelled(key)) for key in new]
-        fresh = list(set().union(*parts).difference(self.pieces))
-        self.pieces.update(zip(fresh, self.encode(fresh), strict=True))
-        piece = self.pieces.__getitem__
-        self.units.update((key, b"".join(map(piece, own))) for key, own in zip(new, parts, strict=True))
-        self.size += sum(map(len, new)) + sum(map(len, fresh)) + 150 * (len(new) + len(fresh))
+        self._learn(set().union(*cut).difference(self.units))
         unit = self.units.__getitem__
         return [b"".join(map(unit, own)) for own in cut]
+
+    def _learn(self, new: set[str]) -> None:
+        units, old = self.units, self.old
+        before = len(units)
+        units.update((key, old[key]) for key in new & old.keys())
+        parts = {key: _keys(key) for key in new if key not in units}
+        fresh = list({part for own in parts.values() for part in own if part not in units})
+        units.update(zip(fresh, self.encode([_spelled(key) for key in fresh]), strict=True))
+        units.update([(key, b"".join([units[part] for part in own])) for key, own in parts.items() if own != [key]])
+        self.size += 170 * (len(units) - before) + sum(len(key) for key in new if len(key) > 20)

@@ -20,11 +20,12 @@ from tickwise.llm.words import as_bytes, slices
 from tickwise.sources.tables import table_path
 
 SAMPLE_ROWS = 20_000
+N_FEATURES = len(CLASSES) + 7
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
     """A row for each text: length, shares of character classes, repetition and line shape. Zeros if empty."""
-    found = [np.empty((0, len(CLASSES) + 7))]
+    found = [np.empty((0, N_FEATURES))]
     for part in slices(texts):
         s = describe(part, texts[part.first:part.first + len(part.lengths)])
         words, lines = np.maximum(s.n_words, 1), np.maximum(s.n_lines, 1)
@@ -62,13 +63,13 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id
               .select(F.col(id_column).alias("id"), "label").orderBy(F.xxhash64("id"), "label").limit(sample_rows))
     known = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     rows = with_features(known).select("row.label", "features").toPandas()
-    features = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
+    features = np.array(rows["features"].tolist(), float).reshape(-1, N_FEATURES)
     model = docs.sparkSession.sparkContext.broadcast(fit(features, rows["label"].to_numpy(float)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("features")
-            values = column.flatten().to_numpy().reshape(batch.num_rows, -1)
+            values = column.flatten().to_numpy().reshape(-1, N_FEATURES)
             yield pa.record_batch({"row": batch.column("row"), "score": pa.array(model.value.predict(values))})
 
     scored = with_features(docs, text)

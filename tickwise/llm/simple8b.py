@@ -55,42 +55,37 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(int(places[-1]) + 1 + int(codes[-1] == ESCAPE), np.uint64)
     for code in np.unique(codes):
         own = np.flatnonzero(codes == code)
-        word = np.full(len(own), int(code) << 60, np.uint64)
+        word, at = np.full(len(own), int(code) << 60, np.uint64), starts[own]
         if code == ESCAPE:
-            words[places[own] + 1] = flat[starts[own]]
+            words[places[own] + 1] = flat[at]
         else:
             for k in range(COUNTS[code]):
-                word |= flat[starts[own] + k] << np.uint64(k * WIDTHS[code])
+                word |= flat[at + k] << np.uint64(k * WIDTHS[code])
         words[places[own]] = word
     return words, places[np.searchsorted(starts, firsts)].astype(np.int32)
 
 
 def unpack(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` values that were packed."""
-    out = np.zeros(n, np.uint64)
     if not n:
-        return out
+        return np.empty(0, np.uint64)
     codes = (words >> np.uint64(60)).astype(np.int64)
     real = np.ones(len(words), bool)
-    # An escaped value may look like an escape itself, so runs of them are told apart from their start.
+    # An escaped value may look like an escape itself, so it is told apart by what stands before it.
     for i in np.flatnonzero(codes == ESCAPE):
         if real[i]:
             real[i + 1] = False
     heads = np.flatnonzero(real)
     counts = COUNTS[codes[heads]]
     before = np.cumsum(counts) - counts
-    blocks = np.searchsorted(heads, offsets)
-    own = np.searchsorted(offsets, heads, "right") - 1
-    starts = before - before[blocks][own] + own * BLOCK
-    limit = np.minimum((own + 1) * BLOCK, n)
+    block = np.searchsorted(offsets, heads, "right") - 1
+    rows = np.zeros((len(offsets), BLOCK + COUNTS[0]), np.uint64)
+    out = rows.ravel()
+    starts = before - before[np.searchsorted(heads, offsets)][block] + block * rows.shape[1]
     for code in np.unique(codes[heads]):
         chosen = codes[heads] == code
-        at, to, end = heads[chosen], starts[chosen], limit[chosen]
-        if code == ESCAPE:
-            out[to] = words[at + 1]
-            continue
+        word, to = words[heads[chosen] + (code == ESCAPE)], starts[chosen]
         mask = np.uint64((1 << int(WIDTHS[code])) - 1)
         for k in range(COUNTS[code]):
-            inside = to + k < end
-            out[to[inside] + k] = (words[at[inside]] >> np.uint64(k * WIDTHS[code])) & mask
-    return out
+            out[to + k] = (word >> np.uint64(k * WIDTHS[code])) & mask
+    return rows[:, :BLOCK].ravel()[:n]

@@ -24,6 +24,8 @@ from tickwise.llm.simple8b import pack, unpack
 from tickwise.sources.store import table_root, write_version
 from tickwise.sources.tables import table_path
 
+# Words that a task remembers; the tokenizers library takes long for each new one.
+CACHE_BYTES = 120 << 20
 # Byte-level vocabularies spell printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -32,13 +34,15 @@ SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in P
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> CachedEncoder:
     """One tokenizer for each Python process."""
-    model = Tokenizer.from_str(tokenizer_json).model
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenize = tokenizer.model.tokenize
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def encode(pieces: list[str]) -> list[bytes]:
         spelled = (piece.encode().decode("latin-1").translate(SPELLING) for piece in pieces)
-        return [b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(s)]) for s in spelled]
+        return [b"".join([packed[token.id] for token in tokenize(s)]) for s in spelled]
 
-    return CachedEncoder(encode)
+    return CachedEncoder(encode, CACHE_BYTES)
 
 
 def write_token_files(docs: DataFrame, id_column: str = "doc_id", text: str = "text", end_id: int = 2,
