@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickwise.operators.indicators import PRICE, future_average
 from tickwise.operators.labels import threshold_label
 
 SCHEMA = StructType([StructField("future", DoubleType()), StructField("price", DoubleType())])
@@ -45,3 +46,18 @@ def test_labels_match_rounded_sign(spark):
                 want = F.coalesce(want, F.lit(0))
             got = threshold_label(fut, p, k, compat)
             assert df.filter(~got.eqNullSafe(want)).count() == 0, (k, compat)
+
+
+def test_ties_late_in_long_series_give_no_rise(spark):
+    """Flat series, and series that step up by 1% once, in 3,000 rows at low and high prices."""
+    parts = []
+    for price in (50.0, 12000.37, 450000.1):
+        for step in (1.0, 1.01):
+            parts += [(f"{price}-{step}", i, i, price * (step if i > 1500 else 1.0)) for i in range(1, 3001)]
+    bars = spark.createDataFrame(parts, f"symbol string, date int, rn int, {PRICE} double")
+    for lookahead in (30, 60, 120):
+        future = bars.withColumn("future", future_average(lookahead))
+        flat = future.filter(F.col("symbol").endswith("-1.0"))
+        assert flat.filter(threshold_label(F.col("future"), F.col(PRICE), 0) == 1).count() == 0
+        at_step = future.filter(F.col("symbol").endswith("-1.01") & (F.col("rn") == 1500))
+        assert at_step.filter(threshold_label(F.col("future"), F.col(PRICE), 1) == 0).count() == 3

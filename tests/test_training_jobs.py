@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.config import THRESHOLDS
 from tickwise.plans import datasets, training
+from tickwise.sources import store
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,30 @@ def test_model_store_round_trip(spark, odd_dir):
     assert r["restored_equal"] and r["n_parameters"] > 0
 
 
+def test_accuracy_matrix_is_complete_after_a_model_was_only_saved(spark, odd_dir):
+    training.model_store(spark, odd_dir)
+    rows = training.accuracy_matrix(spark, odd_dir, lookaheads=(30,)).collect()
+    assert [r["threshold"] for r in rows] == [float(k) for k in THRESHOLDS]
+    assert all(r["acc_30"] is not None for r in rows)
+
+
+def test_weights_do_not_depend_on_how_members_share_tasks(spark, odd_dir):
+    ds, key = training.dataset_for(spark, odd_dir, 30, training.DEFAULT_MODEL.timestep)
+    train = ds.filter(F.col("split") == "train")
+    alone, = training.train_members(train, [0.0], 30, training.DEFAULT_MODEL, key)
+    first, *_ = training.train_members(train, [0.0, 1.0, -1.0], 30, training.DEFAULT_MODEL, key)
+    assert np.allclose(alone.weights, first.weights, atol=1e-6)
+
+
+def test_dataset_is_written_anew_after_an_interrupted_write(spark):
+    root = f"{store.table_root(spark, 'datasets')}/dataset_key=interrupted"
+    path, fs = store.hadoop_path(spark, f"{root}/v0/split=train/_temporary")
+    fs.mkdirs(path)
+    rows = spark.createDataFrame([(1, "train")], "x int, split string")
+    assert datasets.materialize(spark, "interrupted", lambda: rows).count() == 1
+    assert datasets.materialize(spark, "interrupted", None).count() == 1
+
+
 def test_sampled_symbols_are_distinct_repeatable_candidates(spark, odd_dir):
     candidates = {r["symbol"] for r in datasets.build_dataset(spark, odd_dir)
                   .filter(F.col("split") == "test").select("symbol").distinct().collect()}

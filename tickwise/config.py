@@ -74,7 +74,11 @@ ELIGIBILITY = EligibilityRule()
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Sequence classifier settings."""
+    """Sequence classifier settings.
+
+    copies is the number of model copies that train side by side, each on its own
+    range of batches, and are averaged after every epoch.
+    """
 
     timestep: int = DEFAULT_TIMESTEP
     num_layers: int = 4
@@ -84,3 +88,4 @@ class ModelSettings:
     epochs: int = 1
     batch_size: int = 60
     seed: int = 7
+    copies: int = 8

@@ -112,8 +112,10 @@ def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = K
     """Linearly weighted mean of the next L prices, today excluded; NULL unless all L exist.
 
     Row t+j weighs 1 + (j-1)(L/5-1)/(L-1). The weighted sum is the frame sum
-    plus a slope term taken from sum(rn * p), so it needs two frame sums rather
-    than L offset lookups.
+    plus a slope term taken from sum(rn * p), so it needs frame sums rather
+    than L offset lookups. Prices are summed in two parts: multiples of 1/1024,
+    whose products with row numbers add up exactly, and the small rest. Else the
+    rounding error grows with the row number and turns ties into rises.
     """
     L = lookahead
     if L < 1:
@@ -121,11 +123,16 @@ def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = K
     if L == 1:
         return F.lead(price, 1).over(by_date(keys))
     frame = _frame(1, L, keys)
-    s0 = F.sum(price).over(frame)
-    s1 = F.sum(F.col("rn") * F.col(price)).over(frame)
     slope = (L / 5.0 - 1.0) / (L - 1.0)
     total = L * (L / 5.0 + 1.0) / 2.0
-    weighted = s0 + F.lit(slope) * (s1 - (F.col("rn") + 1) * s0)
+    coarse = F.floor(F.col(price) * 1024) / 1024
+
+    def weighted_sum(part: Column) -> Column:
+        s0 = F.sum(part).over(frame)
+        s1 = F.sum(F.col("rn") * part).over(frame)
+        return s0 + F.lit(slope) * (s1 - (F.col("rn") + 1) * s0)
+
+    weighted = weighted_sum(coarse) + weighted_sum(F.col(price) - coarse)
     return F.when(F.count(price).over(frame) == L, weighted / F.lit(total))
 
 

@@ -122,10 +122,12 @@ def dataset_key(spark: SparkSession, data_dir: str, **params) -> str:
 
 
 def materialize(spark: SparkSession, key: str, build) -> DataFrame:
-    """Read the dataset written under key, writing it first (partitioned by split) if absent."""
-    path = f"{store.table_root(spark, 'datasets')}/dataset_key={key}"
-    if not store.path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("errorifexists").partitionBy("split").parquet(path)
+    """Read the newest dataset committed under key, writing it first (partitioned by split) if there is none.
+
+    Each write is a version of its own, so an interrupted or simultaneous one is no obstacle.
+    """
+    root = f"{store.table_root(spark, 'datasets')}/dataset_key={key}"
+    path = store.latest_version(spark, root) or store.write_version(build(), root, partition_cols=("split",))
     return spark.read.parquet(path)
 
 

@@ -44,8 +44,8 @@ from tickwise.sources.bars import clean_history, refresh_bars, snapshot_root
 from tickwise.sources.tables import read_table
 
 DEFAULT_MODEL = ModelSettings()
-# A task trains on at least this many consecutive batches before weights are averaged.
-MIN_BATCHES_PER_TASK = 8
+# A model copy trains on at least this many consecutive batches before weights are averaged.
+MIN_BATCHES_PER_COPY = 8
 
 
 @dataclass
@@ -67,7 +67,7 @@ def model_key(threshold: float, lookahead: int, settings: ModelSettings, dataset
     """Readable key encoding every parameter and the dataset (which encodes the input snapshot)."""
     s = settings
     return (f"lstm_k{threshold:g}_L{lookahead}_T{s.timestep}_n{s.num_layers}_h{s.hidden_size}"
-            f"_d{s.dropout:g}_lr{s.learning_rate:g}_e{s.epochs}_b{s.batch_size}_s{s.seed}_{dataset_key}")
+            f"_d{s.dropout:g}_lr{s.learning_rate:g}_e{s.epochs}_b{s.batch_size}_s{s.seed}_c{s.copies}_{dataset_key}")
 
 
 def dataset_for(spark: SparkSession, data_dir: str, lookahead: int, timestep: int,
@@ -123,11 +123,9 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
         import pandas as pd
-        from pyspark import TaskContext
 
         from tickwise.operators import lstm as net
-        part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng(settings.seed * 1_000_003 + epoch * 10_007 + part)
+        rngs: dict[int, np.random.Generator] = {}
         params: dict[int, dict] = {}
         opts: dict[int, object] = {}
         stats = {m: [0, 0, 0.0, 0] for m in members}
@@ -141,8 +139,9 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
                 if m not in params:
                     params[m] = {k: v.copy() for k, v in net.unflatten(bc.value[m], shape).items()}
                     opts[m] = net.Adam(params[m], settings.learning_rate)
+                    rngs[m] = np.random.default_rng([settings.seed, epoch, int(batch["copy"].iloc[0]), m])
                 y = labels[:, label_index[m]].astype(np.float32)
-                prob, cache = net.forward(params[m], x, shape, settings.dropout, rng, keep_cache=True)
+                prob, cache = net.forward(params[m], x, shape, settings.dropout, rngs[m], keep_cache=True)
                 loss, grads = net.backward(params[m], cache, prob, y, shape)
                 opts[m].step(params[m], grads)
                 s = stats[m]
@@ -166,7 +165,7 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
                 "weights": net.flatten(params[m], shape).tobytes()} for m, s in stats.items() if s[0]]
         yield pd.DataFrame(out, columns=["member", "windows", "batches", "loss_sum", "correct", "weights"])
 
-    results = batched.select("group", "batch", "rank", "x", "labels").mapInPandas(run, _TRAIN_SCHEMA)
+    results = batched.select("group", "copy", "batch", "rank", "x", "labels").mapInPandas(run, _TRAIN_SCHEMA)
 
     def as_pair(row):
         w = np.frombuffer(row.weights, dtype=np.float32).astype(np.float64)
@@ -194,13 +193,14 @@ def train_members(train: DataFrame, thresholds: list[float], lookahead: int, set
     batched = numbered_batches(train, settings.batch_size)
     n_windows = batched.count()
     n_batches = -(-n_windows // settings.batch_size)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, n_batches // MIN_BATCHES_PER_TASK))
-    # With fewer batch ranges than cores, members train in parallel groups; each group
-    # gets its own copy of the windows (at most one copy per member).
-    groups = max(1, min(len(thresholds), cores // tasks))
-    grouped = batched.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    laid_out = grouped.repartitionByRange(tasks * groups, "group", "batch") \
+    # Weights depend on the settings and the windows alone, never on the cluster.
+    copies = max(1, min(settings.copies, n_batches // MIN_BATCHES_PER_COPY))
+    # With fewer copies than cores, members train in parallel groups; each group reads
+    # the windows for itself (at most once per member). This does not change a weight.
+    groups = max(1, min(len(thresholds), spark.sparkContext.defaultParallelism // copies))
+    grouped = batched.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))) \
+        .withColumn("copy", F.floor(F.col("batch") * copies / max(n_batches, 1)).cast("int"))
+    laid_out = grouped.repartitionById(copies * groups, (F.col("group") * copies + F.col("copy")).cast("int")) \
         .sortWithinPartitions("group", "batch", "rank").checkpoint()
     shape = model_shape(settings)
     start = {m: lstm.flatten(lstm.init_params(shape, settings.seed), shape) for m in range(len(thresholds))}
@@ -274,7 +274,7 @@ _MODEL_SCHEMA = StructType([
         StructField("hidden_size", IntegerType()), StructField("dropout", DoubleType()),
         StructField("learning_rate", DoubleType()), StructField("epochs", IntegerType()),
         StructField("batch_size", IntegerType()), StructField("seed", IntegerType()),
-        StructField("compat", BooleanType()),
+        StructField("compat", BooleanType()), StructField("copies", IntegerType()),
     ])),
     StructField("weights", MapType(StringType(), ArrayType(FloatType()))),
     StructField("trained_at", DoubleType()),
@@ -289,7 +289,7 @@ def save_models(spark: SparkSession, models: list[TrainedModel]) -> str:
         named = lstm.unflatten(m.weights, model_shape(s))
         rows.append((m.model_key, m.threshold, m.lookahead,
                      (s.timestep, s.num_layers, s.hidden_size, float(s.dropout), float(s.learning_rate),
-                      s.epochs, s.batch_size, s.seed, False),
+                      s.epochs, s.batch_size, s.seed, False, s.copies),
                      {k: v.ravel().astype(float).tolist() for k, v in named.items()}, time.time()))
     df = spark.createDataFrame(rows, _MODEL_SCHEMA)
     return store.write_version(df, store.table_root(spark, "models"))
@@ -316,7 +316,8 @@ def load_models(spark: SparkSession, keys: list[str]) -> dict[str, TrainedModel]
         p = row.params
         settings = ModelSettings(timestep=p.timestep, num_layers=p.num_layers, hidden_size=p.hidden_size,
                                  dropout=p.dropout, learning_rate=p.learning_rate, epochs=p.epochs,
-                                 batch_size=p.batch_size, seed=p.seed)
+                                 batch_size=p.batch_size, seed=p.seed,
+                                 copies=p.copies or DEFAULT_MODEL.copies)
         shape = model_shape(settings)
         vec = np.concatenate([np.asarray(row.weights[name], dtype=np.float32)
                               for name, _ in lstm.param_shapes(shape)])
@@ -431,11 +432,17 @@ def train_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.0,
 
 def ensure_models(spark: SparkSession, data_dir: str, thresholds: list[float], lookahead: int,
                   settings: ModelSettings) -> list[TrainedModel]:
-    """Stored members for these settings on the current input, training whichever are missing."""
+    """Stored members for these settings on the current input, training whichever are missing.
+
+    A member without a logged accuracy (saved alone, or by a run that stopped before
+    logging) counts as missing.
+    """
     _, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep)
     keys = [model_key(k, lookahead, settings, dkey) for k in thresholds]
     found = load_models(spark, keys)
-    missing = [k for k, key in zip(thresholds, keys) if key not in found]
+    reported = read_run_log(spark).filter((F.col("metric") == "test_accuracy") & F.col("model_key").isin(keys))
+    logged = {r.model_key for r in reported.select("model_key").distinct().collect()}
+    missing = [k for k, key in zip(thresholds, keys) if key not in found or key not in logged]
     if missing:
         trained, _, _ = fit_and_report(spark, data_dir, missing, lookahead, settings)
         found.update({m.model_key: m for m in trained})
