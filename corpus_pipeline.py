@@ -8,6 +8,7 @@ repeats finished stages.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,31 @@ from tickwise.llm import byte_bpe, decontamination, quality_rules, simhash, subs
 from tickwise.sources.store import table_root, write_version
 from tickwise.sources.tables import table_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Hand Python workers 1,000 documents at a time: they serve all stages and keep their largest size."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+    return run_stage
+
+
+@in_small_batches
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
     return quality_rules.keep_good_documents(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand more than once out of the texts; every document stays."""
     found = substring_dedup.remove_repeated_passages(docs)
@@ -36,18 +51,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
                           for c in docs.columns])
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
+@in_small_batches
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text; ``text`` is what the ids decode to."""
     found = byte_bpe.decode_ids(byte_bpe.encode_documents(docs))
     return found.select("row.row.*", F.col("text").cast("string").alias("text"), "row.ids")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality rules", drop_poor_documents),
     ("near-duplicates", drop_near_duplicates),
     ("repeated passages", cut_repeated_passages),
