@@ -75,8 +75,8 @@ def test_dataset_is_written_anew_after_an_interrupted_write(spark):
     path, fs = store.hadoop_path(spark, f"{root}/v0/split=train/_temporary")
     fs.mkdirs(path)
     rows = spark.createDataFrame([(1, "train")], "x int, split string")
-    assert datasets.materialize(spark, "interrupted", lambda: rows).count() == 1
-    assert datasets.materialize(spark, "interrupted", None).count() == 1
+    assert datasets.materialize(spark, "interrupted", lambda: rows, "x int, split string").count() == 1
+    assert datasets.materialize(spark, "interrupted", None, "x int, split string").count() == 1
 
 
 def test_sampled_symbols_are_distinct_repeatable_candidates(spark, odd_dir):
@@ -88,3 +88,49 @@ def test_sampled_symbols_are_distinct_repeatable_candidates(spark, odd_dir):
     assert sorted(first) == sorted(again)
     assert len(set(first)) == len(first) == min(3, len(candidates)) and set(first) <= candidates
     assert sorted(everything) == sorted(candidates)
+
+
+def test_grid_ranks_every_setting(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training, "GRID", {"timestep": (30, 120), "num_layers": (2,), "hidden_size": (8, 16)})
+    rows = training.tune_grid(spark, odd_dir).collect()
+    assert len({(r["timestep"], r["num_layers"], r["hidden_size"]) for r in rows}) == len(rows) == 4
+    for r in rows:
+        ds, _ = training.dataset_for(spark, odd_dir, 30, r["timestep"])
+        assert r["test_windows"] == ds.filter(F.col("split") == "test").count()
+        assert r["rank"] == 1 + sum(o["test_accuracy"] > r["test_accuracy"] for o in rows)
+
+
+def test_classifier_takes_any_threshold(spark, odd_dir):
+    r = training.train_classifier(spark, odd_dir, threshold=15.0).collect()[0]
+    assert r["threshold"] == 15.0 and 0 <= r["test_accuracy"] <= 1
+
+
+def test_request_is_answered_from_its_own_symbols(spark, odd_dir):
+    ds = datasets.build_dataset(spark, odd_dir, lookahead=60, thresholds=(15.0,))
+    counts = {(r["symbol"], r["split"]): r["count"] for r in ds.groupBy("symbol", "split").count().collect()}
+    chosen = sorted({s for s, split in counts if split == "train"})[:2]
+    rows = {r["symbol"]: r for r in training.forecast_request(spark, odd_dir, [*chosen, "NOSUCH"]).collect()}
+    assert set(rows) == {*chosen, "NOSUCH"}
+    for s in chosen:
+        assert rows[s]["known"] and 0 <= rows[s]["probability"] <= 1
+        assert rows[s]["train_windows"] == counts[s, "train"]
+        assert rows[s]["test_windows"] == counts.get((s, "test"), 0)
+    none = training.forecast_request(spark, odd_dir, ["NOSUCH"]).collect()
+    assert [(r["known"], r["model_key"], r["train_windows"], r["date"]) for r in none] == [(False, None, 0, None)]
+
+
+def test_backtest_judges_every_test_window(spark, odd_dir):
+    rows = training.backtest_ensemble(spark, odd_dir).collect()
+    test = datasets.build_dataset(spark, odd_dir).filter(F.col("split") == "test")
+    assert len({(r["symbol"], r["end_date"]) for r in rows}) == len(rows) == test.count()
+
+
+def test_verdicts_are_judged_by_their_range(spark):
+    cases = [  # bull, lower, upper, inconsistent, change, label; direction_hit, range_hit
+        (True, 1.0, 3.0, False, 3.0, 1, True, True), (True, 1.0, None, False, 0.5, 1, True, False),
+        (False, -1.0, -5.0, False, -2.0, 0, True, True), (False, -3.0, None, False, -9.0, 1, False, True),
+        (True, 5.0, 1.0, True, 2.0, 1, True, None), (True, 0.0, 1.0, False, None, 1, True, None)]
+    given = spark.createDataFrame(cases, "bull boolean, lower_bound double, upper_bound double, inconsistent boolean, "
+                                         "realized_change double, label int, want_direction boolean, want_range boolean")
+    for r in training.judge_verdicts(given).collect():
+        assert (r["direction_hit"], r["range_hit"]) == (r["want_direction"], r["want_range"])

@@ -16,6 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Gradients fade through long windows into subnormal numbers, on which processors are tens of
+# times slower. Smaller values than this count as zero; Adam's epsilon hides them anyway.
+FADED = np.float32(1e-30)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -57,6 +61,12 @@ def unflatten(vector: np.ndarray, shape: Shape) -> dict[str, np.ndarray]:
     return out
 
 
+def _drop_faded(x: np.ndarray) -> np.ndarray:
+    """x with its faded values set to zero, in place."""
+    x[np.abs(x) < FADED] = 0.0
+    return x
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1.0)
 
@@ -136,18 +146,18 @@ def backward(params: dict[str, np.ndarray], cache: dict, prob: np.ndarray, y: np
             tc = np.tanh(c)
             dh = d_out[:, t] + dh_next
             dc = dc_next + dh * o * (1.0 - tc * tc)
-            da = np.concatenate([dc * g * i * (1.0 - i), dc * c_prev * f * (1.0 - f),
-                                 dc * i * (1.0 - g * g), dh * tc * o * (1.0 - o)], axis=1)
+            da = _drop_faded(np.concatenate([dc * g * i * (1.0 - i), dc * c_prev * f * (1.0 - f),
+                                              dc * i * (1.0 - g * g), dh * tc * o * (1.0 - o)], axis=1))
             d_pre[:, t] = da
             dh_next = da @ w_hh
-            dc_next = dc * f
+            dc_next = _drop_faded(dc * f)
         h_prev = np.concatenate([np.zeros((B, 1, H), dtype=prob.dtype), hs[:, :-1]], axis=1)
         flat_da = d_pre.reshape(B * T, 4 * H)
         grads[f"layer{layer}.w_ih"] = flat_da.T @ xs.reshape(B * T, -1)
         grads[f"layer{layer}.w_hh"] = flat_da.T @ h_prev.reshape(B * T, H)
         grads[f"layer{layer}.b_ih"] = flat_da.sum(axis=0)
         grads[f"layer{layer}.b_hh"] = grads[f"layer{layer}.b_ih"].copy()
-        d_out = d_pre @ w_ih
+        d_out = _drop_faded(d_pre @ w_ih)
     return loss, grads
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.config import DEFAULT_TIMESTEP, ELIGIBILITY, FEATURES, SPLIT_DATE, THRESHOLDS
+from tickwise.config import (
+    DEFAULT_TIMESTEP, ELIGIBILITY, FEATURES, INDICATORS, SPLIT_DATE, THRESHOLDS, IndicatorSettings,
+)
 from tickwise.operators import features as feat
 from tickwise.operators import labels as lab
 from tickwise.operators import periods, scaling, sequences
@@ -29,14 +31,15 @@ from tickwise.sources.tables import read_table, table_path
 
 
 def window_rows(h: DataFrame, split: str = SPLIT_DATE, lookahead: int = 30,
-                thresholds: tuple[float, ...] = (0.0,)) -> DataFrame:
+                thresholds: tuple[float, ...] = (0.0,),
+                settings: IndicatorSettings = INDICATORS) -> DataFrame:
     """Labelled feature rows with their period.
 
     train: date <= split and the lookahead-th next row of the history also
     <= split; test: date > split. Rows whose horizon crosses the split are left
     out of both. labels holds the labels in threshold order; label is the first.
     """
-    rows = scaled_feature_rows(h, split, (lookahead,), thresholds)
+    rows = scaled_feature_rows(h, split, (lookahead,), thresholds, settings=settings)
     labels = F.col(f"labels_{lookahead}")
     day = periods.split_day(split)
     period = (F.when((F.col("date") <= day) & (F.col(f"ahead_{lookahead}") <= day), F.lit("train"))
@@ -64,9 +67,9 @@ def sliding_windows(spark: SparkSession, data_dir: str, timestep: int = DEFAULT_
     return sequences.sliding(labelled, timestep)
 
 
-def latest_feature_windows(h: DataFrame, timestep: int = DEFAULT_TIMESTEP,
-                           split: str = SPLIT_DATE) -> DataFrame:
-    rows = scaled_feature_rows(h, split, (30,), (0.0,))
+def latest_feature_windows(h: DataFrame, timestep: int = DEFAULT_TIMESTEP, split: str = SPLIT_DATE,
+                           settings: IndicatorSettings = INDICATORS) -> DataFrame:
+    rows = scaled_feature_rows(h, split, (30,), (0.0,), settings=settings)
     return sequences.latest(rows, timestep)
 
 
@@ -102,14 +105,15 @@ def tumbling_windows_compat(spark: SparkSession, data_dir: str, timestep: int =
 
 def dataset_windows(h: DataFrame, listings: DataFrame, split: str = SPLIT_DATE,
                     timestep: int = DEFAULT_TIMESTEP, lookahead: int = 30,
-                    thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
+                    thresholds: tuple[float, ...] = THRESHOLDS,
+                    settings: IndicatorSettings = INDICATORS) -> DataFrame:
     """Windows of every eligible, usably listed symbol with the newest row's labels for every threshold.
 
     The listing filter is a semi join against the (small) listing table before
     any feature work; the liquidity gate is a column of the feature pass.
     """
     listed = h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi")
-    rows = window_rows(listed, split, lookahead, thresholds).filter(F.col("eligible"))
+    rows = window_rows(listed, split, lookahead, thresholds, settings).filter(F.col("eligible"))
     return sequences.tumbling(rows, timestep, carry=("labels",)).select(
         "symbol", "split", "start_date", "end_date", "labels", "x")
 
@@ -121,14 +125,19 @@ def dataset_key(spark: SparkSession, data_dir: str, **params) -> str:
     return store.stable_key(sorted(params.items()), snapshot)
 
 
-def materialize(spark: SparkSession, key: str, build) -> DataFrame:
+# Columns of a written dataset; one without any window has no file to tell them.
+DATASET_SCHEMA = ("symbol string, start_date date, end_date date, labels array<int>, x array<array<float>>, "
+                  "split string")
+
+
+def materialize(spark: SparkSession, key: str, build, schema: str = DATASET_SCHEMA) -> DataFrame:
     """Read the newest dataset committed under key, writing it first (partitioned by split) if there is none.
 
     Each write is a version of its own, so an interrupted or simultaneous one is no obstacle.
     """
     root = f"{store.table_root(spark, 'datasets')}/dataset_key={key}"
     path = store.latest_version(spark, root) or store.write_version(build(), root, partition_cols=("split",))
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def build_dataset(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,

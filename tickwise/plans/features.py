@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.config import ELIGIBILITY, FEATURES, LOOKAHEADS, SPLIT_DATE, THRESHOLDS
+from tickwise.config import (
+    ELIGIBILITY, FEATURES, INDICATORS, LOOKAHEADS, SPLIT_DATE, THRESHOLDS, IndicatorSettings,
+)
 from tickwise.operators import features as feat
 from tickwise.operators import indicators as ind
 from tickwise.operators import labels as lab
@@ -25,9 +27,10 @@ from tickwise.sources.bars import CLEAN_HISTORY_SQL, load_clean_history
 
 def labelled_rows(h: DataFrame, lookaheads: tuple[int, ...] = (30,),
                   thresholds: tuple[float, ...] = THRESHOLDS, compat: bool = False,
-                  keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+                  keys: tuple[str, ...] = ("symbol",),
+                  settings: IndicatorSettings = INDICATORS) -> DataFrame:
     """Raw features plus labels_L: array<int> of labels in threshold order, per horizon."""
-    rows = feat.raw_features(h, lookaheads, keys=keys)
+    rows = feat.raw_features(h, lookaheads, settings, keys)
     return rows.withColumns({
         f"labels_{L}": lab.label_array(F.col(f"fa_{L}"), F.col("price"), thresholds, compat)
         for L in lookaheads
@@ -68,10 +71,11 @@ def with_symbol_summaries(rows: DataFrame, split: str = SPLIT_DATE,
 
 def scaled_feature_rows(h: DataFrame, split: str = SPLIT_DATE, lookaheads: tuple[int, ...] = (30,),
                         thresholds: tuple[float, ...] = THRESHOLDS,
-                        rate_lookahead: int | None = None) -> DataFrame:
+                        rate_lookahead: int | None = None,
+                        settings: IndicatorSettings = INDICATORS) -> DataFrame:
     """Complete rows of symbols with train statistics, scaled, with the unscaled price,
     labels_L and ahead_L per horizon, and the symbol's gate (and label rates) as columns."""
-    rows = with_symbol_summaries(labelled_rows(h, lookaheads, thresholds), split, rate_lookahead)
+    rows = with_symbol_summaries(labelled_rows(h, lookaheads, thresholds, settings=settings), split, rate_lookahead)
     kept = rows.filter(F.col("complete") & (F.col("n_rows") > 0))
     return scaling.scale_in_place(kept)
 

@@ -8,9 +8,9 @@ epoch the current weights are broadcast, every task runs mini-batch Adam over
 its batches in date order, and the task results are averaged weighted by
 their window counts with a reduceByKey, so the driver receives one vector per
 model. Several members sharing a dataset (one per threshold) train in the
-same pass over the windows. Scoring broadcasts the weights of every member
-and runs the forward pass per Arrow batch; nothing pairs windows with models
-through a join.
+same pass over the windows. Scoring broadcasts the weights of every member,
+takes a few windows at a time through the network and hands their other
+columns on; nothing pairs windows with models through a join.
 
 The driver only loops over epochs and grid settings and only receives weights
 and metrics.
@@ -27,25 +27,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType, LongType, MapType,
-    StringType, StructField, StructType,
+    BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from tickwise.config import FEATURES, LOOKAHEADS, SPLIT_DATE, THRESHOLDS, ModelSettings
+from tickwise.config import (
+    FEATURES, INDICATORS, LOOKAHEADS, SPLIT_DATE, THRESHOLDS, IndicatorSettings, ModelSettings,
+)
 from tickwise.operators import lstm
 from tickwise.operators import verdict
-from tickwise.plans.datasets import build_dataset, latest_feature_windows
+from tickwise.operators.indicators import future_average, with_row_number
+from tickwise.plans.datasets import (
+    build_dataset, dataset_key, dataset_windows, latest_feature_windows, materialize,
+)
 from tickwise.plans.verdicts import vote_label
 from tickwise.sources import store
-from tickwise.sources.bars import clean_history, refresh_bars, snapshot_root
+from tickwise.sources.bars import clean_history, load_clean_history, refresh_bars, snapshot_root
+from tickwise.sources.listings import request_symbols, resolve
 from tickwise.sources.tables import read_table
 
 DEFAULT_MODEL = ModelSettings()
 # A model copy trains on at least this many consecutive batches before weights are averaged.
 MIN_BATCHES_PER_COPY = 8
+# Windows in one forward pass when scoring; bounds a task's memory for long windows and wide layers.
+SCORE_SLICE = 64
 
 
 @dataclass
@@ -70,12 +77,18 @@ def model_key(threshold: float, lookahead: int, settings: ModelSettings, dataset
             f"_d{s.dropout:g}_lr{s.learning_rate:g}_e{s.epochs}_b{s.batch_size}_s{s.seed}_c{s.copies}_{dataset_key}")
 
 
+def labelled_thresholds(wanted: list[float]) -> tuple[float, ...]:
+    """Thresholds a dataset is labelled for: the ensemble's, then any other wanted one."""
+    return THRESHOLDS + tuple(sorted({float(k) for k in wanted} - set(THRESHOLDS)))
+
+
 def dataset_for(spark: SparkSession, data_dir: str, lookahead: int, timestep: int,
-                split: str = SPLIT_DATE) -> tuple[DataFrame, str]:
-    from tickwise.plans.datasets import dataset_key
-    ds = build_dataset(spark, data_dir, split=split, timestep=timestep, lookahead=lookahead)
+                split: str = SPLIT_DATE,
+                thresholds: tuple[float, ...] = THRESHOLDS) -> tuple[DataFrame, str]:
+    ds = build_dataset(spark, data_dir, split=split, timestep=timestep, lookahead=lookahead,
+                       thresholds=thresholds)
     key = dataset_key(spark, data_dir, kind="default", split=split, timestep=timestep,
-                      lookahead=lookahead, thresholds=tuple(THRESHOLDS))
+                      lookahead=lookahead, thresholds=tuple(thresholds))
     return ds, key
 
 
@@ -186,10 +199,13 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
 
 
 def train_members(train: DataFrame, thresholds: list[float], lookahead: int, settings: ModelSettings,
-                  dataset_key: str) -> list[TrainedModel]:
-    """Train one classifier per threshold on the same training windows, in shared passes."""
+                  dataset_key: str, labelled: tuple[float, ...] = THRESHOLDS) -> list[TrainedModel]:
+    """Train one classifier per threshold on the same training windows, in shared passes.
+
+    labelled names the thresholds that the windows' labels stand for, in order.
+    """
     spark = train.sparkSession
-    label_index = [THRESHOLDS.index(k) for k in thresholds]
+    label_index = [labelled.index(k) for k in thresholds]
     batched = numbered_batches(train, settings.batch_size)
     n_windows = batched.count()
     n_batches = -(-n_windows // settings.batch_size)
@@ -219,35 +235,35 @@ def train_members(train: DataFrame, thresholds: list[float], lookahead: int, set
                          start[m], history[m], n_windows) for m, k in enumerate(thresholds)]
 
 
-_SCORE_SCHEMA = StructType([
-    StructField("window_id", LongType()), StructField("model_key", StringType()),
-    StructField("probability", DoubleType()),
-])
-
-
-def score(windows: DataFrame, models: list[TrainedModel], id_col: str = "window_id") -> DataFrame:
-    """Probability of every window under every model: (window_id, model_key, probability).
+def score(windows: DataFrame, models: list[TrainedModel], carry: tuple[str, ...] = ("window_id",)) -> DataFrame:
+    """Probability of every window under every model: the carried columns, then
+    (model_key, threshold, probability).
 
     The weights of all models are broadcast once (their size is fixed by the
-    ensemble, not by the data); no dropout when scoring.
+    ensemble, not by the data); no dropout when scoring. Windows are dealt evenly
+    first, as a forward pass costs far more than moving a window.
     """
     spark = windows.sparkSession
-    bc = spark.sparkContext.broadcast({m.model_key: (m.weights, dataclasses.astuple(model_shape(m.settings)))
+    bc = spark.sparkContext.broadcast({m.model_key: (m.threshold, m.weights, dataclasses.astuple(model_shape(m.settings)))
                                        for m in models})
+    carried = windows.select(*carry).schema
+    schema = StructType(carried.fields + [
+        StructField("model_key", StringType()), StructField("threshold", DoubleType()),
+        StructField("probability", DoubleType())])
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from tickwise.operators import lstm as net
-        nets = {k: (net.unflatten(w, net.Shape(*s)), net.Shape(*s)) for k, (w, s) in bc.value.items()}
+        nets = {k: (t, net.unflatten(w, net.Shape(*s)), net.Shape(*s)) for k, (t, w, s) in bc.value.items()}
         for chunk in chunks:
-            if chunk.empty:
-                continue
-            x = _stack(chunk["x"])
-            for key, (params, shape) in nets.items():
-                prob = net.forward(params, x, shape).astype(np.float64)
-                yield pd.DataFrame({"window_id": chunk[id_col].to_numpy(), "model_key": key,
-                                    "probability": prob})
+            for at in range(0, len(chunk), SCORE_SLICE):
+                rows = chunk.iloc[at:at + SCORE_SLICE]
+                x = _stack(rows["x"])
+                for key, (threshold, params, shape) in nets.items():
+                    prob = net.forward(params, x, shape).astype(np.float64)
+                    yield rows[list(carry)].assign(model_key=key, threshold=threshold, probability=prob)
 
-    return windows.select(F.col(id_col).alias(id_col), "x").mapInPandas(run, _SCORE_SCHEMA)
+    dealt = windows.select(*carry, "x").repartition(2 * spark.sparkContext.defaultParallelism)
+    return dealt.mapInPandas(run, schema)
 
 
 def with_window_id(windows: DataFrame) -> DataFrame:
@@ -276,7 +292,8 @@ _MODEL_SCHEMA = StructType([
         StructField("batch_size", IntegerType()), StructField("seed", IntegerType()),
         StructField("compat", BooleanType()), StructField("copies", IntegerType()),
     ])),
-    StructField("weights", MapType(StringType(), ArrayType(FloatType()))),
+    # Every parameter as float32, in the order of the flat vector.
+    StructField("weights", BinaryType()),
     StructField("trained_at", DoubleType()),
 ])
 
@@ -286,17 +303,16 @@ def save_models(spark: SparkSession, models: list[TrainedModel]) -> str:
     rows = []
     for m in models:
         s = m.settings
-        named = lstm.unflatten(m.weights, model_shape(s))
         rows.append((m.model_key, m.threshold, m.lookahead,
                      (s.timestep, s.num_layers, s.hidden_size, float(s.dropout), float(s.learning_rate),
                       s.epochs, s.batch_size, s.seed, False, s.copies),
-                     {k: v.ravel().astype(float).tolist() for k, v in named.items()}, time.time()))
+                     m.weights.astype(np.float32).tobytes(), time.time()))
     df = spark.createDataFrame(rows, _MODEL_SCHEMA)
-    return store.write_version(df, store.table_root(spark, "models"))
+    return store.write_version(df, store.table_root(spark, "model_weights"))
 
 
 def stored_models(spark: SparkSession) -> DataFrame | None:
-    root = store.table_root(spark, "models")
+    root = store.table_root(spark, "model_weights")
     versions = store.committed_versions(spark, root)
     if not versions:
         return None
@@ -318,9 +334,7 @@ def load_models(spark: SparkSession, keys: list[str]) -> dict[str, TrainedModel]
                                  dropout=p.dropout, learning_rate=p.learning_rate, epochs=p.epochs,
                                  batch_size=p.batch_size, seed=p.seed,
                                  copies=p.copies or DEFAULT_MODEL.copies)
-        shape = model_shape(settings)
-        vec = np.concatenate([np.asarray(row.weights[name], dtype=np.float32)
-                              for name, _ in lstm.param_shapes(shape)])
+        vec = np.frombuffer(row.weights, dtype=np.float32)
         out[row.model_key] = TrainedModel(row.model_key, row.threshold, row.lookahead, settings, vec, [])
     return out
 
@@ -379,37 +393,36 @@ def _settings(timestep: int, num_layers: int, hidden_size: int, dropout: float,
                                epochs=epochs)
 
 
-def _labelled(ds: DataFrame, threshold: float) -> DataFrame:
-    return ds.withColumn("label", F.col("labels")[THRESHOLDS.index(threshold)])
+def label_of(labelled: tuple[float, ...] = THRESHOLDS) -> Column:
+    """The window's label for the threshold in the row, taken from its labels."""
+    return F.element_at("labels", F.array_position(F.array(*[F.lit(float(k)) for k in labelled]),
+                                                   F.col("threshold")).cast("int"))
 
 
 def fit_and_report(spark: SparkSession, data_dir: str, thresholds: list[float], lookahead: int,
-                   settings: ModelSettings) -> tuple[list[TrainedModel], DataFrame, str]:
-    """Train members on one dataset, save them, log them, and report exact accuracies."""
-    ds, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep)
+                   settings: ModelSettings, scored_splits: tuple[str, ...] = ("train", "test"),
+                   ) -> tuple[list[TrainedModel], DataFrame, str]:
+    """Train members on one dataset, save them, log them, and report exact accuracies.
+
+    Accuracies of splits outside scored_splits are NULL.
+    """
+    labelled = labelled_thresholds(thresholds)
+    ds, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled)
     train = ds.filter(F.col("split") == "train")
-    models = train_members(train, thresholds, lookahead, settings, dkey)
-    save_models(spark, models)
+    models = train_members(train, thresholds, lookahead, settings, dkey, labelled)
     run_id = new_run_id()
-    ids = with_window_id(ds).checkpoint()
-    scored = score(ids, models).join(ids.select("window_id", "split", "labels"), "window_id")
-    # Each member's label sits at its threshold's position in the labels array (1-based for element_at).
-    meta = spark.createDataFrame([(m.model_key, THRESHOLDS.index(m.threshold) + 1) for m in models],
-                                 "model_key string, label_position int")
-    scored = scored.join(F.broadcast(meta), "model_key").withColumn(
-        "label", F.element_at("labels", F.col("label_position")))
-    acc = scored.groupBy("model_key", "split").agg(
+    scored = score(ds.filter(F.col("split").isin(*scored_splits)), models, ("split", "labels"))
+    correct = scored.groupBy("model_key", "split").agg(
         F.count("*").alias("n"),
-        F.count_if(F.abs(F.col("probability") - F.col("label")) < 0.5).alias("correct"))
-    counts = ds.groupBy("split").count().collect()
-    n_by_split = {r["split"]: r["count"] for r in counts}
-    acc_rows = acc.collect()
-    by = {(r.model_key, r.split): r.correct / r.n for r in acc_rows}
+        F.count_if(F.abs(F.col("probability") - label_of(labelled)) < 0.5).alias("correct")).collect()
+    n_by_split = {r["split"]: r["count"] for r in ds.groupBy("split").count().collect()}
+    by = {(r.model_key, r.split): r.correct / r.n for r in correct}
     log = []
     for m in models:
         log += epoch_log_rows(run_id, m)
         log.append((run_id, m.model_key, None, "test_accuracy", by.get((m.model_key, "test"))))
     append_run_log(spark, log)
+    save_models(spark, models)
     report = spark.createDataFrame(
         [(m.model_key, m.threshold, m.lookahead, m.settings.timestep, int(n_by_split.get("train", 0)),
           int(n_by_split.get("test", 0)), by.get((m.model_key, "train")), by.get((m.model_key, "test")))
@@ -437,7 +450,7 @@ def ensure_models(spark: SparkSession, data_dir: str, thresholds: list[float], l
     A member without a logged accuracy (saved alone, or by a run that stopped before
     logging) counts as missing.
     """
-    _, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep)
+    _, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled_thresholds(thresholds))
     keys = [model_key(k, lookahead, settings, dkey) for k in thresholds]
     found = load_models(spark, keys)
     reported = read_run_log(spark).filter((F.col("metric") == "test_accuracy") & F.col("model_key").isin(keys))
@@ -487,17 +500,15 @@ def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every dataset window under the stored direction classifier."""
     model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
     ds, _ = dataset_for(spark, data_dir, 30, model.settings.timestep)
-    ids = with_window_id(ds).checkpoint()
-    return score(ids, [model]).join(ids, "window_id").select(
-        "symbol", "split", "end_date", "model_key", "probability", F.col("labels")[0].alias("label"))
+    return score(ds, [model], ("symbol", "split", "end_date", "labels")).select(
+        "symbol", "split", "end_date", "model_key", "probability", label_of().alias("label"))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact accuracy and loss of the stored direction classifier on every test window."""
     model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
     ds, _ = dataset_for(spark, data_dir, 30, model.settings.timestep)
-    test = with_window_id(_labelled(ds.filter(F.col("split") == "test"), 0.0)).checkpoint()
-    scored = score(test, [model]).join(test.select("window_id", "label"), "window_id")
+    scored = score(ds.filter(F.col("split") == "test"), [model], ("labels",)).withColumn("label", label_of())
     result = exact_accuracy(scored).select("model_key", "n_windows", "correct", "accuracy", "mse")
     rows = result.collect()
     run_id = new_run_id()
@@ -507,17 +518,14 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_for(spark: SparkSession, data_dir: str, timestep: int, h: DataFrame | None = None) -> DataFrame:
-    if h is None:
-        h = clean_history(read_table(spark, data_dir, "daily_bars"))
-    return with_window_id(latest_feature_windows(h, timestep)).checkpoint()
+    return latest_feature_windows(load_clean_history(spark, data_dir) if h is None else h, timestep)
 
 
 def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rise-or-fall probability of every symbol's newest window under one stored model."""
     model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
     latest = _latest_for(spark, data_dir, model.settings.timestep)
-    scored = score(latest, [model]).join(latest.select("window_id", "symbol", "end_date"), "window_id")
-    return scored.select(
+    return score(latest, [model], ("symbol", "end_date")).select(
         "symbol", F.col("end_date").alias("date"), "model_key", "probability",
         F.when(F.col("probability") > 0.5, "rise").otherwise("fall").alias("call"))
 
@@ -551,10 +559,7 @@ def ensemble_members(spark: SparkSession, data_dir: str, lookahead: int) -> list
 
 
 def votes_for(latest: DataFrame, members: list[TrainedModel], lookahead: int) -> DataFrame:
-    meta = latest.sparkSession.createDataFrame(
-        [(m.model_key, m.threshold) for m in members], "model_key string, threshold double")
-    scored = score(latest, members).join(F.broadcast(meta), "model_key")
-    return scored.join(latest.select("window_id", "symbol", "end_date"), "window_id").select(
+    return score(latest, members, ("symbol", "end_date")).select(
         "symbol", F.col("end_date").alias("date"), F.lit(lookahead).alias("lookahead"), "threshold",
         "probability", vote_label(F.col("probability")).alias("vote"))
 
@@ -592,15 +597,18 @@ def tune_grid(spark: SparkSession, data_dir: str, epochs: int = DEFAULT_MODEL.ep
     """Train and test one direction model per grid setting on the date split; rank by test accuracy.
 
     The dataset of each window length is written once; the settings then train
-    as concurrent Spark jobs, since each is a separate model.
+    as concurrent Spark jobs, since each is a separate model, the costliest first.
     """
     settings = [dataclasses.replace(DEFAULT_MODEL, timestep=T, num_layers=layers, hidden_size=hidden,
                                     epochs=epochs)
                 for T in GRID["timestep"] for layers in GRID["num_layers"] for hidden in GRID["hidden_size"]]
-    for T in GRID["timestep"]:
-        dataset_for(spark, data_dir, 30, T)
-    tasks = [lambda s=s: fit_and_report(spark, data_dir, [0.0], 30, s)[1].collect()[0] for s in settings]
-    reports = run_concurrently(tasks, spark.sparkContext.defaultParallelism)
+    settings.sort(key=lambda s: (s.hidden_size, s.num_layers, s.timestep), reverse=True)
+    load_clean_history(spark, data_dir)
+    run_concurrently([lambda T=T: dataset_for(spark, data_dir, 30, T) for T in GRID["timestep"]],
+                     len(GRID["timestep"]))
+    tasks = [lambda s=s: fit_and_report(spark, data_dir, [0.0], 30, s, ("test",))[1].collect()[0]
+             for s in settings]
+    reports = run_concurrently(tasks, len(tasks))
     rows = [(s.timestep, s.num_layers, s.hidden_size, r.test_windows, r.test_accuracy)
             for s, r in zip(settings, reports)]
     df = spark.createDataFrame(rows, "timestep int, num_layers int, hidden_size int, test_windows bigint, "
@@ -608,6 +616,98 @@ def tune_grid(spark: SparkSession, data_dir: str, epochs: int = DEFAULT_MODEL.ep
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("test_accuracy").desc_nulls_last())))
 
 
+def forecast_request(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
+                     threshold: float = 15.0, lookahead: int = 60, settings: ModelSettings = DEFAULT_MODEL,
+                     indicators: IndicatorSettings = INDICATORS) -> DataFrame:
+    """Train, test and forecast for chosen symbols with one model at any threshold and horizon.
+
+    symbols defaults to the index members. The model learns from the windows of the
+    requested symbols alone, is saved, and is restored by its key before it tests and
+    forecasts. One row per requested symbol: whether it is known, its train and test
+    windows, the test windows answered correctly, and the newest window with the
+    probability that the price clears the threshold. Without train windows there is
+    no model, and its columns are NULL.
+    """
+    listings = read_table(spark, data_dir, "listings")
+    wanted = read_table(spark, data_dir, "constituents") if symbols is None else spark.createDataFrame(
+        [(s,) for s in symbols], "symbol string")
+    request = resolve(request_symbols(wanted), listings).select("symbol", "known").checkpoint()
+    h = load_clean_history(spark, data_dir).join(request, "symbol", "left_semi")
+    asked = tuple(str(v) for v in request.agg(
+        F.count("symbol"), F.sum(F.xxhash64("symbol").cast("decimal(20,0)"))).first())
+    key = dataset_key(spark, data_dir, kind="request", request=asked, split=SPLIT_DATE,
+                      timestep=settings.timestep, lookahead=lookahead, thresholds=(threshold,),
+                      indicators=dataclasses.astuple(indicators))
+    ds = materialize(spark, key, lambda: dataset_windows(
+        h, listings, SPLIT_DATE, settings.timestep, lookahead, (threshold,), indicators))
+    train, test = ds.filter(F.col("split") == "train"), ds.filter(F.col("split") == "test")
+    counts = ds.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("train_windows"),
+                                      F.count_if(F.col("split") == "test").alias("test_windows"))
+    latest = latest_feature_windows(h.join(request.filter("known"), "symbol", "left_semi"), settings.timestep,
+                                    settings=indicators)
+    if train.isEmpty():
+        tested = request.select("symbol", F.lit(None).cast("bigint").alias("correct")).limit(0)
+        newest = latest.select("symbol", F.col("end_date").alias("date"), F.lit(None).cast("double").alias("probability"))
+        name = None
+    else:
+        name = model_key(threshold, lookahead, settings, key)
+        save_models(spark, train_members(train, [threshold], lookahead, settings, key, (threshold,)))
+        model = load_models(spark, [name])[name]
+        tested = score(test, [model], ("symbol", "labels")).groupBy("symbol").agg(
+            F.count_if(F.abs(F.col("probability") - F.col("labels")[0]) < 0.5).alias("correct"))
+        newest = score(latest, [model], ("symbol", "end_date")).select(
+            "symbol", F.col("end_date").alias("date"), "probability")
+    zero = F.lit(0).cast("bigint")
+    return request.join(counts, "symbol", "left").join(tested, "symbol", "left").join(newest, "symbol", "left").select(
+        "symbol", "known", F.lit(name).cast("string").alias("model_key"),
+        F.coalesce("train_windows", zero).alias("train_windows"),
+        F.coalesce("test_windows", zero).alias("test_windows"), "correct", "date", "probability")
+
+
+def judge_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Adds direction_hit and range_hit to verdicts that carry label (1 is a rise) and realized_change.
+
+    Without an upper bound the range is open in the verdict's direction. An
+    inconsistent verdict or an unknown change has no range_hit.
+    """
+    change, low, high = F.col("realized_change"), F.col("lower_bound"), F.col("upper_bound")
+    inside = F.when(high.isNotNull(), change.between(F.least(low, high), F.greatest(low, high))) \
+        .when(F.col("bull"), change >= low).otherwise(change <= low)
+    return verdicts.withColumns({
+        "direction_hit": F.col("bull") == (F.col("label") == 1),
+        "range_hit": F.when(~F.col("inconsistent") & change.isNotNull(), inside),
+    })
+
+
+def backtest_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the ensemble over the test period and compare each verdict with what the price then did.
+
+    Every test window gets nine votes, which are written; their verdict is judged by
+    the forward average over the next 30 closes. The share of hits for each
+    confidence is written as a table of its own.
+    """
+    members = ensemble_members(spark, data_dir, 30)
+    ds, _ = dataset_for(spark, data_dir, 30, DEFAULT_MODEL.timestep)
+    test = ds.filter(F.col("split") == "test")
+    votes = spark.read.parquet(store.write_version(
+        votes_for(test, members, 30), store.table_root(spark, "backtest_votes")))
+    h = with_row_number(load_clean_history(spark, data_dir).select("symbol", "date", "adjusted_close"))
+    price = F.col("adjusted_close")
+    outcome = h.select("symbol", F.col("date").alias("end_date"), F.when(
+        price != 0, 100 * (future_average(30) / price - 1)).alias("realized_change"))
+    found = verdict.reduce_votes(votes.withColumnRenamed("date", "end_date"), keys=("symbol", "end_date")) \
+        .join(test.select("symbol", "end_date", F.col("labels")[0].alias("label")), ["symbol", "end_date"]) \
+        .join(outcome, ["symbol", "end_date"], "left")
+    path = store.write_version(judge_verdicts(found).select(
+        "symbol", "end_date", "bull", "lower_bound", "upper_bound", "confidence", "inconsistent",
+        "realized_change", "direction_hit", "range_hit"), store.table_root(spark, "backtest"))
+    judged = spark.read.parquet(path)
+    store.write_version(judged.groupBy("confidence").agg(
+        F.count("*").alias("verdicts"), F.avg(F.col("direction_hit").cast("int")).alias("direction_hits"),
+        F.avg(F.col("range_hit").cast("int")).alias("range_hits")), store.table_root(spark, "backtest_hits"))
+    return judged
+
+
 def forecast_market(spark: SparkSession, data_dir: str, lookahead: int = 30) -> DataFrame:
     """Refresh the bars snapshot, score every symbol with the ensemble and publish ranked verdicts.
 
@@ -618,7 +718,7 @@ def forecast_market(spark: SparkSession, data_dir: str, lookahead: int = 30) ->
     snapshot = spark.read.parquet(store.latest_version(spark, snapshot_root(spark, data_dir)))
     h = clean_history(snapshot)
     members = ensemble_members(spark, data_dir, lookahead)
-    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, h)
+    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, h).checkpoint()
     votes_path = store.write_version(votes_for(latest, members, lookahead), store.table_root(spark, "votes"))
     votes = spark.read.parquet(votes_path)
     verdicts = verdict.reduce_votes(votes, keys=("symbol", "date", "lookahead"))

@@ -269,16 +269,6 @@ def resample_bars(h: DataFrame, unit: str) -> DataFrame:
     )
 
 
-def scan_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per symbol and week, resampled from the daily clean history."""
-    return resample_bars(load_clean_history(spark, data_dir), "week")
-
-
-def scan_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per symbol and month, resampled from the daily clean history."""
-    return resample_bars(load_clean_history(spark, data_dir), "month")
-
-
 # DuckDB statement of the clean history over the landed table daily_bars.
 CLEAN_HISTORY_SQL = """
 SELECT symbol, date, fetched_at, open, high, low, close, adjusted_close, volume,
