@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tickwise.plans import datasets, features, verdicts
+from tickwise.plans import datasets, features, indicators, verdicts
 from tickwise.sources import fundamentals, listings
 from tickwise.sources.bars import load_clean_history
 
@@ -31,12 +31,18 @@ def _landed_scans(df: DataFrame) -> int:
 
 def test_feature_pipeline_reads_the_landed_history_once(spark, mid_dir):
     table = features.feature_table(load_clean_history(spark, mid_dir))
-    # one exchange for the window pass, one after the grouped pandas pass
+    # one exchange for the grouped pandas pass, one for all windows after it
     assert _exchanges(table) <= 2
     assert _scans_of(table, "daily_bars") == 0
     assert _landed_scans(table) == 1
 
 
+def test_chart_data_reads_and_computes_what_it_returns(spark, mid_dir):
+    plan = _plan(indicators.indicator_slice(spark, mid_dir))
+    assert re.search(r"ReadSchema: struct<symbol:string,date:date,adjusted_close:double,volume:bigint>", plan)
+    assert "high_52w" not in plan and "_hi_tail" not in plan
+
+
 def test_dataset_and_verdict_plans_stay_single_pass(spark, mid_dir):
     h = load_clean_history(spark, mid_dir)
     windows = datasets.dataset_windows(h, spark.read.parquet(f"{mid_dir}/listings.parquet"))

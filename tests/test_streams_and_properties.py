@@ -18,8 +18,10 @@ from compare import assert_matches
 from synthetic import bars_frame, history
 from tickwise.operators import indicators as ind
 from tickwise.plans.datasets import window_rows
+from tickwise.sources import store
 from tickwise.sources.bars import clean_history, resample_bars
 from tickwise.sources.tables import SCHEMAS
+from tickwise.streaming import sinks
 from tickwise.streaming.bars_upsert import STREAM_BARS_UPSERT_SQL, stream_bars_upsert
 from tickwise.streaming.payload_counts import STREAM_PAYLOAD_STATUS_SQL, stream_payload_status
 
@@ -57,6 +59,21 @@ def test_bars_stream_survives_restart_and_late_old_fetches(spark, mid_dir):
     assert_matches(second, con, STREAM_BARS_UPSERT_SQL)
 
 
+def test_a_batch_writes_only_what_it_brings(spark):
+    root = Path(tempfile.mkdtemp(prefix="tickwise-stream-"))
+    landing = str(root / "daily_bars.parquet")
+    bars_frame(spark, _rows([(f"S{i}", range(1, 41)) for i in range(20)])).coalesce(1).write.parquet(landing)
+    # A neighbour whose name starts alike is no part of the table.
+    bars_frame(spark, history("OLD", range(1, 6))).write.parquet(landing + "_old")
+    stream_bars_upsert(spark, str(root))
+    bars_frame(spark, history("NEW", range(1, 11))).coalesce(1).write.mode("append").parquet(landing)
+    view = stream_bars_upsert(spark, str(root))
+    assert view.count() == 20 * 40 + 10
+    key = store.stable_key("stream_bars_upsert", landing)
+    newest, *older = sinks.live_versions(spark, f"{store.table_root(spark, 'stream_bars')}/{key}/snapshot")
+    assert older and spark.read.parquet(newest).count() == 10
+
+
 def test_payload_counts_count_each_file_once(spark, mid_dir):
     log = pq.read_table(f"{mid_dir}/payload_log.parquet")
     root = Path(tempfile.mkdtemp(prefix="tickwise-stream-"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tickwise.config import THRESHOLDS
 from tickwise.plans import datasets, training
 from tickwise.sources import store
+from tickwise.sources.bars import load_clean_history
+from tickwise.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +102,41 @@ def test_grid_ranks_every_setting(spark, odd_dir, monkeypatch):
         assert r["rank"] == 1 + sum(o["test_accuracy"] > r["test_accuracy"] for o in rows)
 
 
+def test_horizons_share_one_feature_pass(spark, odd_dir, monkeypatch):
+    passes = []
+    scaled_feature_rows = datasets.scaled_feature_rows
+    monkeypatch.setattr(datasets, "scaled_feature_rows",
+                        lambda *args, **named: passes.append(args) or scaled_feature_rows(*args, **named))
+    # Thresholds that no other test asks for, so none of these datasets is there yet.
+    datasets.build_datasets(spark, odd_dir, (30, 60, 120), thresholds=(2.0, 4.0))
+    assert len(passes) == 1
+    together = datasets.build_dataset(spark, odd_dir, lookahead=60, thresholds=(2.0, 4.0))
+    assert len(passes) == 1
+    alone = datasets.dataset_windows(load_clean_history(spark, odd_dir), read_table(spark, odd_dir, "listings"),
+                                     lookahead=60, thresholds=(2.0, 4.0))
+    columns = ["symbol", "split", "start_date", "end_date", "labels"]
+    assert sorted(together.select(columns).collect()) == sorted(alone.select(columns).collect())
+
+
+def test_ensemble_trains_every_threshold(spark, odd_dir):
+    rows = training.train_ensemble(spark, odd_dir, lookaheads=(60,)).collect()
+    assert sorted(r["threshold"] for r in rows) == sorted(THRESHOLDS)
+    counts = {r["split"]: r["count"] for r in datasets.build_dataset(spark, odd_dir, lookahead=60)
+              .groupBy("split").count().collect()}
+    assert {(r["train_windows"], r["test_windows"]) for r in rows} == {(counts["train"], counts["test"])}
+
+
+def test_a_chosen_model_answers_for_chosen_symbols(spark, odd_dir):
+    scored = training.score_windows(spark, odd_dir, threshold=15.0, lookahead=60).collect()
+    names = sorted({r["symbol"] for r in scored if r["split"] == "test"})[:2]
+    tested = training.evaluate_holdout(spark, odd_dir, threshold=15.0, lookahead=60, symbols=names).collect()[0]
+    own = [r for r in scored if r["split"] == "test" and r["symbol"] in names]
+    assert (tested["model_key"], tested["n_windows"]) == (own[0]["model_key"], len(own))
+    assert tested["correct"] == sum(abs(r["probability"] - r["label"]) < 0.5 for r in own)
+    latest = training.predict_latest(spark, odd_dir, threshold=15.0, lookahead=60, symbols=[names[0].lower()]).collect()
+    assert [(r["symbol"], r["model_key"]) for r in latest] == [(names[0], tested["model_key"])]
+
+
 def test_classifier_takes_any_threshold(spark, odd_dir):
     r = training.train_classifier(spark, odd_dir, threshold=15.0).collect()[0]
     assert r["threshold"] == 15.0 and 0 <= r["test_accuracy"] <= 1

@@ -29,6 +29,11 @@ def parse_date(col: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def trim_text(col: Column | str) -> Column:
+    """Text without surrounding white space of any kind, line breaks and tabs included."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def squeeze_symbol(col: Column | str) -> Column:
     """Request symbols: every white space character removed, upper-cased."""
     c = F.col(col) if isinstance(col, str) else col

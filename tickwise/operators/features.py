@@ -1,9 +1,9 @@
 """The sixteen model features, forward averages and horizon dates in one pass.
 
-Order of work per symbol: one window pass for the rolling indicators, the
-forward averages and the horizon dates (one exchange on the series key, one
-sort), then the grouped pass for the recursive indicators, which reuses that
-partitioning. Volume becomes volume + 1 only after the weighted average used
+Order of work per symbol: the grouped pass for the recursive indicators over the
+landed columns, then one window pass for the rolling indicators, the forward
+averages and the horizon dates. Whatever is computed per series later reuses the
+partitioning of that window pass. Volume becomes volume + 1 only after the weighted average used
 the raw column.
 """
 

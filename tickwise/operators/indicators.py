@@ -4,10 +4,10 @@ Rows are ordered by date within a symbol and every period counts rows. All
 rolling frames share one window specification, so Spark plans them as one
 exchange on symbol, one sort and one Window operator. The two recursive
 indicators (Wilder RSI, MACD) depend on every earlier row, so no bounded
-frame is exact; they run in one grouped pandas pass per symbol, placed after
-the native windows so it reuses their partitioning instead of shuffling
-again. A symbol's clean history has at most one row per trading day, which
-bounds the size of that group.
+frame is exact; they run in one grouped pandas pass per symbol, placed before
+the native windows so that only the landed columns travel to Python and back.
+A symbol's clean history has at most one row per trading day, which bounds the
+size of that group.
 """
 
 from __future__ import annotations
@@ -232,6 +232,9 @@ def with_recursive_indicators(df: DataFrame, settings: IndicatorSettings = INDIC
 def with_all_indicators(h: DataFrame, settings: IndicatorSettings = INDICATORS,
                         keys: tuple[str, ...] = KEYS,
                         extra: dict[str, Column] | None = None) -> DataFrame:
-    """The eleven indicator features plus rn, native windows first, the grouped pass last."""
-    rolled = with_rolling_indicators(h, settings, keys, extra)
-    return with_recursive_indicators(rolled, settings, keys=keys)
+    """The eleven indicator features plus rn.
+
+    The grouped pass comes first, while rows are narrow; windows that nobody asks
+    for then drop out of the plan.
+    """
+    return with_rolling_indicators(with_recursive_indicators(h, settings, keys=keys), settings, keys, extra)

@@ -39,7 +39,11 @@ def window_rows(h: DataFrame, split: str = SPLIT_DATE, lookahead: int = 30,
     <= split; test: date > split. Rows whose horizon crosses the split are left
     out of both. labels holds the labels in threshold order; label is the first.
     """
-    rows = scaled_feature_rows(h, split, (lookahead,), thresholds, settings=settings)
+    return rows_in_period(scaled_feature_rows(h, split, (lookahead,), thresholds, settings=settings), split, lookahead)
+
+
+def rows_in_period(rows: DataFrame, split: str, lookahead: int) -> DataFrame:
+    """The labelled rows of one horizon with their period, from feature rows that may serve several."""
     labels = F.col(f"labels_{lookahead}")
     day = periods.split_day(split)
     period = (F.when((F.col("date") <= day) & (F.col(f"ahead_{lookahead}") <= day), F.lit("train"))
@@ -113,8 +117,12 @@ def dataset_windows(h: DataFrame, listings: DataFrame, split: str = SPLIT_DATE,
     any feature work; the liquidity gate is a column of the feature pass.
     """
     listed = h.join(usable_listings(listings).select("symbol"), "symbol", "left_semi")
-    rows = window_rows(listed, split, lookahead, thresholds, settings).filter(F.col("eligible"))
-    return sequences.tumbling(rows, timestep, carry=("labels",)).select(
+    return eligible_windows(window_rows(listed, split, lookahead, thresholds, settings), timestep)
+
+
+def eligible_windows(rows: DataFrame, timestep: int) -> DataFrame:
+    """Windows of the rows whose symbol passes the liquidity gate."""
+    return sequences.tumbling(rows.filter(F.col("eligible")), timestep, carry=("labels",)).select(
         "symbol", "split", "start_date", "end_date", "labels", "x")
 
 
@@ -135,11 +143,37 @@ def materialize(spark: SparkSession, key: str, build, schema: str = DATASET_SCHE
 
     Each write is a version of its own, so an interrupted or simultaneous one is no obstacle.
     """
-    root = f"{store.table_root(spark, 'datasets')}/dataset_key={key}"
+    root = dataset_root(spark, key)
     path = store.latest_version(spark, root) or store.write_version(build(), root, partition_cols=("split",))
     return spark.read.schema(schema).parquet(path)
 
 
+def dataset_root(spark: SparkSession, key: str) -> str:
+    return f"{store.table_root(spark, 'datasets')}/dataset_key={key}"
+
+
+def build_datasets(spark: SparkSession, data_dir: str, lookaheads: tuple[int, ...], split: str = SPLIT_DATE,
+                   timestep: int = DEFAULT_TIMESTEP, thresholds: tuple[float, ...] = THRESHOLDS) -> None:
+    """Write the datasets of several horizons that are not there yet, from one pass over the features.
+
+    Only labels and horizon dates differ between horizons, so the feature rows are
+    written once with those of every missing horizon and each dataset is cut from them.
+    """
+    keys = {L: dataset_key(spark, data_dir, kind="default", split=split, timestep=timestep, lookahead=L,
+                           thresholds=tuple(thresholds)) for L in lookaheads}
+    missing = tuple(L for L, key in keys.items() if store.latest_version(spark, dataset_root(spark, key)) is None)
+    if not missing:
+        return
+    usable = usable_listings(read_table(spark, data_dir, "listings")).select("symbol")
+    listed = load_clean_history(spark, data_dir).join(usable, "symbol", "left_semi")
+    rows = scaled_feature_rows(listed, split, missing, thresholds).filter(F.col("eligible")).select(
+        "symbol", "date", *FEATURES, "price", "eligible",
+        *[f"{name}_{L}" for L in missing for name in ("labels", "ahead")])
+    written = spark.read.parquet(store.write_version(rows, store.table_root(spark, "labelled_features")))
+    for L in missing:
+        materialize(spark, keys[L], lambda: eligible_windows(rows_in_period(written, split, L), timestep))
+
+
 def build_dataset(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
                   timestep: int = DEFAULT_TIMESTEP, lookahead: int = 30,
                   thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:

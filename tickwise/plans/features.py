@@ -162,20 +162,20 @@ def feature_table(h: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
 def build_features(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
     """Write the scaler statistics and the scaled feature table; return the table as written.
 
-    The statistics are window aggregates of the same pass that scales the
-    rows; the rows are kept for the two writes so the history is read once.
+    The unscaled rows are kept while the statistics, one row per symbol, are taken
+    from them and joined back, so the features are computed once.
     """
     h = load_clean_history(spark, data_dir)
-    rows = with_symbol_summaries(labelled_rows(h, (30,), (0.0,)), split)
-    kept = rows.filter(F.col("complete") & (F.col("n_rows") > 0)).persist()
-    stat_cols = [c for c in kept.columns if "__" in c]
-    stats = kept.groupBy("symbol").agg(F.first("n_rows").alias("n_rows"),
-                                       *[F.first(c).alias(c) for c in stat_cols])
-    store.write_version(scaling.stats_long(stats), store.table_root(spark, "scaler_stats"))
-    table = scaling.scale_in_place(kept).select(*FEATURE_COLUMNS, F.col("labels_30")[0].alias("label"))
-    path = store.write_version(table, store.table_root(spark, "features"),
-                               cluster_by=("symbol",), sort_by=("symbol", "date"))
-    kept.unpersist()
+    rows = labelled_rows(h, (30,), (0.0,)).filter("complete").select(
+        *FEATURE_COLUMNS, "complete", F.col("labels_30")[0].alias("label")).persist()
+    try:
+        stats = fitted_scalers(rows, split)
+        store.write_version(scaling.stats_long(stats), store.table_root(spark, "scaler_stats"))
+        path = store.write_version(scaling.apply_scalers(rows, stats).select(*FEATURE_COLUMNS, "label"),
+                                   store.table_root(spark, "features"),
+                                   cluster_by=("symbol",), sort_by=("symbol", "date"))
+    finally:
+        rows.unpersist()
     return spark.read.parquet(path)
 
 

@@ -92,7 +92,7 @@ def indicator_slice(spark: SparkSession, data_dir: str, start: str = "2023-01-01
     Indicators are computed on the whole history first, so the first rows of the
     range are not warm-up rows; only then is the range cut.
     """
-    h = load_clean_history(spark, data_dir)
+    h = load_clean_history(spark, data_dir).select("symbol", "date", "adjusted_close", "volume")
     feats = ind.with_all_indicators(h)
     cut = feats.filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return cut.select(

@@ -1,9 +1,8 @@
 """Train, store, score and evaluate the sequence classifiers of the ensemble.
 
-Training is data-parallel model averaging. Windows are numbered in date order
-(the per-date counts are a small table, the numbering inside a date is a
-window over that date's windows), cut into global batches of 60, and range
-partitioned on the batch number so that every batch lies in one task. Each
+Training is data-parallel model averaging. Windows are numbered in date order,
+cut into global batches of 60, and dealt out in runs of batches, one run for
+each model copy. Each
 epoch the current weights are broadcast, every task runs mini-batch Adam over
 its batches in date order, and the task results are averaged weighted by
 their window counts with a reduceByKey, so the driver receives one vector per
@@ -40,7 +39,7 @@ from tickwise.operators import lstm
 from tickwise.operators import verdict
 from tickwise.operators.indicators import future_average, with_row_number
 from tickwise.plans.datasets import (
-    build_dataset, dataset_key, dataset_windows, latest_feature_windows, materialize,
+    build_dataset, build_datasets, dataset_key, dataset_windows, latest_feature_windows, materialize,
 )
 from tickwise.plans.verdicts import vote_label
 from tickwise.sources import store
@@ -95,19 +94,19 @@ def dataset_for(spark: SparkSession, data_dir: str, lookahead: int, timestep: in
 def numbered_batches(windows: DataFrame, batch_size: int) -> DataFrame:
     """Adds rank (0-based position by end date, then symbol) and batch = rank // batch_size.
 
-    Offsets come from per-date counts: one row per trading day, a table bounded
-    by the calendar, so its running sum is cheap; inside a date a window over
-    that date's windows numbers them.
+    A symbol has one window per end date. These keys alone are sorted, in ranges
+    over all tasks, so a day on which the whole market has a window is no burden;
+    a table with one row per range then tells how many windows stand before it.
     """
-    per_date = windows.groupBy("end_date").agg(F.count("*").alias("n_date"))
-    offsets = per_date.select(
-        "end_date",
-        (F.sum("n_date").over(Window.orderBy("end_date").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"),
-    ).fillna(0, subset=["offset"])
-    ranked = windows.join(offsets, "end_date").withColumn(
-        "rank", F.col("offset") + F.row_number().over(Window.partitionBy("end_date").orderBy("symbol")) - 1)
-    return ranked.withColumn("batch", F.floor(F.col("rank") / batch_size)).drop("offset")
+    keys = ("end_date", "symbol")
+    placed = windows.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        "place", F.monotonically_increasing_id()).checkpoint()
+    # The id holds the number of the range above its lowest 33 bits and the place within it below.
+    placed = placed.withColumns({"range": F.shiftright("place", 33), "place": F.col("place").bitwiseAND((1 << 33) - 1)})
+    ranges = placed.groupBy("range").agg(F.count("*").alias("n"))
+    before = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    ranked = placed.join(F.broadcast(before), "range").select(*keys, (F.col("before") + F.col("place")).alias("rank"))
+    return windows.join(ranked, list(keys)).withColumn("batch", F.floor(F.col("rank") / batch_size))
 
 
 def _stack(x_col: pd.Series) -> np.ndarray:
@@ -496,19 +495,27 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "restored_equal boolean")
 
 
-def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of every dataset window under the stored direction classifier."""
-    model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
-    ds, _ = dataset_for(spark, data_dir, 30, model.settings.timestep)
-    return score(ds, [model], ("symbol", "split", "end_date", "labels")).select(
-        "symbol", "split", "end_date", "model_key", "probability", label_of().alias("label"))
+def of_symbols(rows: DataFrame, symbols: list[str] | None) -> DataFrame:
+    """Rows of the named symbols, written in any case and spacing; all rows if none are named."""
+    if symbols is None:
+        return rows
+    return rows.filter(F.col("symbol").isin(["".join(s.split()).upper() for s in symbols]))
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact accuracy and loss of the stored direction classifier on every test window."""
-    model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
-    ds, _ = dataset_for(spark, data_dir, 30, model.settings.timestep)
-    scored = score(ds.filter(F.col("split") == "test"), [model], ("labels",)).withColumn("label", label_of())
+def score_windows(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
+                  settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+    """Probability of every dataset window under the stored classifier with these settings."""
+    labelled = labelled_thresholds([threshold])
+    model = ensure_models(spark, data_dir, [threshold], lookahead, settings)[0]
+    ds, _ = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled)
+    return score(of_symbols(ds, symbols), [model], ("symbol", "split", "end_date", "labels")).select(
+        "symbol", "split", "end_date", "model_key", "probability", label_of(labelled).alias("label"))
+
+
+def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
+                     settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+    """Exact accuracy and loss of the stored classifier with these settings on every test window."""
+    scored = score_windows(spark, data_dir, threshold, lookahead, settings, symbols).filter(F.col("split") == "test")
     result = exact_accuracy(scored).select("model_key", "n_windows", "correct", "accuracy", "mse")
     rows = result.collect()
     run_id = new_run_id()
@@ -521,10 +528,14 @@ def _latest_for(spark: SparkSession, data_dir: str, timestep: int, h: DataFrame
     return latest_feature_windows(load_clean_history(spark, data_dir) if h is None else h, timestep)
 
 
-def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rise-or-fall probability of every symbol's newest window under one stored model."""
-    model = ensure_models(spark, data_dir, [0.0], 30, DEFAULT_MODEL)[0]
-    latest = _latest_for(spark, data_dir, model.settings.timestep)
+def predict_latest(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
+                   settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+    """Probability of every symbol's newest window under the stored model with these settings.
+
+    For the threshold 0 the call says whether the price is to rise or fall.
+    """
+    model = ensure_models(spark, data_dir, [threshold], lookahead, settings)[0]
+    latest = of_symbols(_latest_for(spark, data_dir, settings.timestep), symbols)
     return score(latest, [model], ("symbol", "end_date")).select(
         "symbol", F.col("end_date").alias("date"), "model_key", "probability",
         F.when(F.col("probability") > 0.5, "rise").otherwise("fall").alias("call"))
@@ -540,11 +551,10 @@ def train_ensemble(spark: SparkSession, data_dir: str,
                    lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
     """One member per threshold and horizon; the members of a horizon train in shared passes.
 
-    Each horizon has its own dataset; the datasets are written first, then the
-    horizons train as concurrent jobs.
+    Each horizon has its own dataset; the datasets are cut from one feature table
+    first, then the horizons train as concurrent jobs.
     """
-    for L in lookaheads:
-        dataset_for(spark, data_dir, L, DEFAULT_MODEL.timestep)
+    build_datasets(spark, data_dir, lookaheads, timestep=DEFAULT_MODEL.timestep)
     tasks = [lambda L=L: fit_and_report(spark, data_dir, list(THRESHOLDS), L, DEFAULT_MODEL)[1]
              for L in lookaheads]
     reports = [r.drop("timestep") for r in run_concurrently(tasks, len(tasks))]
@@ -574,8 +584,7 @@ def ensemble_votes(spark: SparkSession, data_dir: str, lookahead: int = 30) -> D
 def accuracy_matrix(spark: SparkSession, data_dir: str,
                     lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
     """Test accuracy by threshold (rows) and horizon (columns), rounded half to even."""
-    for L in lookaheads:
-        dataset_for(spark, data_dir, L, DEFAULT_MODEL.timestep)
+    build_datasets(spark, data_dir, lookaheads, timestep=DEFAULT_MODEL.timestep)
     members = run_concurrently([lambda L=L: ensemble_members(spark, data_dir, L) for L in lookaheads],
                                len(lookaheads))
     rows = [(m.model_key, m.threshold, L) for L, group in zip(lookaheads, members) for m in group]

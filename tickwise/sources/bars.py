@@ -216,15 +216,16 @@ def refresh_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 0
 
     Returns one row per symbol of the final snapshot: the fetch kept, its
     distinct dates, first and last date, and whether an older fetch was replaced.
+    Only the refreshed snapshot is published, so readers never see prices go back.
     """
     bars = read_table(spark, data_dir, "daily_bars")
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    root = snapshot_root(spark, data_dir)
-    first = store.write_version(snapshot_rows(bars.filter(F.col("fetched_at") < cut)), root,
+    first = store.write_version(snapshot_rows(bars.filter(F.col("fetched_at") < cut)),
+                                store.table_root(spark, "bars_before_refresh"),
                                 cluster_by=("symbol",), sort_by=("symbol", "date"))
     existing = spark.read.parquet(first)
     refreshed = upsert_fetches(existing, bars.filter(F.col("fetched_at") >= cut))
-    final_path = store.write_version(refreshed, root, cluster_by=("symbol",),
+    final_path = store.write_version(refreshed, snapshot_root(spark, data_dir), cluster_by=("symbol",),
                                      sort_by=("symbol", "date"))
     final = spark.read.parquet(final_path)
     before = existing.groupBy("symbol").agg(F.max("fetched_at").alias("old_at"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import IPO_CUTOFF, SPLIT_DATE
-from tickwise.functions.parse import ends_in_digit, parse_date, squeeze_symbol
+from tickwise.functions.parse import ends_in_digit, parse_date, squeeze_symbol, trim_text
 from tickwise.operators import periods
+from tickwise.sources import store
 from tickwise.sources.bars import CLEAN_HISTORY_SQL, load_clean_history
 from tickwise.sources.tables import read_table
 
@@ -22,7 +23,7 @@ from tickwise.sources.tables import read_table
 def typed_listings(listings: DataFrame) -> DataFrame:
     """One row per listing entry: trimmed text, parsed dates and an active flag."""
     return listings.select(
-        F.trim("symbol").alias("symbol"), F.trim("name").alias("name"), "exchange", "asset_type",
+        trim_text("symbol").alias("symbol"), trim_text("name").alias("name"), "exchange", "asset_type",
         parse_date("ipo_date").alias("ipo_date"), parse_date("delisting_date").alias("delisting_date"),
         (F.col("status") == "Active").alias("active"), "as_of",
     )
@@ -68,20 +69,31 @@ def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index member as a request entry: symbol squeezed and upper-cased, text trimmed."""
     c = read_table(spark, data_dir, "constituents")
-    return c.select(squeeze_symbol("symbol").alias("symbol"), F.trim("name").alias("name"),
-                    F.trim("sector").alias("sector"))
+    return c.select(squeeze_symbol("symbol").alias("symbol"), trim_text("name").alias("name"),
+                    trim_text("sector").alias("sector"))
 
 
-def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the index member request against the listing universe."""
+def resolved_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index members resolved against the listing universe."""
     request = request_symbols(read_table(spark, data_dir, "constituents"))
     return resolve(request, read_table(spark, data_dir, "listings"))
 
 
+def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the index member request and report how many symbols were requested and found.
+
+    The counts are written as a new version of the table request_counts.
+    """
+    resolved = resolved_members(spark, data_dir)
+    counts = resolved.agg(F.count("*").alias("requested"), F.count_if("known").alias("found"))
+    store.write_version(counts, store.table_root(spark, "request_counts"))
+    return resolved
+
+
 def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested symbols that are malformed or have no usable listing."""
     listings = read_table(spark, data_dir, "listings")
-    resolved = resolve_requests(spark, data_dir).filter(~F.col("known"))
+    resolved = resolved_members(spark, data_dir).filter(~F.col("known"))
     any_listing = typed_listings(listings).select("symbol").distinct().withColumn("listed_any", F.lit(True))
     return resolved.join(any_listing, "symbol", "left").select(
         "symbol", F.coalesce(F.col("listed_any"), F.lit(False)).alias("listed_any"), "reason")
@@ -89,7 +101,7 @@ def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
     """One row comparing requested, known, unknown, with-history and eligible counts."""
-    resolved = resolve_requests(spark, data_dir)
+    resolved = resolved_members(spark, data_dir)
     gate = periods.eligibility(load_clean_history(spark, data_dir), split)
     joined = resolved.join(gate, "symbol", "left")
     known = F.col("known")
@@ -102,12 +114,6 @@ def request_coverage(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE
     )
 
 
-def report_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested and found counts of a resolution, for the run log of a request."""
-    r = resolve_requests(spark, data_dir)
-    return r.agg(F.count("*").alias("requested"), F.count_if("known").alias("found"))
-
-
 # DuckDB statements over the landed tables.
 _REQUEST = "req AS (SELECT DISTINCT upper(regexp_replace(symbol, '\\s+', '', 'g')) AS symbol FROM constituents)"
 USABLE_LISTINGS_CTE = """usable AS (

@@ -34,7 +34,7 @@ def stream_payload_status(spark: SparkSession, data_dir: str, files_per_batch: i
         sinks.write_batch(batch.coalesce(1), counts_root, batch_id)
 
     stream = (spark.readStream.schema(SCHEMAS["payload_log"]).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source + "*"))
+              .parquet(sinks.only(source)))
     query = (running_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
