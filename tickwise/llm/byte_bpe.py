@@ -162,10 +162,20 @@ def read_rank_file(spark: SparkSession, path: str | None) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def encode_documents(docs: DataFrame, text: str = "text", rank_file: str | None = None) -> DataFrame:
+def _decoded(bpe: ByteBpe, ids: pa.ListArray) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+    return pa.array([bpe.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
+
+
+def encode_documents(docs: DataFrame, text: str = "text", rank_file: str | None = None,
+                     decode: bool = False) -> DataFrame:
     """``row`` (the input row without its text) and ``ids``, the token ids of its whole text.
 
     A null or empty text has no ids. Special tokens' spellings are ordinary text.
+    With ``decode`` there is also ``decoded``, the bytes that the ids stand for. It is
+    made in the same pass: a second operator would hold a second Python process,
+    with a vocabulary of its own, for each task.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(docs.sparkSession, rank_file))
 
@@ -175,12 +185,14 @@ def encode_documents(docs: DataFrame, text: str = "text", rank_file: str | None
             for part in portions(batch, "text"):
                 found = bpe.encode_texts([x or "" for x in part.column("text").to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-                ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
-                yield pa.record_batch({"row": part.column("row"),
-                                       "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)})
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                               pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.record_batch({"row": part.column("row"), "ids": ids}
+                                      | ({"decoded": _decoded(bpe, ids)} if decode else {}))
 
     packed = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
-    return packed.mapInArrow(encode, f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>")
+    return packed.mapInArrow(encode, f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>"
+                             + ", decoded binary" * decode)
 
 
 def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -201,10 +213,7 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", rank_file: str | None = Non
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks.value)
         for batch in batches:
-            column = batch.column("row").field(ids)
-            ends, values = column.offsets.to_numpy(), column.values.to_numpy()
-            texts = [bpe.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.record_batch({"row": batch.column("row"), "text": pa.array(texts, pa.binary())})
+            yield pa.record_batch({"row": batch.column("row"), "text": _decoded(bpe, batch.column("row").field(ids))})
 
     packed = encoded.select(F.struct("*").alias("row"))
     return packed.mapInArrow(decode, f"row {packed.schema['row'].dataType.simpleString()}, text binary")
@@ -213,8 +222,7 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", rank_file: str | None = Non
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and decoded bytes of all ``documents``."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    ids = F.col("row.ids")
-    return decode_ids(encode_documents(docs)).select(
-        "row.row.doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_documents(docs, decode=True).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
