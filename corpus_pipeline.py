@@ -54,14 +54,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    kept = decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    # The index is written by now. What is left to run reads it, and each of its rows holds a megabyte of text.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    return kept
 
 
 @in_small_batches
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text; ``text`` is what the ids decode to."""
-    found = byte_bpe.decode_ids(byte_bpe.encode_documents(docs))
-    return found.select("row.row.*", F.col("text").cast("string").alias("text"), "row.ids")
+    found = byte_bpe.encode_documents(docs, decode=True)
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "ids")],
+                        F.col("decoded").cast("string").alias("text"), "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
