@@ -48,6 +48,18 @@ def test_odd_texts_are_rejected_and_plain_ones_kept(spark):
     assert {r[0] for r in found.where("not kept").select("row.doc_id").collect()} == {200, 201}
 
 
+def test_a_large_group_of_copies_does_not_become_the_reference(spark):
+    # Invented words; the group has exact copies and copies with one word changed.
+    rnd = np.random.default_rng(3)
+    words = [a + b + c for a in "bdfg" for b in "aeiou" for c in "klmnr"]
+    clean = [" ".join(rnd.choice(words[:20] if rnd.random() < 0.7 else words) for _ in range(150)) for _ in range(60)]
+    copied = " ".join(rnd.choice(words[60:70]) for _ in range(150)).split()
+    near = [" ".join([*copied[:i % 150], f"x{i}", *copied[i % 150 + 1:]]) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(clean + near + [" ".join(copied)] * 1500)), "doc_id long, text string")
+    found = judge_quality(docs.selectExpr("*", "'fr' lang").repartition(5), rules=QualityRules(common_words=20))
+    assert found.where("kept and row.doc_id < 60").count() == 60
+
+
 def test_trees_learn_a_joint_rule():
     rnd = np.random.default_rng(4)
     rows = rnd.random((4000, 3))

@@ -1,18 +1,20 @@
 """Quality rules: documents whose characters or common words are spread unlike their language's.
 
 The reference of a language is what all of its documents hold together: shares of
-character classes, and shares of its most common words. Words are counted in a
-fixed number of hashed bins, so the counts of any number of documents add up in
-bounded memory. A document's distance is the Jensen-Shannon distance (base 2,
-0 to 1) between its shares and the reference's. Short texts stray by chance, so
-each distance counts only from a minimum length on, and the limit for common
-words widens with the inverse square root of the length.
+character classes, and shares of its most common words. Words are counted in a fixed
+number of hashed bins, so the counts of any number of documents add up in bounded
+memory. Copies and near copies weigh about as much as one document together, or a
+text that is repeated often enough would become the reference. A document's distance
+is the Jensen-Shannon distance (base 2, 0 to 1) between its shares and the
+reference's. Short texts stray by chance, so each distance counts only from a minimum
+length on, and the limit for common words widens with the inverse square root of the
+length.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,10 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.text_stats import CLASSES, describe
-from tickwise.llm.words import as_bytes, hash_words, slices
+from tickwise.llm.words import MULTIPLIERS, Slice, as_bytes, hash_windows, hash_words, slices
 from tickwise.sources.tables import table_path
 
 BINS = 1 << 14
+# Near copies share the least hash of their runs of SHINGLE words under at least one of LEAST orders.
+SHINGLE = 4
+LEAST = 4
+# Weights are whole numbers, so that sums don't depend on the order of the documents.
+FULL_WEIGHT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -54,27 +61,75 @@ def _bins(words: list[bytes]) -> np.ndarray:
     return (hash_words([w.lower() for w in words]) >> np.uint64(50)).astype(np.int64)
 
 
-def language_references(docs: DataFrame, text: str, lang: str, common_words: int) -> dict[str, Reference]:
-    """References of all languages, counted over every document."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BINS + len(CLASSES), np.int64))
+def _copy_bins(part: Slice, texts: list[bytes]) -> np.ndarray:
+    """LEAST bins for each document of a slice: copies share all of them, and near copies most likely one or more."""
+    runs = hash_windows(part.hashes, SHINGLE)
+    short = np.flatnonzero(part.lengths < SHINGLE)
+    keys = np.append(runs[part.left[:len(runs)] >= SHINGLE], hash_words([texts[i] for i in short]))
+    long = np.flatnonzero(part.lengths >= SHINGLE)
+    sizes = np.append(part.lengths[long] - SHINGLE + 1, np.ones(len(short), np.int64))
+    bins = np.empty((len(texts), LEAST), np.int64)
+    for i in range(LEAST):
+        # Each odd factor puts the runs in another order.
+        factor = np.uint64(pow(MULTIPLIERS[0], 2 * i + 1, 1 << 64))
+        least = np.minimum.reduceat(keys * factor, np.cumsum(sizes) - sizes)
+        bins[np.append(long, short), i] = (least * np.uint64(MULTIPLIERS[1])) >> np.uint64(50)
+    return bins
+
+
+def _sum_by_language(docs: DataFrame, size: int,
+                     count: Callable[[Slice, list[bytes], np.ndarray, list[str]], np.ndarray]) -> DataFrame:
+    """``lang, bin, n``: sums of the ``size`` numbers that ``count`` gives for each language of a slice."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
         for batch in batches:
             texts, langs = as_bytes(batch.column("text")), batch.column("lang").to_pylist()
             for part in slices(texts):
                 own = slice(part.first, part.first + len(part.lengths))
                 names, number = np.unique([x or "" for x in langs[own]], return_inverse=True)
-                words = np.repeat(number, part.lengths) * BINS + _bins(part.words)
-                words = np.bincount(words, minlength=len(names) * BINS).reshape(-1, BINS)
-                classes = describe(part, texts[own]).classes
-                for i, name in enumerate(names.tolist()):
-                    totals[name] += np.append(words[i], classes[number == i].sum(axis=0))
+                for name, counts in zip(names.tolist(), count(part, texts[own], number, names.tolist()), strict=True):
+                    totals[name] += counts
         for name, counts in totals.items():
             at = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.array([name] * len(at), pa.string()),
                                    "bin": pa.array(at.astype(np.int32)), "n": pa.array(counts[at])})
 
-    counts = (docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-              .mapInArrow(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")))
+    return docs.mapInArrow(add, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
+
+
+def _copy_counts(docs: DataFrame) -> dict[str, np.ndarray]:
+    """How many documents of each language fall in each of the bins that copies share."""
+    def count(part: Slice, texts: list[bytes], number: np.ndarray, names: list[str]) -> np.ndarray:
+        at = number[:, None] * BINS + _copy_bins(part, texts)
+        return np.bincount(at.ravel(), minlength=len(names) * BINS).reshape(-1, BINS)
+
+    found = _sum_by_language(docs, BINS, count).toArrow()
+    langs, bins, n = found["lang"].combine_chunks().dictionary_encode(), found["bin"].to_numpy(), found["n"].to_numpy()
+    counts = np.zeros((len(langs.dictionary), BINS), np.int64)
+    counts[langs.indices.to_numpy(), bins] = n
+    return dict(zip(langs.dictionary.to_pylist(), counts, strict=True))
+
+
+def language_references(docs: DataFrame, text: str, lang: str, common_words: int) -> dict[str, Reference]:
+    """References of all languages, counted over every document.
+
+    A document weighs one over the number of documents in its fullest bin of those
+    that copies share. When a language has many more documents than there are bins,
+    all weights shrink alike, and copies still weigh no more than one bin.
+    """
+    docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    copies = docs.sparkSession.sparkContext.broadcast(_copy_counts(docs))
+
+    def count(part: Slice, texts: list[bytes], number: np.ndarray, names: list[str]) -> np.ndarray:
+        alike = np.stack([copies.value[name] for name in names])[number[:, None], _copy_bins(part, texts)].max(axis=1)
+        weights = np.maximum(FULL_WEIGHT // alike, 1)
+        words = np.bincount(np.repeat(number, part.lengths) * BINS + _bins(part.words),
+                            np.repeat(weights, part.lengths), len(names) * BINS).reshape(-1, BINS)
+        classes = describe(part, texts).classes * weights[:, None]
+        classes = np.stack([classes[number == i].sum(axis=0) for i in range(len(names))])
+        return np.hstack([words.astype(np.int64), classes])
+
+    counts = _sum_by_language(docs, BINS + len(CLASSES), count)
     is_class = F.col("bin") >= BINS
     by_share = Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "bin")
     rows = (counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", is_class)))
