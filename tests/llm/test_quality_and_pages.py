@@ -106,6 +106,21 @@ def test_page_parts():
         assert main_text(parse_page(broken), set()) in ("", "<", "<p", "y")
 
 
+@pytest.mark.parametrize("start", [
+    '<div style="overflow:hidden">', '<p title="The hidden city">', "<p data-x='a hidden=1'>", '<div class="has-sidebar">',
+    '<article class="post category-social">', '<main id="search">', '<h2 id="search">',
+    '<article><section id="related-work">', '<article><h2 id="search">', '<article><p class="social-history">'])
+def test_parts_of_the_article_stay(start):
+    assert main_text(parse_page(f"{start}text"), set()) == "text"
+
+
+@pytest.mark.parametrize("start", [
+    "<div hidden>", '<div title="a"hidden="">', "<p id=x HIDDEN>", '<p aria-hidden="true">', "<div role=search>",
+    '<div class="post-comments">', '<div id="cookie-box">', '<article><div class="wide share">'])
+def test_marked_parts_go(start):
+    assert main_text(parse_page(f"{start}text"), set()) == ""
+
+
 def test_site_template_goes_but_repeated_articles_stay(spark):
     box = "<div><p>Our partners</p></div>"
     pages = [(i, f"http://h/{i}", f"{box}<div><p>Story {i}</p></div><p>Same words</p>") for i in range(20)]

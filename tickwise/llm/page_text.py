@@ -24,7 +24,7 @@ from tickwise.sources.tables import table_path
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
                  |<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)
                   (?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+(?=>)|[^>]*)>""", re.S | re.X)
-MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'][^\s]*)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe svg".split())
@@ -41,6 +41,9 @@ NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor spo
     consent gdpr notice popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer
     masthead comment comments disqus reply replies share sharing social related newsletter subscribe signup login
     search widget toolbar pagination pager""".split())
+# A class with one of these tells how an element is laid out, as in "has-sidebar", not what it is.
+LAYOUT = frozenset("has with no without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -61,16 +64,29 @@ class Page:
     containers: list[tuple[int, int, int]] = field(default_factory=list)
 
 
-def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
+def _is_named_aside(name: str, attributes: dict[str, str], in_main: bool) -> bool:
+    """Whether class or id mark an element; inside an article only a whole class does, as ids there name its parts."""
+    if name in ("html", "body", "main", "article"):
+        return False
+    classes = attributes.get("class", "").split()
+    if in_main:
+        return not NAMES.isdisjoint(classes)
+    names = classes if name in HEADINGS else [*classes, *attributes.get("id", "").split()]
+    words = [set(re.split(r"[^a-z]+", x)) for x in names]
+    return any(x & NAMES and not x & LAYOUT for x in words)
+
+
+def _is_aside(name: str, source: str, in_main: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_main):
         return True
-    for key, *values in MARK.findall(attributes) if attributes else ():
-        key, value = key.lower(), "".join(values).lower()
-        if (key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value in ROLES)
-                or (key in ("class", "id") and name not in ("html", "body", "main")
-                    and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)))):
-            return True
-    return False
+    if not source or source.isspace():
+        return False
+    attributes: dict[str, str] = {}
+    for key, *values in ATTRIBUTE.findall(source):
+        attributes.setdefault(key.lower(), "".join(values).lower())
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").strip() == "true"
+            or not ROLES.isdisjoint(attributes.get("role", "").split())
+            or _is_named_aside(name, attributes, in_main))
 
 
 def parse_page(source: str) -> Page:
