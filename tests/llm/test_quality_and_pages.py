@@ -128,3 +128,12 @@ def test_site_template_goes_but_repeated_articles_stay(spark):
     found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
     expected = [(i, f"Story {i}\nSame words") for i in range(20)] + [(20, "Our partners\nx"), (21, ""), (22, "")]
     assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    box = "<div>Our partners</div>"
+    pages = [(i, f"http://h/a?v={i}", f"<script>v={i}</script>{box}<div><p>Story</p></div>") for i in range(30)]
+    pages += [(i, f"http://h/{i}", f"{box}<div><p>Story {i}</p></div>") for i in range(30, 45)]
+    found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    expected = [(i, "Story" if i < 30 else f"Story {i}") for i in range(45)]
+    assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)

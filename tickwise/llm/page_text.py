@@ -162,17 +162,24 @@ def main_text(page: Page, template: set[int]) -> str:
 
 
 def site_templates(pages: DataFrame, host: str, source: str, min_pages: int, min_share: float) -> DataFrame:
-    """``host`` and ``template``: hashes of the containers on at least so many, and such a share, of its pages."""
+    """``host`` and ``template``: hashes of the containers on at least so many, and such a share, of its pages.
+
+    Pages of the same text count as one, or an article with many copies would be
+    template.
+    """
     def containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(name, key) for name, text in zip(batch.column("host").to_pylist(),
-                                                       batch.column("source").to_pylist(), strict=True)
-                     for key in {None} | {key for key, _, _ in parse_page(text or "").containers}]
+            found = []
+            for name, text in zip(batch.column("host").to_pylist(), batch.column("source").to_pylist(), strict=True):
+                page = parse_page(text or "")
+                content = xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")) - (1 << 63)
+                found += [(name, key, content) for key in {None} | {key for key, _, _ in page.containers}]
             yield pa.record_batch({"host": pa.array([x[0] for x in found], pa.string()),
-                                   "key": pa.array([x[1] for x in found], pa.int64())})
+                                   "key": pa.array([x[1] for x in found], pa.int64()),
+                                   "content": pa.array([x[2] for x in found], pa.int64())})
 
     counts = (pages.select(F.col(host).alias("host"), F.col(source).alias("source"))
-              .mapInArrow(containers, "host string, key long").groupBy("host", "key").count())
+              .mapInArrow(containers, "host string, key long, content long").distinct().groupBy("host", "key").count())
     # The row without a key counts the host's pages.
     sizes = counts.where("key is null").select("host", F.col("count").alias("pages"))
     return (counts.where(f"key is not null and count >= {min_pages}").join(sizes, "host")
@@ -185,8 +192,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_p
     """Main text of every page: blocks joined by line breaks, white space within a block by single spaces.
 
     Returns ``row`` (the input row without its source) and ``text``. A null or empty
-    page has an empty text. Pages without a host count as one site. A page that
-    is repeated counts each time.
+    page has an empty text. Pages without a host count as one site. Repeated pages
+    have the same text each, and count once when templates are found.
     """
     rest = F.struct(*[c for c in pages.columns if c != source])
     packed = pages.select(rest.alias("row"), host_of(F.col(url)).alias("host"), F.col(source).alias("source"))
