@@ -137,3 +137,15 @@ def test_copies_of_a_page_keep_their_article(spark):
     found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
     expected = [(i, "Story" if i < 30 else f"Story {i}") for i in range(45)]
     assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)
+
+
+def test_template_of_a_section_and_of_a_small_host_goes(spark):
+    box = "<div>Our partners</div>"
+    pages = [(i, f"http://h/{'news' if i < 12 else 'blog'}/{i}", f"{box if i < 12 else ''}<div>Story {i}</div>")
+             for i in range(40)]
+    pages += [(i, f"http://small/{i}", f"{box}<div>Story {i}</div>") for i in range(40, 44)]
+    # Versions of one article in a folder of their own.
+    pages += [(i, f"http://h/story/{i}", f"<p>Version {i}</p><div>Story</div>") for i in range(44, 47)]
+    found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    expected = [(i, f"Story {i}" if i < 44 else f"Version {i}\nStory") for i in range(47)]
+    assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)

@@ -1,8 +1,9 @@
 """Main text of web pages without the template of their site.
 
 Every container element is hashed with all that it holds, and the hashes are
-counted over the pages of each host. Containers that recur on many pages of
-their host are its template and are deleted. What a page marks as no part of the
+counted over the pages of each host and of each section of it, as sections of a
+large site have boxes of their own. Containers that recur on many of these pages
+are template and are deleted. What a page marks as no part of the
 article, by element, role or class, goes even if its wording is new each time.
 """
 
@@ -15,10 +16,10 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.url_filter import host_of
+from tickwise.llm.url_filter import host_of, path_of
 from tickwise.sources.tables import table_path
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
@@ -45,6 +46,11 @@ NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor spo
 LAYOUT = frozenset("has with no without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Stands for all sections of a host; no section has a slash in its name.
+WHOLE_HOST = "/"
+# The pages of a large section meet their template in so many tasks.
+PARTS = 16
+
 
 @dataclass
 class Element:
@@ -161,34 +167,53 @@ def main_text(page: Page, template: set[int]) -> str:
     return "\n".join(block for i, block in enumerate(page.blocks) if i not in gone and page.main[i] >= inside)
 
 
-def site_templates(pages: DataFrame, host: str, source: str, min_pages: int, min_share: float) -> DataFrame:
-    """``host`` and ``template``: hashes of the containers on at least so many, and such a share, of its pages.
+def section_of(url: Column) -> Column:
+    """First folder of an address's path; empty for pages that stand in none."""
+    return F.regexp_extract(path_of(url), r"^/+([^/]+)/+[^/]", 1)
+
 
-    Pages of the same text count as one, or an article with many copies would be
-    template.
+def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_host_pages: int) -> DataFrame:
+    """``host``, ``section`` and ``template``: hashes of the containers that are template there.
+
+    These are on at least ``min_share`` of the pages of the host, and on
+    ``min_host_pages``, or on that share of the section's pages, and on
+    ``min_pages``. Sections need more pages, since a folder may hold just the
+    versions of one article. Pages of the same text count as one, or an article
+    with many copies would be template.
     """
     def containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for name, text in zip(batch.column("host").to_pylist(), batch.column("source").to_pylist(), strict=True):
+            at, keys, contents = [], [], []
+            for i, text in enumerate(batch.column("source").to_pylist()):
                 page = parse_page(text or "")
+                found = {None} | {key for key, _, _ in page.containers}
                 content = xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")) - (1 << 63)
-                found += [(name, key, content) for key in {None} | {key for key, _, _ in page.containers}]
-            yield pa.record_batch({"host": pa.array([x[0] for x in found], pa.string()),
-                                   "key": pa.array([x[1] for x in found], pa.int64()),
-                                   "content": pa.array([x[2] for x in found], pa.int64())})
-
-    counts = (pages.select(F.col(host).alias("host"), F.col(source).alias("source"))
-              .mapInArrow(containers, "host string, key long, content long").distinct().groupBy("host", "key").count())
-    # The row without a key counts the host's pages.
-    sizes = counts.where("key is null").select("host", F.col("count").alias("pages"))
-    return (counts.where(f"key is not null and count >= {min_pages}").join(sizes, "host")
-            .where(F.col("count") >= min_share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("key").alias("template")))
+                at += [i] * len(found)
+                keys += found
+                contents += [content] * len(found)
+            rows = pa.array(at, pa.int64())
+            yield pa.record_batch({"host": batch.column("host").take(rows),
+                                   "section": batch.column("section").take(rows),
+                                   "key": pa.array(keys, pa.int64()), "content": pa.array(contents, pa.int64())})
+
+    group = ["host", "section"]
+    least = F.when(F.col("section") == WHOLE_HOST, min_host_pages).otherwise(min_pages)
+    # The row without a key counts the pages.
+    counts = (pages.select(*group, "source")
+              .mapInArrow(containers, "host string, section string, key long, content long")
+              .select("host", F.explode(F.array(F.lit(WHOLE_HOST), "section")).alias("section"), "key", "content")
+              .distinct().groupBy(*group, "key").count()
+              .where(F.col("key").isNull() | (F.col("count") >= least)).checkpoint())
+    sizes = counts.where("key is null").select(*group, F.col("count").alias("pages"))
+    found = (counts.where("key is not null").join(sizes, group)
+             .where(F.col("count") >= min_share * F.col("pages")).select(*group, "key"))
+    is_section = F.col("section") != WHOLE_HOST
+    shared = sizes.where(is_section).select(*group).join(found.where(~is_section).select("host", "key"), "host")
+    return found.where(is_section).union(shared).groupBy(*group).agg(F.collect_set("key").alias("template"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_pages: int = 10,
-                 min_share: float = 0.5) -> DataFrame:
+                 min_share: float = 0.5, min_host_pages: int = 3) -> DataFrame:
     """Main text of every page: blocks joined by line breaks, white space within a block by single spaces.
 
     Returns ``row`` (the input row without its source) and ``text``. A null or empty
@@ -196,8 +221,10 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_p
     have the same text each, and count once when templates are found.
     """
     rest = F.struct(*[c for c in pages.columns if c != source])
-    packed = pages.select(rest.alias("row"), host_of(F.col(url)).alias("host"), F.col(source).alias("source"))
-    templates = site_templates(packed, "host", "source", min_pages, min_share)
+    packed = pages.select(rest.alias("row"), host_of(F.col(url)).alias("host"), section_of(F.col(url)).alias("section"),
+                          F.col(source).alias("source"))
+    templates = (site_templates(packed, min_pages, min_share, min_host_pages)
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +233,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_p
                                                batch.column("template").to_pylist(), strict=True)]
             yield pa.record_batch({"row": batch.column("row"), "text": pa.array(found, pa.string())})
 
-    return (packed.join(templates, "host", "left").select("row", "source", "template")
+    return (packed.withColumn("part", F.spark_partition_id() % PARTS)
+            .join(templates, ["host", "section", "part"], "left").select("row", "source", "template")
             .mapInArrow(extract, f"row {packed.schema['row'].dataType.simpleString()}, text string"))
 
 
