@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.hidden_markov import Counts, Model, Steps, first_model, fitted
@@ -59,6 +59,17 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(words: DataFrame) -> list[Row]:
+    """The words with the highest counts, FREQUENT at most; words with the same count are all taken or none.
+
+    A table of how many words have which count tells where to cut, so only the chosen words reach the driver.
+    """
+    sizes = words.groupBy("n").agg(F.count("*").alias("words"))
+    total = F.sum("words").over(Window.orderBy(F.col("n").desc()))
+    least = sizes.withColumn("total", total).where(F.col("total") <= FREQUENT).agg(F.min("n")).first()[0]
+    return [] if least is None else sorted(words.where(F.col("n") >= least).collect())
+
+
 class Symbols(dict):
     """Symbols of frequent words; any other word has that of its ending."""
 
@@ -79,7 +90,7 @@ class Vocabulary:
     @classmethod
     def of(cls, words: DataFrame, texts: int) -> Vocabulary:
         """``words`` has every learnt ``word`` with its ``n``; each of the ``texts`` ends once."""
-        frequent = words.orderBy(F.col("n").desc(), "word").limit(FREQUENT).collect()
+        frequent = _frequent(words)
         own = [row["word"].encode() for row in frequent]
         counts = np.zeros(1 + FREQUENT + ENDINGS, np.int64)
         kinds = np.zeros_like(counts)
