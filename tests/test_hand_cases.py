@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,16 @@ def test_compat_features_recompute_each_slice_alone(spark):
             c = compat[(side, r["date"])]
             assert all(c[f] == pytest.approx(r[f], rel=1e-9, abs=1e-12) for f in FEATURES)
         assert sum(1 for k in compat if k[0] == side) == len(alone)
+
+
+def test_a_flat_price_is_its_own_future_average(spark):
+    prices = {103.27, *np.random.default_rng(8).uniform(0.5, 3000, 1000).round(2).tolist()}
+    flat = spark.createDataFrame([(float(p),) for p in prices], "adjusted_close double").select(
+        F.col("adjusted_close").cast("string").alias("symbol"), "adjusted_close",
+        F.explode(F.sequence(F.lit(1), F.lit(150))).alias("date"))
+    # Late rows too, as row numbers enter the sums.
+    rows = ind.with_row_number(flat).withColumn("rn", F.col("rn") + 9000)
+    for lookahead in (30, 60, 120):
+        found = rows.withColumn("fa", ind.future_average(lookahead)).where("fa is not null")
+        assert found.count() == len(prices) * (150 - lookahead)
+        assert found.where("fa <> adjusted_close").count() == 0

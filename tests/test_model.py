@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES, ModelSettings
 from tickwise.operators import lstm
@@ -76,7 +77,7 @@ def planted_model(spark):
 
 
 def test_learns_a_planted_signal_on_held_out_windows(spark, planted_model):
-    test = training.with_window_id(_planted(spark, 600, seed=2)).checkpoint()
+    test = _planted(spark, 600, seed=2).withColumn("window_id", F.monotonically_increasing_id()).checkpoint()
     scored = training.score(test, [planted_model]).join(test.select("window_id", "labels"), "window_id")
     scored = scored.selectExpr("model_key", "probability", "labels[0] AS label")
     acc = training.exact_accuracy(scored).collect()[0]
@@ -95,7 +96,7 @@ def test_epoch_metrics_are_exact(planted_model):
 
 
 def test_scores_do_not_depend_on_partitioning(spark, planted_model):
-    windows = training.with_window_id(_planted(spark, 200, seed=3)).checkpoint()
+    windows = _planted(spark, 200, seed=3).withColumn("window_id", F.monotonically_increasing_id()).checkpoint()
     one = {r.window_id: r.probability for r in training.score(windows.repartition(1), [planted_model]).collect()}
     many = {r.window_id: r.probability for r in training.score(windows.repartition(7), [planted_model]).collect()}
     assert one.keys() == many.keys()
@@ -121,3 +122,26 @@ def test_batches_follow_date_order(spark):
     keys = [(r["end_date"], r["symbol"]) for r in rows]
     assert keys == sorted(keys)
     assert [r["batch"] for r in rows] == [i // 60 for i in range(130)]
+
+
+def test_more_windows_train_in_more_tasks_of_the_same_size(spark, monkeypatch):
+    settings = dataclasses.replace(ModelSettings(), timestep=5, num_layers=1, hidden_size=4, batch_size=10,
+                                   batches_per_copy=2)
+    passes, train_pass = [], training._train_pass
+    monkeypatch.setattr(training, "_train_pass", lambda laid_out, *rest: passes.append(
+        laid_out.groupBy("group", "copy").agg(F.count_distinct("batch")).collect()) or train_pass(laid_out, *rest))
+    for n in (80, 800):
+        model, = training.train_members(_planted(spark, n, seed=5), [0.0], 30, settings, "grown")
+        assert model.epochs[0]["windows"] == n
+    assert [len(p) for p in passes] == [4, 40]
+    assert {r[2] for p in passes for r in p} == {2}
+
+
+def test_copies_are_averaged_alike_in_one_step_and_in_many(spark, monkeypatch):
+    settings = dataclasses.replace(ModelSettings(), timestep=5, num_layers=1, hidden_size=4, batch_size=10,
+                                   batches_per_copy=1)
+    windows = _planted(spark, 90, seed=6)
+    at_once, = training.train_members(windows, [0.0], 30, settings, "tree")
+    monkeypatch.setattr(training, "AVERAGED_AT_ONCE", 2)
+    in_steps, = training.train_members(windows, [0.0], 30, settings, "tree")
+    assert np.allclose(at_once.weights, in_steps.weights, atol=1e-6)

@@ -26,20 +26,25 @@ def _scans_of(df: DataFrame, table: str) -> int:
 
 
 def _landed_scans(df: DataFrame) -> int:
-    return len(re.findall(r"FileScan parquet [^\n]*/bars_clean/source=", _plan(df)))
+    return len(re.findall(r"FileScan parquet spark_catalog\.default\.tickwise_v", _plan(df)))
 
 
 def test_feature_pipeline_reads_the_landed_history_once(spark, mid_dir):
     table = features.feature_table(load_clean_history(spark, mid_dir))
-    # one exchange for the grouped pandas pass, one for all windows after it
-    assert _exchanges(table) <= 2
+    # the bucketed bars serve the grouped pandas pass; one exchange for all windows after it
+    assert _exchanges(table) <= 1
     assert _scans_of(table, "daily_bars") == 0
     assert _landed_scans(table) == 1
 
 
+def test_windows_by_symbol_need_no_shuffle(spark, mid_dir):
+    for job in (indicators.sma_vwma, indicators.bollinger, indicators.range_52w, indicators.price_diff):
+        assert _exchanges(job(spark, mid_dir)) == 0
+
+
 def test_chart_data_reads_and_computes_what_it_returns(spark, mid_dir):
     plan = _plan(indicators.indicator_slice(spark, mid_dir))
-    assert re.search(r"ReadSchema: struct<symbol:string,date:date,adjusted_close:double,volume:bigint>", plan)
+    assert re.search(r"ReadSchema: struct<symbol:string,date:date,adjusted_close:double,volume:bigint,variants:bigint>", plan)
     assert "high_52w" not in plan and "_hi_tail" not in plan
 
 

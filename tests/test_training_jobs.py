@@ -10,6 +10,7 @@ from tickwise.config import THRESHOLDS
 from tickwise.plans import datasets, training
 from tickwise.sources import store
 from tickwise.sources.bars import load_clean_history
+from tickwise.sources.listings import usable_listings
 from tickwise.sources.tables import read_table
 
 
@@ -59,9 +60,62 @@ def test_model_store_round_trip(spark, odd_dir):
 
 def test_accuracy_matrix_is_complete_after_a_model_was_only_saved(spark, odd_dir):
     training.model_store(spark, odd_dir)
-    rows = training.accuracy_matrix(spark, odd_dir, lookaheads=(30,)).collect()
-    assert [r["threshold"] for r in rows] == [float(k) for k in THRESHOLDS]
-    assert all(r["acc_30"] is not None for r in rows)
+    rows = training.accuracy_matrix(spark, odd_dir, lookaheads=(30, 60)).collect()
+    assert [r["threshold"] for r in rows] == [0, 1, -1, 3, -3, 5, -5, 10, -10, 15, -15, 20, -20]
+    assert [r["acc_30"] is None for r in rows] == [False] * 9 + [True] * 4
+    assert all(0 <= r["acc_60"] <= 1 for r in rows)
+
+
+def test_votes_follow_their_models(spark, odd_dir):
+    votes = training.ensemble_votes(spark, odd_dir).collect()
+    latest = {r["symbol"]: r["end_date"] for r in datasets.latest_window(spark, odd_dir).collect()}
+    assert {(r["symbol"], r["threshold"]) for r in votes} == {(s, k) for s in latest for k in THRESHOLDS}
+    assert len(votes) == len(latest) * len(THRESHOLDS)
+    assert all(r["date"] == latest[r["symbol"]] and (r["vote"] == "Affirmative") == (r["probability"] > 0.5) for r in votes)
+    one = sorted(latest)[0]
+    alone = {r["threshold"]: r["probability"] for r in training.ensemble_votes(spark, odd_dir, symbols=[one]).collect()}
+    assert alone == pytest.approx({r["threshold"]: r["probability"] for r in votes if r["symbol"] == one}, abs=1e-5)
+
+
+def test_market_forecast_and_request_agree(spark, odd_dir):
+    market = {r["symbol"]: r for r in training.forecast_market(spark, odd_dir).collect()}
+    assert set(market) == {r["symbol"] for r in datasets.latest_window(spark, odd_dir).collect()}
+    listed = {r["symbol"] for r in usable_listings(read_table(spark, odd_dir, "listings")).collect()}
+    chosen = sorted(set(market) & listed)[:2]
+    rows = training.ensemble_request(spark, odd_dir, [*chosen, "NOSUCH"], lookaheads=(30, 60)).collect()
+    assert sorted((r["symbol"], r["lookahead"]) for r in rows) == sorted((s, L) for s in [*chosen, "NOSUCH"] for L in (30, 60))
+    for r in rows:
+        if r["symbol"] == "NOSUCH":
+            assert not r["known"] and all(v is None for v in r[3:])
+        elif r["lookahead"] == 30:
+            for c in ("date", "last_price", "bull", "lower_bound", "upper_bound", "confidence", "inconsistent"):
+                assert r[c] == market[r["symbol"]][c]
+            assert r["lower_price"] == pytest.approx(r["last_price"] * (1 + r["lower_bound"] / 100))
+
+
+def test_epoch_metrics_follow_their_counts(spark, odd_dir):
+    rows = training.epoch_metrics(spark, odd_dir, epochs=2).collect()
+    n = datasets.build_dataset(spark, odd_dir).filter(F.col("split") == "train").count()
+    assert [r["epoch"] for r in rows] == [1, 2]
+    for r in rows:
+        assert (r["windows"], r["batches"]) == (n, -(-n // 60))
+        assert r["accuracy"] == r["correct"] / n and r["loss_mean"] == pytest.approx(r["loss_sum"] / r["batches"])
+
+
+def test_training_takes_a_split_date(spark, odd_dir):
+    counts = {r["split"]: r["count"] for r in datasets.build_dataset(spark, odd_dir, split="2010-01-01")
+              .groupBy("split").count().collect()}
+    r = training.train_classifier(spark, odd_dir, split="2010-01-01").collect()[0]
+    assert (r["train_windows"], r["test_windows"]) == (counts["train"], counts["test"])
+    tested = training.evaluate_holdout(spark, odd_dir, split="2010-01-01").collect()[0]
+    assert (tested["model_key"], tested["n_windows"]) == (r["model_key"], counts["test"])
+
+
+def test_loading_a_model_opens_only_its_own_files(spark, odd_dir, classifier):
+    key = classifier["model_key"]
+    root = training.model_root(spark, key)
+    assert store.latest_version(spark, root).startswith(root)
+    assert set(training.load_models(spark, [key, "never saved"])) == {key}
 
 
 def test_weights_do_not_depend_on_how_members_share_tasks(spark, odd_dir):

@@ -19,6 +19,10 @@ THRESHOLDS = (0.0, 1.0, -1.0, 3.0, -3.0, 5.0, -5.0, 10.0, -10.0)
 
 # Label horizons in rows.
 LOOKAHEADS = (30, 60, 120)
+
+# Wider thresholds whose accuracy is reported too; within 30 rows such changes are too rare to learn.
+WIDE_THRESHOLDS = (15.0, -15.0, 20.0, -20.0)
+WIDE_LOOKAHEADS = (60, 120)
 DEFAULT_LOOKAHEAD = 30
 
 # Window length in rows.
@@ -76,8 +80,9 @@ ELIGIBILITY = EligibilityRule()
 class ModelSettings:
     """Sequence classifier settings.
 
-    copies is the number of model copies that train side by side, each on its own
-    range of batches, and are averaged after every epoch.
+    Model copies train side by side, each on its own range of at most batches_per_copy
+    batches, and are averaged after every epoch. So more data means more copies, never
+    longer tasks.
     """
 
     timestep: int = DEFAULT_TIMESTEP
@@ -88,4 +93,4 @@ class ModelSettings:
     epochs: int = 1
     batch_size: int = 60
     seed: int = 7
-    copies: int = 8
+    batches_per_copy: int = 8

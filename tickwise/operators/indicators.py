@@ -111,11 +111,12 @@ def with_range_high_low(df: DataFrame, n: int, price: str = PRICE,
 def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:
     """Linearly weighted mean of the next L prices, today excluded; NULL unless all L exist.
 
-    Row t+j weighs 1 + (j-1)(L/5-1)/(L-1). The weighted sum is the frame sum
-    plus a slope term taken from sum(rn * p), so it needs frame sums rather
-    than L offset lookups. Prices are summed in two parts: multiples of 1/1024,
-    whose products with row numbers add up exactly, and the small rest. Else the
-    rounding error grows with the row number and turns ties into rises.
+    Row t+j weighs 1 + (j-1)(L/5-1)/(L-1), which times 5(L-1) is the whole number
+    5(L-1) + (j-1)(L-5). What is averaged is how far prices lie from today's, so a
+    price that stays the same is its own average, to the last bit. The sums take
+    frame sums rather than L offset lookups. Prices are summed in two parts:
+    multiples of 1/1024, whose products with whole numbers add up exactly, and
+    the small rest.
     """
     L = lookahead
     if L < 1:
@@ -123,17 +124,16 @@ def future_average(lookahead: int, price: str = PRICE, keys: tuple[str, ...] = K
     if L == 1:
         return F.lead(price, 1).over(by_date(keys))
     frame = _frame(1, L, keys)
-    slope = (L / 5.0 - 1.0) / (L - 1.0)
-    total = L * (L / 5.0 + 1.0) / 2.0
+    total = L * (L - 1) * (L + 5) // 2
     coarse = F.floor(F.col(price) * 1024) / 1024
 
-    def weighted_sum(part: Column) -> Column:
+    def away(part: Column) -> Column:
         s0 = F.sum(part).over(frame)
         s1 = F.sum(F.col("rn") * part).over(frame)
-        return s0 + F.lit(slope) * (s1 - (F.col("rn") + 1) * s0)
+        return F.lit(5.0 * (L - 1)) * s0 + F.lit(L - 5.0) * (s1 - (F.col("rn") + 1) * s0) - F.lit(float(total)) * part
 
-    weighted = weighted_sum(coarse) + weighted_sum(F.col(price) - coarse)
-    return F.when(F.count(price).over(frame) == L, weighted / F.lit(total))
+    change = (away(coarse) + away(F.col(price) - coarse)) / F.lit(float(total))
+    return F.when(F.count(price).over(frame) == L, F.col(price) + change)
 
 
 def trailing_average(n: int, price: str = PRICE, keys: tuple[str, ...] = KEYS) -> Column:

@@ -1,12 +1,12 @@
 """Train, store, score and evaluate the sequence classifiers of the ensemble.
 
 Training is data-parallel model averaging. Windows are numbered in date order,
-cut into global batches of 60, and dealt out in runs of batches, one run for
-each model copy. Each
+cut into global batches of 60, and dealt out in runs of a set number of batches,
+one run for each model copy. Each
 epoch the current weights are broadcast, every task runs mini-batch Adam over
 its batches in date order, and the task results are averaged weighted by
-their window counts with a reduceByKey, so the driver receives one vector per
-model. Several members sharing a dataset (one per threshold) train in the
+their window counts in a tree, so no task adds up many vectors and the driver
+receives one per model. Several members sharing a dataset (one per threshold) train in the
 same pass over the windows. Scoring broadcasts the weights of every member,
 takes a few windows at a time through the network and hands their other
 columns on; nothing pairs windows with models through a join.
@@ -33,7 +33,8 @@ from pyspark.sql.types import (
 )
 
 from tickwise.config import (
-    FEATURES, INDICATORS, LOOKAHEADS, SPLIT_DATE, THRESHOLDS, IndicatorSettings, ModelSettings,
+    FEATURES, INDICATORS, LOOKAHEADS, SPLIT_DATE, THRESHOLDS, WIDE_LOOKAHEADS, WIDE_THRESHOLDS, IndicatorSettings,
+    ModelSettings,
 )
 from tickwise.operators import lstm
 from tickwise.operators import verdict
@@ -43,13 +44,13 @@ from tickwise.plans.datasets import (
 )
 from tickwise.plans.verdicts import vote_label
 from tickwise.sources import store
-from tickwise.sources.bars import clean_history, load_clean_history, refresh_bars, snapshot_root
+from tickwise.sources.bars import load_clean_history
 from tickwise.sources.listings import request_symbols, resolve
 from tickwise.sources.tables import read_table
 
 DEFAULT_MODEL = ModelSettings()
-# A model copy trains on at least this many consecutive batches before weights are averaged.
-MIN_BATCHES_PER_COPY = 8
+# Weights that one task adds up at most when copies are averaged.
+AVERAGED_AT_ONCE = 32
 # Windows in one forward pass when scoring; bounds a task's memory for long windows and wide layers.
 SCORE_SLICE = 64
 
@@ -73,7 +74,7 @@ def model_key(threshold: float, lookahead: int, settings: ModelSettings, dataset
     """Readable key encoding every parameter and the dataset (which encodes the input snapshot)."""
     s = settings
     return (f"lstm_k{threshold:g}_L{lookahead}_T{s.timestep}_n{s.num_layers}_h{s.hidden_size}"
-            f"_d{s.dropout:g}_lr{s.learning_rate:g}_e{s.epochs}_b{s.batch_size}_s{s.seed}_c{s.copies}_{dataset_key}")
+            f"_d{s.dropout:g}_lr{s.learning_rate:g}_e{s.epochs}_b{s.batch_size}_s{s.seed}_p{s.batches_per_copy}_{dataset_key}")
 
 
 def labelled_thresholds(wanted: list[float]) -> tuple[float, ...]:
@@ -116,12 +117,12 @@ def _stack(x_col: pd.Series) -> np.ndarray:
 _TRAIN_SCHEMA = StructType([
     StructField("member", IntegerType()), StructField("windows", LongType()),
     StructField("batches", LongType()), StructField("loss_sum", DoubleType()),
-    StructField("correct", LongType()), StructField("weights", BinaryType()),
+    StructField("correct", LongType()), StructField("weights", BinaryType()), StructField("copy", IntegerType()),
 ])
 
 
 def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: list[int],
-                settings: ModelSettings, epoch: int, groups: int) -> dict[int, dict]:
+                settings: ModelSettings, epoch: int, groups: int, copies: int) -> dict[int, dict]:
     """One epoch over every task; returns per member the averaged weights and summed metrics.
 
     Rows carry a member group; a task trains the members of the groups it
@@ -141,6 +142,7 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
         params: dict[int, dict] = {}
         opts: dict[int, object] = {}
         stats = {m: [0, 0, 0.0, 0] for m in members}
+        own_copy = {}
 
         def step(group: int, batch: pd.DataFrame) -> None:
             x = _stack(batch["x"])
@@ -151,7 +153,8 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
                 if m not in params:
                     params[m] = {k: v.copy() for k, v in net.unflatten(bc.value[m], shape).items()}
                     opts[m] = net.Adam(params[m], settings.learning_rate)
-                    rngs[m] = np.random.default_rng([settings.seed, epoch, int(batch["copy"].iloc[0]), m])
+                    own_copy[m] = int(batch["copy"].iloc[0])
+                    rngs[m] = np.random.default_rng([settings.seed, epoch, own_copy[m], m])
                 y = labels[:, label_index[m]].astype(np.float32)
                 prob, cache = net.forward(params[m], x, shape, settings.dropout, rngs[m], keep_cache=True)
                 loss, grads = net.backward(params[m], cache, prob, y, shape)
@@ -174,19 +177,24 @@ def _train_pass(batched: DataFrame, start: dict[int, np.ndarray], label_index: l
         if pending:
             step(current[0], pd.concat(pending))
         out = [{"member": m, "windows": s[0], "batches": s[1], "loss_sum": s[2], "correct": s[3],
-                "weights": net.flatten(params[m], shape).tobytes()} for m, s in stats.items() if s[0]]
-        yield pd.DataFrame(out, columns=["member", "windows", "batches", "loss_sum", "correct", "weights"])
+                "weights": net.flatten(params[m], shape).tobytes(), "copy": own_copy[m]}
+               for m, s in stats.items() if s[0]]
+        yield pd.DataFrame(out, columns=_TRAIN_SCHEMA.names)
 
     results = batched.select("group", "copy", "batch", "rank", "x", "labels").mapInPandas(run, _TRAIN_SCHEMA)
 
     def as_pair(row):
         w = np.frombuffer(row.weights, dtype=np.float32).astype(np.float64)
-        return row.member, (row.windows, row.batches, row.loss_sum, row.correct, w * row.windows)
+        return (row.member, row.copy), (row.windows, row.batches, row.loss_sum, row.correct, w * row.windows)
 
     def add(a, b):
-        return a[0] + b[0], a[1] + b[1], a[2] + b[2], a[3] + b[3], a[4] + b[4]
+        return tuple(x + y for x, y in zip(a, b))
 
-    reduced = dict(results.rdd.map(as_pair).reduceByKey(add).collect())
+    sums = results.rdd.map(as_pair)
+    while copies > 1:
+        sums = sums.map(lambda pair: ((pair[0][0], pair[0][1] // AVERAGED_AT_ONCE), pair[1])).reduceByKey(add)
+        copies = -(-copies // AVERAGED_AT_ONCE)
+    reduced = {member: total for (member, _), total in sums.collect()}
     bc.unpersist()
     out = {}
     for m in members:
@@ -209,7 +217,7 @@ def train_members(train: DataFrame, thresholds: list[float], lookahead: int, set
     n_windows = batched.count()
     n_batches = -(-n_windows // settings.batch_size)
     # Weights depend on the settings and the windows alone, never on the cluster.
-    copies = max(1, min(settings.copies, n_batches // MIN_BATCHES_PER_COPY))
+    copies = max(1, -(-n_batches // settings.batches_per_copy))
     # With fewer copies than cores, members train in parallel groups; each group reads
     # the windows for itself (at most once per member). This does not change a weight.
     groups = max(1, min(len(thresholds), spark.sparkContext.defaultParallelism // copies))
@@ -221,7 +229,7 @@ def train_members(train: DataFrame, thresholds: list[float], lookahead: int, set
     start = {m: lstm.flatten(lstm.init_params(shape, settings.seed), shape) for m in range(len(thresholds))}
     history = {m: [] for m in start}
     for epoch in range(1, settings.epochs + 1):
-        result = _train_pass(laid_out, start, label_index, settings, epoch, groups)
+        result = _train_pass(laid_out, start, label_index, settings, epoch, groups, copies)
         for m, r in result.items():
             start[m] = r["weights"]
             batches = -(-r["windows"] // settings.batch_size) if r["windows"] else 0
@@ -265,10 +273,6 @@ def score(windows: DataFrame, models: list[TrainedModel], carry: tuple[str, ...]
     return dealt.mapInPandas(run, schema)
 
 
-def with_window_id(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_id", F.monotonically_increasing_id())
-
-
 def exact_accuracy(scored: DataFrame, label: str = "label") -> DataFrame:
     """Per model: windows, correct (|p - label| < 0.5; exactly 0.5 is wrong), accuracy, mse."""
     err = F.col("probability") - F.col(label)
@@ -289,7 +293,7 @@ _MODEL_SCHEMA = StructType([
         StructField("hidden_size", IntegerType()), StructField("dropout", DoubleType()),
         StructField("learning_rate", DoubleType()), StructField("epochs", IntegerType()),
         StructField("batch_size", IntegerType()), StructField("seed", IntegerType()),
-        StructField("compat", BooleanType()), StructField("copies", IntegerType()),
+        StructField("compat", BooleanType()), StructField("batches_per_copy", IntegerType()),
     ])),
     # Every parameter as float32, in the order of the flat vector.
     StructField("weights", BinaryType()),
@@ -297,42 +301,34 @@ _MODEL_SCHEMA = StructType([
 ])
 
 
-def save_models(spark: SparkSession, models: list[TrainedModel]) -> str:
-    """Write the models with their parameters as a new committed version of the model store."""
-    rows = []
-    for m in models:
-        s = m.settings
-        rows.append((m.model_key, m.threshold, m.lookahead,
-                     (s.timestep, s.num_layers, s.hidden_size, float(s.dropout), float(s.learning_rate),
-                      s.epochs, s.batch_size, s.seed, False, s.copies),
-                     m.weights.astype(np.float32).tobytes(), time.time()))
-    df = spark.createDataFrame(rows, _MODEL_SCHEMA)
-    return store.write_version(df, store.table_root(spark, "model_weights"))
+def model_root(spark: SparkSession, key: str) -> str:
+    return f"{store.table_root(spark, 'models')}/model_key={key}"
 
 
-def stored_models(spark: SparkSession) -> DataFrame | None:
-    root = store.table_root(spark, "model_weights")
-    versions = store.committed_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.schema(_MODEL_SCHEMA).parquet(*[f"{root}/{v}" for v in versions])
+def save_models(spark: SparkSession, models: list[TrainedModel]) -> None:
+    """Write each model with its parameters as a new committed version in the folder of its key."""
+    def save(m: TrainedModel) -> None:
+        s = m.settings
+        row = (m.model_key, m.threshold, m.lookahead,
+               (s.timestep, s.num_layers, s.hidden_size, float(s.dropout), float(s.learning_rate),
+                s.epochs, s.batch_size, s.seed, False, s.batches_per_copy),
+               m.weights.astype(np.float32).tobytes(), time.time())
+        store.write_version(spark.createDataFrame([row], _MODEL_SCHEMA).coalesce(1), model_root(spark, m.model_key))
+
+    run_concurrently([lambda m=m: save(m) for m in models], len(models))
 
 
 def load_models(spark: SparkSession, keys: list[str]) -> dict[str, TrainedModel]:
-    """Restore the newest stored version of each requested model key."""
-    table = stored_models(spark)
-    if table is None:
+    """Restore the newest stored version of each requested model key; opens no other model's files."""
+    paths = [path for key in keys if (path := store.latest_version(spark, model_root(spark, key)))]
+    if not paths:
         return {}
-    newest = table.filter(F.col("model_key").isin(keys)).withColumn(
-        "r", F.row_number().over(Window.partitionBy("model_key").orderBy(F.col("trained_at").desc()))
-    ).filter("r = 1").collect()
     out = {}
-    for row in newest:
+    for row in spark.read.schema(_MODEL_SCHEMA).parquet(*paths).collect():
         p = row.params
         settings = ModelSettings(timestep=p.timestep, num_layers=p.num_layers, hidden_size=p.hidden_size,
                                  dropout=p.dropout, learning_rate=p.learning_rate, epochs=p.epochs,
-                                 batch_size=p.batch_size, seed=p.seed,
-                                 copies=p.copies or DEFAULT_MODEL.copies)
+                                 batch_size=p.batch_size, seed=p.seed, batches_per_copy=p.batches_per_copy)
         vec = np.frombuffer(row.weights, dtype=np.float32)
         out[row.model_key] = TrainedModel(row.model_key, row.threshold, row.lookahead, settings, vec, [])
     return out
@@ -400,13 +396,15 @@ def label_of(labelled: tuple[float, ...] = THRESHOLDS) -> Column:
 
 def fit_and_report(spark: SparkSession, data_dir: str, thresholds: list[float], lookahead: int,
                    settings: ModelSettings, scored_splits: tuple[str, ...] = ("train", "test"),
+                   split: str = SPLIT_DATE, labelled: tuple[float, ...] | None = None,
                    ) -> tuple[list[TrainedModel], DataFrame, str]:
     """Train members on one dataset, save them, log them, and report exact accuracies.
 
-    Accuracies of splits outside scored_splits are NULL.
+    Accuracies of splits outside scored_splits are NULL. labelled names the thresholds
+    of the dataset to use, by default the ensemble's and those asked for.
     """
-    labelled = labelled_thresholds(thresholds)
-    ds, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled)
+    labelled = labelled or labelled_thresholds(thresholds)
+    ds, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, split, labelled)
     train = ds.filter(F.col("split") == "train")
     models = train_members(train, thresholds, lookahead, settings, dkey, labelled)
     run_id = new_run_id()
@@ -435,28 +433,29 @@ def train_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.0,
                      timestep: int = 30, num_layers: int = DEFAULT_MODEL.num_layers,
                      hidden_size: int = DEFAULT_MODEL.hidden_size, dropout: float = DEFAULT_MODEL.dropout,
                      learning_rate: float = DEFAULT_MODEL.learning_rate,
-                     epochs: int = DEFAULT_MODEL.epochs) -> DataFrame:
-    """Fit one classifier for a threshold and horizon; save, log and report its exact accuracies."""
+                     epochs: int = DEFAULT_MODEL.epochs, split: str = SPLIT_DATE) -> DataFrame:
+    """Fit one classifier for a threshold and horizon on the days up to split; save, log and report its accuracies."""
     settings = _settings(timestep, num_layers, hidden_size, dropout, learning_rate, epochs)
-    _, report, _ = fit_and_report(spark, data_dir, [threshold], lookahead, settings)
+    _, report, _ = fit_and_report(spark, data_dir, [threshold], lookahead, settings, split=split)
     return report
 
 
 def ensure_models(spark: SparkSession, data_dir: str, thresholds: list[float], lookahead: int,
-                  settings: ModelSettings) -> list[TrainedModel]:
+                  settings: ModelSettings, split: str = SPLIT_DATE) -> list[TrainedModel]:
     """Stored members for these settings on the current input, training whichever are missing.
 
     A member without a logged accuracy (saved alone, or by a run that stopped before
     logging) counts as missing.
     """
-    _, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled_thresholds(thresholds))
+    labelled = labelled_thresholds(thresholds)
+    _, dkey = dataset_for(spark, data_dir, lookahead, settings.timestep, split, labelled)
     keys = [model_key(k, lookahead, settings, dkey) for k in thresholds]
     found = load_models(spark, keys)
     reported = read_run_log(spark).filter((F.col("metric") == "test_accuracy") & F.col("model_key").isin(keys))
     logged = {r.model_key for r in reported.select("model_key").distinct().collect()}
     missing = [k for k, key in zip(thresholds, keys) if key not in found or key not in logged]
     if missing:
-        trained, _, _ = fit_and_report(spark, data_dir, missing, lookahead, settings)
+        trained, _, _ = fit_and_report(spark, data_dir, missing, lookahead, settings, split=split, labelled=labelled)
         found.update({m.model_key: m for m in trained})
     return [found[key] for key in keys]
 
@@ -503,19 +502,22 @@ def of_symbols(rows: DataFrame, symbols: list[str] | None) -> DataFrame:
 
 
 def score_windows(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
-                  settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+                  settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None,
+                  split: str = SPLIT_DATE) -> DataFrame:
     """Probability of every dataset window under the stored classifier with these settings."""
     labelled = labelled_thresholds([threshold])
-    model = ensure_models(spark, data_dir, [threshold], lookahead, settings)[0]
-    ds, _ = dataset_for(spark, data_dir, lookahead, settings.timestep, thresholds=labelled)
+    model = ensure_models(spark, data_dir, [threshold], lookahead, settings, split)[0]
+    ds, _ = dataset_for(spark, data_dir, lookahead, settings.timestep, split, labelled)
     return score(of_symbols(ds, symbols), [model], ("symbol", "split", "end_date", "labels")).select(
         "symbol", "split", "end_date", "model_key", "probability", label_of(labelled).alias("label"))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
-                     settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+                     settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None,
+                     split: str = SPLIT_DATE) -> DataFrame:
     """Exact accuracy and loss of the stored classifier with these settings on every test window."""
-    scored = score_windows(spark, data_dir, threshold, lookahead, settings, symbols).filter(F.col("split") == "test")
+    scored = score_windows(spark, data_dir, threshold, lookahead, settings, symbols, split).filter(
+        F.col("split") == "test")
     result = exact_accuracy(scored).select("model_key", "n_windows", "correct", "accuracy", "mse")
     rows = result.collect()
     run_id = new_run_id()
@@ -524,18 +526,20 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, threshold: float = 0.0,
     return spark.createDataFrame(rows, result.schema)
 
 
-def _latest_for(spark: SparkSession, data_dir: str, timestep: int, h: DataFrame | None = None) -> DataFrame:
-    return latest_feature_windows(load_clean_history(spark, data_dir) if h is None else h, timestep)
+def _latest_for(spark: SparkSession, data_dir: str, timestep: int, symbols: list[str] | None = None,
+                split: str = SPLIT_DATE) -> DataFrame:
+    return latest_feature_windows(of_symbols(load_clean_history(spark, data_dir), symbols), timestep, split)
 
 
 def predict_latest(spark: SparkSession, data_dir: str, threshold: float = 0.0, lookahead: int = 30,
-                   settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None) -> DataFrame:
+                   settings: ModelSettings = DEFAULT_MODEL, symbols: list[str] | None = None,
+                   split: str = SPLIT_DATE) -> DataFrame:
     """Probability of every symbol's newest window under the stored model with these settings.
 
     For the threshold 0 the call says whether the price is to rise or fall.
     """
-    model = ensure_models(spark, data_dir, [threshold], lookahead, settings)[0]
-    latest = of_symbols(_latest_for(spark, data_dir, settings.timestep), symbols)
+    model = ensure_models(spark, data_dir, [threshold], lookahead, settings, split)[0]
+    latest = _latest_for(spark, data_dir, settings.timestep, symbols, split)
     return score(latest, [model], ("symbol", "end_date")).select(
         "symbol", F.col("end_date").alias("date"), "model_key", "probability",
         F.when(F.col("probability") > 0.5, "rise").otherwise("fall").alias("call"))
@@ -547,15 +551,15 @@ def run_concurrently(tasks: list, workers: int):
         return list(pool.map(lambda t: t(), tasks))
 
 
-def train_ensemble(spark: SparkSession, data_dir: str,
-                   lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
+def train_ensemble(spark: SparkSession, data_dir: str, lookaheads: tuple[int, ...] = LOOKAHEADS,
+                   split: str = SPLIT_DATE) -> DataFrame:
     """One member per threshold and horizon; the members of a horizon train in shared passes.
 
     Each horizon has its own dataset; the datasets are cut from one feature table
     first, then the horizons train as concurrent jobs.
     """
-    build_datasets(spark, data_dir, lookaheads, timestep=DEFAULT_MODEL.timestep)
-    tasks = [lambda L=L: fit_and_report(spark, data_dir, list(THRESHOLDS), L, DEFAULT_MODEL)[1]
+    build_datasets(spark, data_dir, lookaheads, split, DEFAULT_MODEL.timestep)
+    tasks = [lambda L=L: fit_and_report(spark, data_dir, list(THRESHOLDS), L, DEFAULT_MODEL, split=split)[1]
              for L in lookaheads]
     reports = [r.drop("timestep") for r in run_concurrently(tasks, len(tasks))]
     out = reports[0]
@@ -564,6 +568,9 @@ def train_ensemble(spark: SparkSession, data_dir: str,
     return out
 
 
+_VOTE_SCHEMA = "symbol string, date date, lookahead int, threshold double, probability double, vote string"
+
+
 def ensemble_members(spark: SparkSession, data_dir: str, lookahead: int) -> list[TrainedModel]:
     return ensure_models(spark, data_dir, list(THRESHOLDS), lookahead, DEFAULT_MODEL)
 
@@ -574,29 +581,38 @@ def votes_for(latest: DataFrame, members: list[TrainedModel], lookahead: int) ->
         "probability", vote_label(F.col("probability")).alias("vote"))
 
 
-def ensemble_votes(spark: SparkSession, data_dir: str, lookahead: int = 30) -> DataFrame:
-    """Every symbol's newest window scored by all nine members of one horizon."""
+def ensemble_votes(spark: SparkSession, data_dir: str, lookahead: int = 30,
+                   symbols: list[str] | None = None) -> DataFrame:
+    """The newest window of every symbol, or of the named ones, scored by all nine members of one horizon."""
     members = ensemble_members(spark, data_dir, lookahead)
-    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep)
+    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, symbols)
     return votes_for(latest, members, lookahead)
 
 
 def accuracy_matrix(spark: SparkSession, data_dir: str,
                     lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
-    """Test accuracy by threshold (rows) and horizon (columns), rounded half to even."""
-    build_datasets(spark, data_dir, lookaheads, timestep=DEFAULT_MODEL.timestep)
-    members = run_concurrently([lambda L=L: ensemble_members(spark, data_dir, L) for L in lookaheads],
+    """Test accuracy by threshold (rows) and horizon (columns), rounded half to even.
+
+    The wide thresholds have models for the longer horizons only. Members that are
+    missing are trained first.
+    """
+    groups = [(list(THRESHOLDS), L) for L in lookaheads]
+    groups += [(list(WIDE_THRESHOLDS), L) for L in lookaheads if L in WIDE_LOOKAHEADS]
+    for thresholds in (THRESHOLDS, WIDE_THRESHOLDS):
+        horizons = tuple(L for own, L in groups if own == list(thresholds))
+        build_datasets(spark, data_dir, horizons, timestep=DEFAULT_MODEL.timestep,
+                       thresholds=labelled_thresholds(list(thresholds)))
+    members = run_concurrently([lambda g=g: ensure_models(spark, data_dir, *g, DEFAULT_MODEL) for g in groups],
                                len(lookaheads))
-    rows = [(m.model_key, m.threshold, L) for L, group in zip(lookaheads, members) for m in group]
+    rows = [(m.model_key, m.threshold, m.lookahead) for group in members for m in group]
     keys = spark.createDataFrame(rows, "model_key string, threshold double, lookahead int")
     log = read_run_log(spark).filter(F.col("metric") == "test_accuracy")
-    newest = log.join(keys, "model_key").withColumn(
-        "r", F.row_number().over(Window.partitionBy("model_key").orderBy(F.col("logged_at").desc()))
-    ).filter("r = 1")
+    newest = log.join(keys, "model_key").groupBy("threshold", "lookahead").agg(
+        F.max_by("value", "logged_at").alias("value"))
     wide = newest.groupBy("threshold").pivot("lookahead", list(lookaheads)).agg(F.first("value"))
-    order = F.array_position(F.array(*[F.lit(float(k)) for k in THRESHOLDS]), F.col("threshold"))
-    return wide.select("threshold", *[F.bround(F.col(str(L)), 2).alias(f"acc_{L}") for L in lookaheads]) \
-        .withColumn("_o", order).orderBy("_o").drop("_o")
+    order = spark.createDataFrame(list(enumerate(THRESHOLDS + WIDE_THRESHOLDS)), "place int, threshold double")
+    return order.join(wide, "threshold", "left").orderBy("place").select(
+        "threshold", *[F.bround(F.col(str(L)), 2).alias(f"acc_{L}") for L in lookaheads])
 
 
 GRID = {"timestep": (30, 120, 240), "num_layers": (2, 4), "hidden_size": (100, 500)}
@@ -717,17 +733,47 @@ def backtest_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged
 
 
-def forecast_market(spark: SparkSession, data_dir: str, lookahead: int = 30) -> DataFrame:
-    """Refresh the bars snapshot, score every symbol with the ensemble and publish ranked verdicts.
+def ensemble_request(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
+                     lookaheads: tuple[int, ...] = LOOKAHEADS) -> DataFrame:
+    """Direction, expected range and price targets of chosen symbols for every horizon.
+
+    symbols defaults to the index members. One row for each requested symbol and
+    horizon. Only the requested symbols' histories are read and scored; the votes
+    behind every verdict are written. An unknown symbol, or one without a complete
+    newest window, has NULL in all columns after known. Without train windows there
+    are no members, and the verdict and its prices are NULL.
+    """
+    wanted = read_table(spark, data_dir, "constituents") if symbols is None else spark.createDataFrame(
+        [(s,) for s in symbols], "symbol string")
+    request = resolve(request_symbols(wanted), read_table(spark, data_dir, "listings")).select("symbol", "known").checkpoint()
+    h = load_clean_history(spark, data_dir).join(request.filter("known"), "symbol", "left_semi")
+    latest = latest_feature_windows(h, DEFAULT_MODEL.timestep).checkpoint()
+    build_datasets(spark, data_dir, lookaheads, timestep=DEFAULT_MODEL.timestep)
+    root, paths = store.table_root(spark, "request_votes"), []
+    for L in lookaheads:
+        ds, _ = dataset_for(spark, data_dir, L, DEFAULT_MODEL.timestep)
+        if not ds.filter(F.col("split") == "train").isEmpty():
+            paths.append(store.write_version(votes_for(latest, ensemble_members(spark, data_dir, L), L), root))
+    votes = spark.read.schema(_VOTE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _VOTE_SCHEMA)
+    last = latest.select("symbol", F.col("end_date").alias("date"), "last_price")
+    found = verdict.reduce_votes(votes, keys=("symbol", "lookahead"))
+    asked = request.withColumn("lookahead", F.explode(F.array(*[F.lit(L) for L in lookaheads])))
+    price = F.col("last_price")
+    return asked.join(last, "symbol", "left").join(found, ["symbol", "lookahead"], "left").select(
+        "symbol", "lookahead", "known", "date", "last_price", "bull", "lower_bound", "upper_bound", "confidence",
+        "inconsistent", (price * (1 + F.col("lower_bound") / 100)).alias("lower_price"),
+        (price * (1 + F.col("upper_bound") / 100)).alias("upper_price"))
+
+
+def forecast_market(spark: SparkSession, data_dir: str, lookahead: int = 30,
+                    symbols: list[str] | None = None) -> DataFrame:
+    """Take in newly landed prices, score every symbol (or the named ones) and publish ranked verdicts.
 
     Writes the votes and verdicts as new versions and returns the verdicts with
     each symbol's last price, best forecasts first.
     """
-    refresh_bars(spark, data_dir)
-    snapshot = spark.read.parquet(store.latest_version(spark, snapshot_root(spark, data_dir)))
-    h = clean_history(snapshot)
+    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, symbols).checkpoint()
     members = ensemble_members(spark, data_dir, lookahead)
-    latest = _latest_for(spark, data_dir, DEFAULT_MODEL.timestep, h).checkpoint()
     votes_path = store.write_version(votes_for(latest, members, lookahead), store.table_root(spark, "votes"))
     votes = spark.read.parquet(votes_path)
     verdicts = verdict.reduce_votes(votes, keys=("symbol", "date", "lookahead"))

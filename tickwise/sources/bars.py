@@ -11,9 +11,9 @@ time per symbol is a partial (map-side) aggregate joined back on
 ``(symbol, fetched_at)``; copies collapse in a second partial aggregate keyed
 by ``(symbol, date)``, whose groups hold one date's landings of one fetch.
 
-H is landed once per snapshot of the daily_bars files and read back by every
-job that needs it, so the raw fetches are scanned and collapsed once rather
-than once per query.
+The rows of the newest fetches are kept in a table bucketed by symbol, from which
+every job reads H. It remembers which files it has taken in: a new file is read
+once and merged into the buckets of its symbols, and nothing else is touched.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.sources import store
-from tickwise.sources.tables import read_table, table_path
+from tickwise.sources import buckets, store
+from tickwise.sources.tables import SCHEMAS, read_table, table_path
 
 PRICE_FIELDS = ("open", "high", "low", "close", "adjusted_close", "volume",
                 "dividend_amount", "split_coefficient")
@@ -80,6 +80,10 @@ def snapshot_rows(bars: DataFrame) -> DataFrame:
     return newest_fetch(bars).dropDuplicates(list(BAR_COLUMNS_ORDERED))
 
 
+def _with_variants(distinct: DataFrame) -> DataFrame:
+    return distinct.withColumn("variants", F.count("*").over(Window.partitionBy("symbol", "date")))
+
+
 def distinct_fetch_rows(bars: DataFrame) -> DataFrame:
     """Distinct rows of each symbol's newest fetch, with copy and variant counts.
 
@@ -90,8 +94,20 @@ def distinct_fetch_rows(bars: DataFrame) -> DataFrame:
     variant count is a window over (symbol, date) rather than an aggregate
     joined back, so it costs one exchange of distinct rows.
     """
-    distinct = newest_fetch(bars).groupBy(*BAR_COLUMNS_ORDERED).agg(F.count("*").alias("repeats"))
-    return distinct.withColumn("variants", F.count("*").over(Window.partitionBy("symbol", "date")))
+    return _with_variants(newest_fetch(bars).groupBy(*BAR_COLUMNS_ORDERED).agg(F.count("*").alias("repeats")))
+
+
+def merge_fetches(current: DataFrame, bars: DataFrame) -> DataFrame:
+    """``distinct_fetch_rows`` of all fetches, from those of the earlier ones and newly landed rows.
+
+    A symbol's newer fetch replaces its whole history, an older one changes nothing,
+    and more rows of the fetch that is held join those already there.
+    """
+    landed = newest_fetch(bars).groupBy(*BAR_COLUMNS_ORDERED).agg(F.count("*").alias("repeats"))
+    both = current.select(*BAR_COLUMNS_ORDERED, "repeats").union(landed).withColumn(
+        "newest", F.max("fetched_at").over(Window.partitionBy("symbol")))
+    return _with_variants(both.where(F.col("fetched_at") == F.col("newest")).groupBy(*BAR_COLUMNS_ORDERED).agg(
+        F.sum("repeats").alias("repeats")))
 
 
 def quarantine_rows(rows: DataFrame) -> DataFrame:
@@ -124,56 +140,64 @@ def quarantine(bars: DataFrame) -> DataFrame:
     return quarantine_rows(distinct_fetch_rows(bars))
 
 
-def clean_history_root(spark: SparkSession, data_dir: str) -> str:
-    """Versions of H landed from the daily_bars files exactly as they are now.
+STORED = ", ".join(f"{c} {SCHEMAS['daily_bars'][c].dataType.simpleString()}" for c in BAR_COLUMNS_ORDERED) \
+    + ", repeats bigint, variants bigint"
+BYTES_PER_BUCKET, FEWEST_BUCKETS = 64 << 20, 16
 
-    The folder is keyed by the files' paths, sizes and modification times, so
-    landing new fetches (or rewriting a file) gives a new key and a fresh H.
-    """
-    source = table_path(data_dir, "daily_bars")
-    key = store.stable_key("clean_history", store.input_fingerprint(spark, [source]))
-    return store.table_root(spark, f"bars_clean/source={key}")
 
+def bars_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the bucketed bars that are built from one landing folder."""
+    return store.table_root(spark, f"bars/{store.stable_key(table_path(data_dir, 'daily_bars'))}")
 
-def write_clean_history(bars: DataFrame, root: str) -> str:
-    """Write H as a new version clustered by symbol and sorted by date; returns its path."""
-    return store.write_version(clean_history(bars), root, cluster_by=("symbol",),
-                               sort_by=("symbol", "date"))
 
+def take_in(spark: SparkSession, root: str, bars: DataFrame, before: buckets.Version | None, size: int = 0,
+            files: DataFrame | None = None) -> buckets.Version:
+    """Merge landed rows into the bucketed bars under root; reads and rewrites the buckets of their symbols alone."""
+    if before is None or not before.folders:
+        return buckets.commit(spark, root, distinct_fetch_rows(bars), None,
+                              max(FEWEST_BUCKETS, -(-size // BYTES_PER_BUCKET)), files)
+    touched = [r[0] for r in bars.select(buckets.bucket_of(F.col("symbol"), before.buckets)).distinct().collect()]
+    held = buckets.open_version(spark, before, STORED).where(F.col("bucket").isin(touched))
+    return buckets.commit(spark, root, merge_fetches(held, bars), before, before.buckets, files)
 
-def load_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """H of the landed fetches, computed once per input snapshot and read back.
 
-    The first job that needs H for the current daily_bars files lands it in the
-    shared folder; every later job reads that compact, symbol-clustered copy
-    instead of re-aggregating every raw fetch. Two jobs that land the same
-    snapshot at once each write their own version, and both are complete.
+def current_version(spark: SparkSession, data_dir: str) -> buckets.Version:
+    """The bucketed bars with every file taken in that has landed.
+
+    If a file that was taken in is gone or has changed, the table is built anew.
+    Two jobs may take in files at the same time: the later listing counts, and
+    what it lacks is taken in by the next job.
     """
-    root = clean_history_root(spark, data_dir)
-    path = store.latest_version(spark, root)
-    if path is None:
-        path = write_clean_history(read_table(spark, data_dir, "daily_bars"), root)
-    return spark.read.parquet(path).select(*BAR_COLUMNS_ORDERED)
+    source, root = table_path(data_dir, "daily_bars"), bars_root(spark, data_dir)
+    landed, before = store.landed_files(spark, source), buckets.newest_version(spark, root)
+    if before is not None:
+        known = buckets.taken_in(spark, before)
+        changes = landed.withColumn("n", F.lit(1)).union(known.withColumn("n", F.lit(-1))).groupBy(*buckets.FILE).agg(
+            F.sum("n").alias("n")).where("n <> 0").select("path", "n").collect()
+        if not changes:
+            return before
+        if all(r["n"] > 0 for r in changes):
+            new = spark.read.schema(SCHEMAS["daily_bars"]).parquet(*[r["path"] for r in changes])
+            return take_in(spark, root, new, before, files=landed)
+    size = landed.agg(F.sum("length")).first()[0] or 0
+    return take_in(spark, root, read_table(spark, data_dir, "daily_bars"), None, size, landed)
+
+
+def load_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """H of the landed fetches, read from the bucketed bars after taking in what has landed since."""
+    return kept_rows(buckets.open_version(spark, current_version(spark, data_dir), STORED))
 
 
 def land_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the newest fetch of every symbol, set rejected rows aside and write H.
-
-    The raw fetches are scanned and collapsed once: the distinct rows are kept
-    (memory, spilling to disk) while the quarantine table and the clean history
-    are written from them. H is written as a new snapshot version clustered by
-    symbol and sorted by date and returned as read back, which also cuts the
-    lineage for later jobs; load_clean_history reads this version while the
-    daily_bars files stay as they are.
+    """Take in the landed fetches, set rejected rows aside and return H.
+
+    The newest fetch of every symbol is validated as it is merged; the quarantine
+    table and H are then read from the bucketed bars, which keep the fetch time of
+    every row.
     """
-    rows = distinct_fetch_rows(read_table(spark, data_dir, "daily_bars")).persist()
-    try:
-        store.write_version(quarantine_rows(rows), store.table_root(spark, "bars_quarantine"))
-        path = store.write_version(kept_rows(rows), clean_history_root(spark, data_dir),
-                                   cluster_by=("symbol",), sort_by=("symbol", "date"))
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(path).select(*BAR_COLUMNS_ORDERED)
+    rows = buckets.open_version(spark, current_version(spark, data_dir), STORED)
+    store.write_version(quarantine_rows(rows), store.table_root(spark, "bars_quarantine"))
+    return kept_rows(rows)
 
 
 def bars_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,46 +214,19 @@ def prepare_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_fetches(snapshot: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Replace each refreshed symbol's whole history with its newest landed fetch.
-
-    snapshot holds one fetch per symbol; fetches holds any number of raw landed
-    rows. A symbol's newer fetch replaces all of its rows; older ones are ignored.
-    """
-    incoming = snapshot_rows(fetches)
-    incoming_fetch = incoming.groupBy("symbol").agg(F.max("fetched_at").alias("incoming_at"))
-    current_fetch = snapshot.groupBy("symbol").agg(F.max("fetched_at").alias("current_at"))
-    newer = incoming_fetch.join(current_fetch, "symbol", "left").filter(
-        F.col("current_at").isNull() | (F.col("incoming_at") > F.col("current_at"))
-    ).select("symbol")
-    kept = snapshot.join(newer, "symbol", "left_anti")
-    return kept.unionByName(incoming.join(newer, "symbol", "left_semi"))
-
-
-def snapshot_root(spark: SparkSession, data_dir: str) -> str:
-    """Versions of the bars snapshot built from one landing folder."""
-    return store.table_root(spark, f"bars_snapshot/{store.stable_key(table_path(data_dir, 'daily_bars'))}")
-
-
 def refresh_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
-    """Build the snapshot as of cutoff, then upsert every later fetch into a new version.
+    """Build the bucketed bars as of cutoff, then take in every later fetch as a new version.
 
     Returns one row per symbol of the final snapshot: the fetch kept, its
     distinct dates, first and last date, and whether an older fetch was replaced.
-    Only the refreshed snapshot is published, so readers never see prices go back.
     """
     bars = read_table(spark, data_dir, "daily_bars")
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    first = store.write_version(snapshot_rows(bars.filter(F.col("fetched_at") < cut)),
-                                store.table_root(spark, "bars_before_refresh"),
-                                cluster_by=("symbol",), sort_by=("symbol", "date"))
-    existing = spark.read.parquet(first)
-    refreshed = upsert_fetches(existing, bars.filter(F.col("fetched_at") >= cut))
-    final_path = store.write_version(refreshed, snapshot_root(spark, data_dir), cluster_by=("symbol",),
-                                     sort_by=("symbol", "date"))
-    final = spark.read.parquet(final_path)
-    before = existing.groupBy("symbol").agg(F.max("fetched_at").alias("old_at"))
-    summary = final.groupBy("symbol").agg(
+    root = store.table_root(spark, f"bars_refreshed/{store.new_version_name()}")
+    first = take_in(spark, root, bars.filter(F.col("fetched_at") < cut), None)
+    final = take_in(spark, root, bars.filter(F.col("fetched_at") >= cut), first)
+    before = buckets.open_version(spark, first, STORED).groupBy("symbol").agg(F.max("fetched_at").alias("old_at"))
+    summary = buckets.open_version(spark, final, STORED).groupBy("symbol").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.count_distinct("date").alias("n_dates"),
         F.min("date").alias("first_date"),

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,6 +55,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    p, fs = hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
@@ -90,21 +96,18 @@ def stable_key(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Identity of an input snapshot: file paths, sizes and modification times.
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and time of change (``modified``) of every file of a table; contents are not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", F.col("modificationTime").alias("modified")))
 
-    Listing metadata only; file contents are not read.
-    """
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Identity of an input snapshot: file paths, sizes and modification times, summed up by Spark."""
     parts = []
     for path in sorted(paths):
-        p, fs = hadoop_path(spark, path)
-        if not fs.exists(p):
-            parts.append((path, None))
-            continue
-        it = fs.listFiles(p, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        parts.append((path, sorted(files)))
+        found = landed_files(spark, path).agg(
+            F.count("*"), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first() \
+            if path_exists(spark, path) else None
+        parts.append((path, found and (found[0], str(found[1]))))
     return stable_key(*parts)
