@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import make_documents, ordered
+from tickwise.llm import page_text
 from tickwise.llm.boosted_trees import fit
 from tickwise.llm.page_text import extract_text, main_text, parse_page
 from tickwise.llm.quality_classifier import quality_scores, score_quality
@@ -109,14 +110,18 @@ def test_page_parts():
 @pytest.mark.parametrize("start", [
     '<div style="overflow:hidden">', '<p title="The hidden city">', "<p data-x='a hidden=1'>", '<div class="has-sidebar">',
     '<article class="post category-social">', '<main id="search">', '<h2 id="search">',
-    '<article><section id="related-work">', '<article><h2 id="search">', '<article><p class="social-history">'])
+    '<article><section id="related-work">', '<article><h2 id="search">', '<article><p class="social-history">',
+    '<main><h2 id="comments">', '<main><p id="cookies-explained">', '<main><div class="has-sidebar">',
+    '<div class="entry-header"><h1>'])
 def test_parts_of_the_article_stay(start):
     assert main_text(parse_page(f"{start}text"), set()) == "text"
 
 
 @pytest.mark.parametrize("start", [
     "<div hidden>", '<div title="a"hidden="">', "<p id=x HIDDEN>", '<p aria-hidden="true">', "<div role=search>",
-    '<div class="post-comments">', '<div id="cookie-box">', '<article><div class="wide share">'])
+    '<div class="post-comments">', '<div id="cookie-box">', '<article><div class="wide share">', '<div class="header">',
+    '<main><section id="comments">', '<main><div class="post-comments">', '<article><div class="cookie-banner">',
+    '<article><div class="sidebar-right">'])
 def test_marked_parts_go(start):
     assert main_text(parse_page(f"{start}text"), set()) == ""
 
@@ -149,3 +154,15 @@ def test_template_of_a_section_and_of_a_small_host_goes(spark):
     found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
     expected = [(i, f"Story {i}" if i < 44 else f"Version {i}\nStory") for i in range(47)]
     assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)
+
+
+def test_versions_of_a_story_keep_it(spark, monkeypatch):
+    # Invented pages: three printings of one story that differ in a line, and another page of the host.
+    story = "The ferry left the harbour at noon and came back with all its passengers before the storm reached the coast."
+    pages = [(i, f"http://h/{i}", f"<div><p>{story}</p></div><p>Printing {i}</p>") for i in range(3)]
+    pages += [(3, "http://h/3", "<div><p>Something else</p></div>")]
+    monkeypatch.setattr(page_text, "PAGES_PER_PART", 2)
+    found = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    expected = [(i, f"{story}\nPrinting {i}") for i in range(3)] + [(3, "Something else")]
+    assert ordered(found.select("row.page_id", "text").collect()) == ordered(expected)
+    assert extract_text(found.select("row.*", "text").limit(0), source="text").count() == 0

@@ -59,7 +59,6 @@ def test_packing_round_trip(high):
 
 def test_token_files(spark, documents, no_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = [(r[0], [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2]) for r in make_documents()]
     rows = sorted(read_token_files(spark, write_token_files(documents)).collect(), key=lambda r: r.start)
     assert ordered((r.id, np.frombuffer(r.tokens, "<u4").tolist()) for r in rows) == ordered(expected)

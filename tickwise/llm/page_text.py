@@ -44,12 +44,19 @@ NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor spo
     search widget toolbar pagination pager""".split())
 # A class with one of these tells how an element is laid out, as in "has-sidebar", not what it is.
 LAYOUT = frozenset("has with no without".split())
+# Inside an article most words of NAMES may be its subject. These may not, at either end of a class or id.
+PLAIN_NAMES = frozenset("comments disqus sidebar".split())
+PLAIN_CLASSES = PLAIN_NAMES | frozenset("cookie cookies gdpr advert adverts advertisement newsletter breadcrumbs".split())
+# A header of one of these is the title of an article.
+TITLED = frozenset("entry post article story content".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Stands for all sections of a host; no section has a slash in its name.
 WHOLE_HOST = "/"
-# The pages of a large section meet their template in so many tasks.
-PARTS = 16
+# So many pages of a section meet its template in one task.
+PAGES_PER_PART = 2_000
+# A container with as many characters, and with most of its page's text, is an article.
+LONG_TEXT = 100
 
 
 @dataclass
@@ -71,15 +78,18 @@ class Page:
 
 
 def _is_named_aside(name: str, attributes: dict[str, str], in_main: bool) -> bool:
-    """Whether class or id mark an element; inside an article only a whole class does, as ids there name its parts."""
+    """Whether class or id mark an element; inside an article only names that can't be its subject do."""
     if name in ("html", "body", "main", "article"):
         return False
     classes = attributes.get("class", "").split()
+    ids = [] if name in HEADINGS else attributes.get("id", "").split()
     if in_main:
-        return not NAMES.isdisjoint(classes)
-    names = classes if name in HEADINGS else [*classes, *attributes.get("id", "").split()]
-    words = [set(re.split(r"[^a-z]+", x)) for x in names]
-    return any(x & NAMES and not x & LAYOUT for x in words)
+        return not NAMES.isdisjoint(classes) or any(
+            not allowed.isdisjoint((parts[0], parts[-1])) and LAYOUT.isdisjoint(parts)
+            for names, allowed in ((classes, PLAIN_CLASSES), (ids, PLAIN_NAMES))
+            for parts in (re.split(r"[^a-z]+", x) for x in names))
+    words = [set(re.split(r"[^a-z]+", x)) for x in (*classes, *ids)]
+    return any(x & NAMES and not x & LAYOUT and not (x & TITLED and x & NAMES == {"header"}) for x in words)
 
 
 def _is_aside(name: str, source: str, in_main: bool) -> bool:
@@ -172,6 +182,11 @@ def section_of(url: Column) -> Column:
     return F.regexp_extract(path_of(url), r"^/+([^/]+)/+[^/]", 1)
 
 
+def _is_long_text(page: Page, start: int, end: int) -> bool:
+    size = sum(map(len, page.blocks[start:end]))
+    return size >= LONG_TEXT and 2 * size > sum(map(len, page.blocks))
+
+
 def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_host_pages: int) -> DataFrame:
     """``host``, ``section`` and ``template``: hashes of the containers that are template there.
 
@@ -179,14 +194,15 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_host_
     ``min_host_pages``, or on that share of the section's pages, and on
     ``min_pages``. Sections need more pages, since a folder may hold just the
     versions of one article. Pages of the same text count as one, or an article
-    with many copies would be template.
+    with many copies would be template. For the same reason a container does not
+    count on pages of which it is the long text: they may be versions of one article.
     """
     def containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, keys, contents = [], [], []
             for i, text in enumerate(batch.column("source").to_pylist()):
                 page = parse_page(text or "")
-                found = {None} | {key for key, _, _ in page.containers}
+                found = {None} | {key for key, start, end in page.containers if not _is_long_text(page, start, end)}
                 content = xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")) - (1 << 63)
                 at += [i] * len(found)
                 keys += found
@@ -218,13 +234,18 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_p
 
     Returns ``row`` (the input row without its source) and ``text``. A null or empty
     page has an empty text. Pages without a host count as one site. Repeated pages
-    have the same text each, and count once when templates are found.
+    have the same text each, and count once when templates are found. An empty table
+    gives an empty result.
     """
     rest = F.struct(*[c for c in pages.columns if c != source])
     packed = pages.select(rest.alias("row"), host_of(F.col(url)).alias("host"), section_of(F.col(url)).alias("section"),
                           F.col(source).alias("source"))
-    templates = (site_templates(packed, min_pages, min_share, min_host_pages)
-                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    group = ["host", "section"]
+    parts = packed.groupBy(*group).count().select(
+        *group, F.ceil(F.col("count") / PAGES_PER_PART).cast("int").alias("parts")).where("parts > 1").checkpoint()
+    last = F.coalesce("parts", F.lit(1)) - 1
+    templates = (site_templates(packed, min_pages, min_share, min_host_pages).join(parts, group, "left")
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("parts"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,8 +254,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", min_p
                                                batch.column("template").to_pylist(), strict=True)]
             yield pa.record_batch({"row": batch.column("row"), "text": pa.array(found, pa.string())})
 
-    return (packed.withColumn("part", F.spark_partition_id() % PARTS)
-            .join(templates, ["host", "section", "part"], "left").select("row", "source", "template")
+    dealt = packed.join(parts, group, "left").withColumn("part", F.pmod(F.monotonically_increasing_id(), last + 1).cast("int"))
+    return (dealt.join(templates, [*group, "part"], "left").select("row", "source", "template")
             .mapInArrow(extract, f"row {packed.schema['row'].dataType.simpleString()}, text string"))
 
 

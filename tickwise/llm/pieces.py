@@ -41,8 +41,6 @@ def _spelled(key: str) -> str:
 
 def _keys(unit: str) -> list[str]:
     """Keys of the matches of the pattern in a unit, themselves units."""
-    if unit.isalpha():
-        return [unit]
     return [piece[1:] if piece[0] == " " and piece[1:2] != "\n" else "\n\n" + piece
             for piece in PATTERN.findall(_spelled(unit))]
 
@@ -72,7 +70,11 @@ class CachedEncoder:
     def _learn(self, new: set[str]) -> None:
         units, old = self.units, self.old
         before = len(units)
-        units.update((key, old[key]) for key in new & old.keys())
+        known = new & old.keys()
+        units.update(zip(known, map(old.__getitem__, known), strict=True))
+        # Most are a space and letters, which the pattern matches whole.
+        fresh = [key for key in new - known if key.isalpha()]
+        units.update(zip(fresh, self.encode([" " + key for key in fresh]), strict=True))
         parts = {key: _keys(key) for key in new if key not in units}
         fresh = list({part for own in parts.values() for part in own if part not in units})
         units.update(zip(fresh, self.encode([_spelled(key) for key in fresh]), strict=True))

@@ -8,7 +8,8 @@ packed token ids of all of them, and how many ids the same shard holds before.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,20 +30,41 @@ CACHE_BYTES = 120 << 20
 # Byte-level vocabularies spell printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPELLED_SPACE = chr(SPELLING[ord(" ")])
+
+
+def _spell(piece: str) -> str:
+    """A piece as the vocabulary writes its bytes."""
+    if piece.isascii() and piece.isprintable():
+        return piece.replace(" ", SPELLED_SPACE)
+    return piece.encode().decode("latin-1").translate(SPELLING)
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> CachedEncoder:
-    """One tokenizer for each Python process."""
+def _encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
+    """One tokenizer for each Python process, which gives the ids of whole texts as little-endian 32-bit integers."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenize = tokenizer.model.tokenize
     packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def encode(pieces: list[str]) -> list[bytes]:
-        spelled = (piece.encode().decode("latin-1").translate(SPELLING) for piece in pieces)
-        return [b"".join([packed[token.id] for token in tokenize(s)]) for s in spelled]
+        return [b"".join([packed[token.id] for token in tokenize(_spell(piece))]) for piece in pieces]
+
+    cached = CachedEncoder(encode, CACHE_BYTES)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not added:
+        return cached
+    holds_added = re.compile("|".join(map(re.escape, added))).search
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        # The library cuts texts at added tokens before anything else, so such texts go to it whole.
+        whole = {i: text for i, text in enumerate(texts) if holds_added(text)}
+        found = cached(["" if i in whole else text for i, text in enumerate(texts)] if whole else texts)
+        for i, text in whole.items():
+            found[i] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
-    return CachedEncoder(encode, CACHE_BYTES)
+    return encode_texts
 
 
 def write_token_files(docs: DataFrame, id_column: str = "doc_id", text: str = "text", end_id: int = 2,
@@ -50,10 +72,11 @@ def write_token_files(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """Encode whole texts, close each with ``end_id`` and write them in ascending order of the id.
 
     ``tokenizer_file`` is a byte-level BPE tokenizer of the tokenizers library; by
-    default the 50k vocabulary in the folder TOKENIZER_DIR names. Special tokens'
-    spellings are ordinary text. A null or empty text has the end id alone. Rows
-    with a null id come first; repeated ids stay next to each other. Returns the
-    path of the files.
+    default the 50k vocabulary in the folder TOKENIZER_DIR names. The spelling of an
+    added token in a text becomes that token, as the library has it; none is put in.
+    A null or empty text has the end id alone. Rows with a null id come first;
+    repeated ids and rows stay next to each other. An empty table gives files
+    without documents. Returns the path of the files.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     spark = docs.sparkSession
