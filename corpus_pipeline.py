@@ -1,12 +1,13 @@
 """Preparation of a text corpus for training, from raw documents to token ids.
 
 Each stage takes the documents that the stage before it kept. Between stages the
-documents are written to the shared folder and read again, so a failure never
-repeats finished stages.
+documents are written to the shared folder and read again, so a lost executor
+never repeats finished stages. A run starts at the first stage.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import wraps
 
@@ -20,12 +21,25 @@ from tickwise.sources.tables import table_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+# What a Python worker gets at once. Workers serve all stages and keep the size of the largest batch they had.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                  "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
 def in_small_batches(stage: Stage) -> Stage:
-    """Hand Python workers 1,000 documents at a time: they serve all stages and keep their largest size."""
+    """Run a stage in a session of its own that hands out small batches; the caller's settings stay as they are."""
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-        return stage(spark, docs, sf_dir)
+        own = spark.newSession()
+        for key, value in (spark.conf.getAll | BATCH_SETTINGS).items():
+            if own.conf.isModifiable(key):
+                own.conf.set(key, value)
+        view = f"documents_{uuid.uuid4().hex}"
+        docs.createGlobalTempView(view)
+        try:
+            return stage(own, own.table(f"global_temp.{view}"), sf_dir)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
     return run_stage
 
 
@@ -54,10 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    kept = decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    # The index is written by now. What is left to run reads it, and each of its rows holds a megabyte of text.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    return kept
+    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 @in_small_batches
