@@ -92,7 +92,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "h": batch.column("h").filter(pa.array(keep))})
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 35,
+                             block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut repeated passages out of every document.
 
     Returns one row for each input row: ``row`` (the input row as a struct, so no
@@ -102,10 +103,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 3
     A null or empty text has no words and an empty ``kept``. A document of fewer
     than ``width`` words has no window and stays whole. Repeated rows count as
     separate documents, so each copy loses the shared text. An empty table gives
-    an empty result.
+    an empty result. Tasks hold ``block_bytes`` of text at a time; smaller blocks
+    take less memory and shuffle more.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
+    blocks = -(-size // block_bytes) or 1
     dealt = docs.select(F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int").alias("block"),
                         F.struct("*").alias("row"))
 
