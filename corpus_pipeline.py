@@ -58,7 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 @in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand more than once out of the texts; every document stays."""
-    found = substring_dedup.remove_repeated_passages(docs)
+    found = substring_dedup.remove_repeated_passages(docs, block_bytes=4 << 20)
     changed = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")),
                "n_chars": F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("row.n_chars"))}
     return found.select(*[(changed[c].cast(docs.schema[c].dataType) if c in changed else F.col("row")[c]).alias(c)
