@@ -36,6 +36,9 @@ SCHEMAS: dict[str, StructType] = {
     "price_payloads": _schema(
         ("payload_id", LongType()), ("file_name", STR), ("fetched_at", TimestampNTZType()), ("body", STR),
     ),
+    "vendor_files": _schema(
+        ("payload_id", LongType()), ("file_name", STR), ("fetched_at", TimestampNTZType()), ("body", STR),
+    ),
     "listings": _schema(
         ("symbol", STR), ("name", STR), ("exchange", STR), ("asset_type", STR),
         ("ipo_date", STR), ("delisting_date", STR), ("status", STR), ("as_of", DateType()),
