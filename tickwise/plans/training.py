@@ -92,22 +92,29 @@ def dataset_for(spark: SparkSession, data_dir: str, lookahead: int, timestep: in
     return ds, key
 
 
-def numbered_batches(windows: DataFrame, batch_size: int) -> DataFrame:
-    """Adds rank (0-based position by end date, then symbol) and batch = rank // batch_size.
+def numbered(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The key columns, with rank: each row's 0-based position in their order.
 
-    A symbol has one window per end date. These keys alone are sorted, in ranges
-    over all tasks, so a day on which the whole market has a window is no burden;
-    a table with one row per range then tells how many windows stand before it.
+    The keys alone are sorted, in ranges over all tasks; a table with one row per
+    range then tells how many rows stand before it. So no task holds them all.
     """
-    keys = ("end_date", "symbol")
-    placed = windows.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+    placed = rows.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
         "place", F.monotonically_increasing_id()).checkpoint()
     # The id holds the number of the range above its lowest 33 bits and the place within it below.
     placed = placed.withColumns({"range": F.shiftright("place", 33), "place": F.col("place").bitwiseAND((1 << 33) - 1)})
     ranges = placed.groupBy("range").agg(F.count("*").alias("n"))
     before = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
-    ranked = placed.join(F.broadcast(before), "range").select(*keys, (F.col("before") + F.col("place")).alias("rank"))
-    return windows.join(ranked, list(keys)).withColumn("batch", F.floor(F.col("rank") / batch_size))
+    return placed.join(F.broadcast(before), "range").select(*keys, (F.col("before") + F.col("place")).alias("rank"))
+
+
+def numbered_batches(windows: DataFrame, batch_size: int) -> DataFrame:
+    """Adds rank (0-based position by end date, then symbol) and batch = rank // batch_size.
+
+    A symbol has one window per end date, and a day on which the whole market has a
+    window is no burden.
+    """
+    keys = ("end_date", "symbol")
+    return windows.join(numbered(windows, keys), list(keys)).withColumn("batch", F.floor(F.col("rank") / batch_size))
 
 
 def _stack(x_col: pd.Series) -> np.ndarray:
