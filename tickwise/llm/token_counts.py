@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.byte_bpe import load, portions, read_rank_file
-from tickwise.sources.store import committed_versions, new_version_name, table_root, write_version
+from tickwise.sources.store import committed_versions, table_root, write_version
 from tickwise.sources.tables import table_path
 
 GROUPS = ("source", "lang", "tokenizer")
@@ -87,9 +87,12 @@ def read_totals(spark: SparkSession, ledger: str, batch_ids: list[str]) -> DataF
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0"))
 
 
-def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all ``documents`` into a new ledger as its first batch and return the totals."""
+def store_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k") -> DataFrame:
+    """Count the tokens of all ``documents`` and keep the counts, so that the next load can be compared with them."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "lang", "text")
-    ledger = table_root(spark, f"token_counts/{new_version_name()}")
-    commit_batch(changes_between(None, count_tokens(docs, "byte_bpe_50k")), ledger, "first-load")
-    return read_totals(spark, ledger, ["first-load"])
+    return spark.read.parquet(write_version(count_tokens(docs, tokenizer), table_root(spark, "document_tokens")))
+
+
+def update_totals(ledger: str, batch_id: str, before: DataFrame | None, after: DataFrame) -> bool:
+    """Bring a ledger from one load's counts to the next one's; False if that batch was committed earlier."""
+    return commit_batch(changes_between(before, after), ledger, batch_id)
