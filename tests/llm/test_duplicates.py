@@ -8,8 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import make_documents, ordered
+from tickwise.llm import decontamination
 from tickwise.llm.components import connected_components
 from tickwise.llm.decontamination import covered_words, drop_contaminated, find_phrases, index_documents
 from tickwise.llm.simhash import _forest, drop_near_duplicates, near_duplicate_groups
@@ -90,7 +92,7 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
-def test_benchmark_phrases(spark, documents, no_documents):
+def test_benchmark_phrases(spark, documents, no_documents, monkeypatch):
     rows = make_documents()
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (r[1] or "").lower()) for r in rows]
     items = [("a", " ".join(words[2][3:20])), ("b", " ".join(words[6][:12]).upper()), ("short", "Kan,lost"),
@@ -113,6 +115,11 @@ def test_benchmark_phrases(spark, documents, no_documents):
     found = find_phrases(index_documents(documents), bench)
     got = found.select("row.doc_id", "n_words", covered_words(found["spans"]), "spans.item_id").collect()
     assert ordered((*r[:3], sorted(set(r[3]))) for r in got) == ordered(expected)
+    monkeypatch.setattr(decontamination, "PHRASE_BYTES", 10 * 80)
+    monkeypatch.setattr(decontamination, "PHRASES_PER_ROW", 4)
+    portions = find_phrases(index_documents(documents), bench)
+    assert ordered(map(str, portions.select("row.doc_id", F.array_sort("spans")).collect())) == ordered(
+        map(str, found.select("row.doc_id", F.array_sort("spans")).collect()))
     clean = drop_contaminated(documents, bench)
     assert clean.columns == documents.columns
     assert clean.count() == sum(not e[2] for e in expected) > 0

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import as_bytes, hash_words, slices
@@ -24,8 +24,10 @@ from tickwise.sources.tables import table_path
 # Digits, letters and all non-ASCII bytes make words; A-Z count as a-z, the rest separates.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                 for c in range(256))
-PHRASE_BYTES = 32 << 20
+# A phrase of ten words takes 80 bytes.
+PHRASE_BYTES, PHRASES_PER_ROW = 64 << 20, 50_000
 SPANS = "array<struct<item_id:string,start:int,length:int>>"
+HITS = "array<struct<doc:int,item_id:string,start:int,length:int>>"
 
 
 def split_terms(text: bytes) -> list[bytes]:
@@ -66,17 +68,43 @@ class Phrases:
     sizes: np.ndarray
 
 
-def cut_phrases(items: list[tuple[str | None, str | None]], width: int) -> Phrases:
-    """Every run of ``width`` words of each item; an item of fewer words is one phrase, one of none has no phrase."""
-    names, runs, sizes = [], [], []
-    for item, text in items:
-        hashes = hash_words(split_terms((text or "").encode()))
-        for start in range(max(len(hashes) - width, 0) + 1 if len(hashes) else 0):
-            run = hashes[start:start + width]
-            names.append(item)
-            sizes.append(len(run))
-            runs.append(np.pad(run, (0, width - len(run))))
-    return Phrases(np.array(names, object), np.array(runs, np.uint64).reshape(-1, width), np.array(sizes, np.int64))
+def cut_phrases(items: DataFrame, width: int) -> DataFrame:
+    """Every run of ``width`` words of each item; an item of fewer words is one phrase, one of none has no phrase.
+
+    A row holds at most PHRASES_PER_ROW phrases of one item, so a long item has several.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item_id"), as_bytes(batch.column("text")), strict=True):
+                hashes = hash_words(split_terms(text))
+                size = min(width, len(hashes))
+                runs = np.lib.stride_tricks.sliding_window_view(hashes, size) if size else hashes
+                for at in range(0, len(runs), PHRASES_PER_ROW):
+                    part = np.pad(runs[at:at + PHRASES_PER_ROW], ((0, 0), (0, width - size)))
+                    yield pa.record_batch({"item_id": pa.array([item.as_py()], pa.string()),
+                                           "size": pa.array([size], pa.int32()),
+                                           "terms": pa.array([part.tobytes()], pa.binary())})
+
+    return items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).mapInArrow(
+        cut, "item_id string, size int, terms binary")
+
+
+def portions_of(phrases: DataFrame, width: int) -> Iterator[Phrases]:
+    """Phrases in portions of about PHRASE_BYTES, at least one; the driver holds one portion at a time."""
+    def portion(rows: list[Row]) -> Phrases:
+        counts = [len(r["terms"]) // (8 * width) for r in rows]
+        return Phrases(np.repeat(np.array([r["item_id"] for r in rows], object), counts),
+                       np.frombuffer(b"".join(r["terms"] for r in rows), np.uint64).reshape(-1, width),
+                       np.repeat(np.array([r["size"] for r in rows], np.int64), counts))
+
+    rows, held = [], 0
+    for row in phrases.toLocalIterator():
+        if held + len(row["terms"]) > PHRASE_BYTES and rows:
+            yield portion(rows)
+            rows, held = [], 0
+        rows.append(row)
+        held += len(row["terms"])
+    yield portion(rows)
 
 
 def look_up(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.ndarray,
@@ -125,47 +153,58 @@ def look_up(phrases: Phrases, terms: np.ndarray, counts: np.ndarray, places: np.
     return number[row], doc, start - (doc_ends[doc] - lengths[doc])
 
 
-def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
-    """Documents of an index with every place where a phrase of a test item occurs.
-
-    ``items`` has ``item_id`` and ``text``. With ``slop`` 0 matches are exact; with
-    a larger one, each word may stand up to that many words from its place in the
-    phrase. Returns ``row``, ``n_words`` and ``spans`` (item, start, length), empty
-    for documents without a match. Test items are sent to the tasks in portions
-    of at most PHRASE_BYTES of text, so their total may be of any size.
-    """
-    spark = index.sparkSession
-    portions, size = [[]], 0
-    for item, text in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        size += len(text or "")
-        if size > PHRASE_BYTES:
-            portions.append([])
-            size = len(text or "")
-        portions[-1].append((item, text))
-    sent = [spark.sparkContext.broadcast(cut_phrases(p, width)) for p in portions]
+def match_portion(index: DataFrame, phrases: Phrases, slop: int, last: bool) -> DataFrame:
+    """Add a portion's matches to the ``hits`` of each block; the last one returns them by document."""
+    sent = index.sparkSession.sparkContext.broadcast(phrases)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                rows = batch.column("rows").slice(i, 1).flatten()
-                terms = np.frombuffer(batch.column("terms")[i].as_buffer(), np.uint64)
-                lengths, counts, places = (np.frombuffer(batch.column(c)[i].as_buffer(), np.int32)
+                block = batch.slice(i, 1)
+                terms = np.frombuffer(block.column("terms")[0].as_buffer(), np.uint64)
+                lengths, counts, places = (np.frombuffer(block.column(c)[0].as_buffer(), np.int32)
                                            for c in ("lengths", "counts", "places"))
-                found = [(p.value, *look_up(p.value, terms, counts, places, lengths, slop)) for p in sent]
-                doc = np.concatenate([f[2] for f in found])
-                order = np.argsort(doc, kind="stable")
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate([f[0].items[f[1]] for f in found])[order], pa.string()),
-                     pa.array(np.concatenate([f[3] for f in found])[order].astype(np.int32)),
-                     pa.array(np.concatenate([f[0].sizes[f[1]] for f in found])[order].astype(np.int32))],
-                    names=["item_id", "start", "length"])
+                number, doc, start = look_up(sent.value, terms, counts, places, lengths, slop)
+                new = pa.StructArray.from_arrays(
+                    [pa.array(doc.astype(np.int32)), pa.array(sent.value.items[number], pa.string()),
+                     pa.array(start.astype(np.int32)), pa.array(sent.value.sizes[number].astype(np.int32))],
+                    names=["doc", "item_id", "start", "length"])
+                hits = pa.concat_arrays([block.column("hits").flatten().cast(new.type), new])
+                if not last:
+                    both = pa.ListArray.from_arrays(pa.array([0, len(hits)], pa.int32()), hits)
+                    yield block.set_column(block.schema.get_field_index("hits"), "hits", both)
+                    continue
+                doc = hits.field("doc").to_numpy()
+                spans = hits.take(pa.array(np.argsort(doc, kind="stable")))
+                spans = pa.StructArray.from_arrays([spans.field(c) for c in ("item_id", "start", "length")],
+                                                   names=["item_id", "start", "length"])
                 ends = np.cumsum(np.bincount(doc, minlength=len(lengths)))
                 yield pa.record_batch({
-                    "row": rows, "n_words": pa.array(lengths.astype(np.int64)),
+                    "row": block.column("rows").flatten(), "n_words": pa.array(lengths.astype(np.int64)),
                     "spans": pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), spans)})
 
     row = index.schema["rows"].dataType.elementType.simpleString()
-    return index.mapInArrow(match, f"row {row}, n_words long, spans {SPANS}")
+    return index.mapInArrow(match, f"row {row}, n_words long, spans {SPANS}" if last else index.schema)
+
+
+def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
+    """Documents of an index with every place where a phrase of a test item occurs.
+
+    ``items`` has ``item_id`` and ``text``. With ``slop`` 0 matches are exact; with
+    a larger one, each word may stand up to that many words from its place in the
+    phrase. Returns ``row``, ``n_words`` and ``spans`` (item, start, length), empty
+    for documents without a match. Phrases are cut in Spark tasks and looked up in
+    portions of at most PHRASE_BYTES. Each portion before the last one takes a pass
+    that writes the index with the matches so far, so test items may be of any size.
+    """
+    spark = index.sparkSession
+    index = index.withColumn("hits", F.array().cast(HITS))
+    portions = portions_of(cut_phrases(items, width), width)
+    phrases = next(portions)
+    for following in portions:
+        index = spark.read.parquet(write_version(match_portion(index, phrases, slop, False), table_root(spark, "postings")))
+        phrases = following
+    return match_portion(index, phrases, slop, True)
 
 
 def covered_words(spans: Column) -> Column:
