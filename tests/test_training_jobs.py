@@ -46,6 +46,18 @@ def test_run_log_rows_of_one_run(spark, odd_dir):
     assert metrics[(1, "loss_mean")] == pytest.approx(metrics[(1, "loss_sum")] / batches)
 
 
+def test_many_runs_are_read_from_few_files(spark, monkeypatch):
+    monkeypatch.setattr(training, "SINGLE_RUNS", 3)
+    before = training.read_run_log(spark).count()
+    runs = [training.new_run_id() for _ in range(9)]
+    for i, run in enumerate(runs):
+        training.append_run_log(spark, [(run, "m", None, "accuracy", i), (run, "m", 1, "loss_sum", None)])
+    log = training.read_run_log(spark)
+    assert log.count() == before + 18 and len(log.inputFiles()) <= 4
+    found = {r["run_id"]: r["value"] for r in log.where("metric = 'accuracy' AND model_key = 'm'").collect()}
+    assert found == {run: float(i) for i, run in enumerate(runs)}
+
+
 def test_latest_predictions_agree_with_their_call(spark, odd_dir):
     rows = training.predict_latest(spark, odd_dir).collect()
     latest = datasets.latest_window(spark, odd_dir).count()

@@ -347,6 +347,10 @@ _LOG_SCHEMA = StructType([
     StructField("logged_at", DoubleType()),
 ])
 
+_GATHERED_SCHEMA = StructType(_LOG_SCHEMA.fields + [StructField("run_id", StringType())])
+# Runs whose own files are read before they are gathered into one table.
+SINGLE_RUNS = 50
+
 
 def new_run_id() -> str:
     return f"r{uuid.uuid4().hex}"
@@ -365,17 +369,38 @@ def append_run_log(spark: SparkSession, rows: list[tuple]) -> None:
     for run_id, run_rows in by_run.items():
         df = spark.createDataFrame(run_rows, _LOG_SCHEMA)
         df.coalesce(1).write.mode("errorifexists").parquet(f"{store.table_root(spark, 'run_log')}/run_id={run_id}")
+    gathered, runs = _run_log_parts(spark)
+    if len(runs) > SINGLE_RUNS:
+        store.write_version(_run_rows(spark, gathered, runs).coalesce(1), store.table_root(spark, "run_log_gathered"))
 
 
-def read_run_log(spark: SparkSession) -> DataFrame:
-    """Every committed run's rows in one scan, with run_id taken from its folder."""
+def _run_log_parts(spark: SparkSession) -> tuple[str | None, list[str]]:
+    """The newest table of gathered runs, and the folders of the committed runs that it lacks."""
     root = store.table_root(spark, "run_log")
-    runs = [f"{root}/{v}" for v in store.committed_versions(spark, root) if v.startswith("run_id=")]
+    gathered = store.latest_version(spark, store.table_root(spark, "run_log_gathered"))
+    held = {r[0] for r in spark.read.schema(_GATHERED_SCHEMA).parquet(gathered).select("run_id").distinct().collect()} \
+        if gathered else set()
+    folders = store.folders_in(spark, root) if store.path_exists(spark, root) else []
+    runs = [f"{root}/{name}" for name in folders if name.startswith("run_id=") and name.removeprefix("run_id=") not in held]
+    return gathered, [run for run in runs if store.path_exists(spark, f"{run}/_SUCCESS")]
+
+
+def _run_rows(spark: SparkSession, gathered: str | None, runs: list[str]) -> DataFrame:
+    rows = spark.read.schema(_GATHERED_SCHEMA).parquet(gathered) if gathered else spark.createDataFrame([], _GATHERED_SCHEMA)
     if not runs:
-        return spark.createDataFrame([], "model_key string, epoch int, metric string, value double, "
-                                         "logged_at double, run_id string")
-    schema = StructType(_LOG_SCHEMA.fields + [StructField("run_id", StringType())])
-    return spark.read.schema(schema).option("basePath", root).parquet(*runs)
+        return rows
+    return rows.unionByName(spark.read.schema(_GATHERED_SCHEMA).option(
+        "basePath", store.table_root(spark, "run_log")).parquet(*runs))
+
+
+def read_run_log(spark: SparkSession) -> DataFrame:
+    """Every committed run's rows, with run_id taken from its folder.
+
+    Runs are gathered into one table whenever more than SINGLE_RUNS stand alone, so a
+    read opens few files however many runs there were. A run that a table of two
+    simultaneous ones missed still stands alone and is read from its own folder.
+    """
+    return _run_rows(spark, *_run_log_parts(spark))
 
 
 def epoch_log_rows(run_id: str, model: TrainedModel) -> list[tuple]:
