@@ -35,6 +35,14 @@ def test_holdout_accuracy_is_correct_over_windows(spark, odd_dir, classifier):
     assert r["accuracy"] == pytest.approx(classifier["test_accuracy"])
 
 
+def test_holdout_scores_no_training_window(spark, odd_dir, classifier, monkeypatch):
+    scored, score = [], training.score
+    monkeypatch.setattr(training, "score", lambda windows, *rest: scored.append(
+        {r["split"] for r in windows.select("split").distinct().collect()}) or score(windows, *rest))
+    training.evaluate_holdout(spark, odd_dir)
+    assert scored == [{"test"}]
+
+
 def test_run_log_rows_of_one_run(spark, odd_dir):
     rows = training.run_log(spark, odd_dir).collect()
     metrics = {(r["epoch"], r["metric"]): r["value"] for r in rows}
