@@ -88,3 +88,11 @@ def test_an_empty_landing_folder_gives_an_empty_history(spark):
     bars_frame(spark, []).write.parquet(landing)
     assert load_clean_history(spark, data_dir).count() == 0
     assert load_clean_history(spark, data_dir).count() == 0
+
+
+def test_buckets_grow_in_number_with_the_landed_bytes(spark):
+    root = f"{_landing()[0]}/bars"
+    version = bars.take_in(spark, root, bars_frame(spark, history("AAA", range(1, 21))), None, 200 << 20)
+    assert version.buckets == 25
+    held = buckets.open_version(spark, version, bars.STORED)
+    assert held.count() == 20 and held.where("variants = 1 AND repeats = 1").count() == 20

@@ -74,3 +74,13 @@ def test_filters_and_columns_reach_the_scan(spark, mid_dir):
     assert "surprise" not in re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     plan = _plan(listings.scan_constituents(spark, mid_dir).select("symbol"))
     assert re.search(r"ReadSchema: struct<symbol:string>", plan)
+
+
+def test_features_take_as_many_tasks_as_the_history(spark):
+    from synthetic import bars_frame, history
+    from tickwise.operators.features import raw_features
+
+    h = bars_frame(spark, history("AAA", range(1, 41)) + history("BBB", range(1, 41))).repartition(20, "symbol")
+    rows = raw_features(h)
+    assert rows.rdd.getNumPartitions() == 20
+    assert rows.count() == 80
