@@ -145,3 +145,18 @@ def test_copies_are_averaged_alike_in_one_step_and_in_many(spark, monkeypatch):
     monkeypatch.setattr(training, "AVERAGED_AT_ONCE", 2)
     in_steps, = training.train_members(windows, [0.0], 30, settings, "tree")
     assert np.allclose(at_once.weights, in_steps.weights, atol=1e-6)
+
+
+def test_a_task_hands_on_one_sum_for_all_its_copies(spark, monkeypatch):
+    settings = dataclasses.replace(ModelSettings(), timestep=5, num_layers=1, hidden_size=4, batch_size=10,
+                                   batches_per_copy=1)
+    windows = _planted(spark, 1500, seed=8)
+    parts, train_pass = [], training._train_pass
+    monkeypatch.setattr(training, "_train_pass", lambda laid_out, *rest: parts.append(
+        laid_out.rdd.getNumPartitions()) or train_pass(laid_out, *rest))
+    shared, = training.train_members(windows, [0.0], 30, settings, "shared")
+    monkeypatch.setattr(training, "COPIES_PER_TASK", 1)
+    alone, = training.train_members(windows, [0.0], 30, settings, "alone")
+    assert parts == [4 * spark.sparkContext.defaultParallelism, 150]
+    assert np.allclose(shared.weights, alone.weights, atol=1e-6)
+    assert shared.epochs[0]["correct"] == alone.epochs[0]["correct"]
