@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from compare import assert_matches
 from synthetic import bars_frame, history
@@ -92,6 +93,17 @@ def test_payload_counts_count_each_file_once(spark, mid_dir):
     assert_matches(result, con, STREAM_PAYLOAD_STATUS_SQL)
 
 
+def test_small_log_files_are_counted_in_one_batch(spark):
+    root = Path(tempfile.mkdtemp(prefix="tickwise-stream-"))
+    landing = str(root / "payload_log.parquet")
+    # Made-up log rows, one in each file.
+    rows = [(i, f"S{i}_OVERVIEW.json", dt.datetime(2024, 1, 1), 10, "Symbol", None, None) for i in range(5)]
+    spark.createDataFrame(rows, SCHEMAS["payload_log"]).repartitionById(5, F.col("payload_id").cast("int")).write.parquet(landing)
+    assert [tuple(r) for r in stream_payload_status(spark, str(root)).collect()] == [("OVERVIEW", "usable", 5, 50)]
+    counts = f"{store.table_root(spark, 'stream_payload_counts')}/{store.stable_key('stream_payload_status', landing)}/counts"
+    assert len(sinks.committed_batches(spark, counts)) == 1
+
+
 def _rows(spec):
     out = []
     for sym, prices in spec:

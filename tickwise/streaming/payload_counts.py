@@ -4,6 +4,9 @@ Files are deduplicated on payload_id in the stream's state, so a file
 delivered twice, or again after a restart, counts once. The aggregate runs in
 complete mode and every micro-batch publishes the whole (small: endpoints x
 statuses) count table as a version named by its batch id.
+
+Every micro-batch opens the whole state, so batches are cut by bytes: many small
+log files come in together, and their number does not multiply that cost.
 """
 
 from __future__ import annotations
@@ -23,18 +26,23 @@ def running_counts(log: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"))
 
 
-def stream_payload_status(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the count stream over every landed log file to completion and return the counts."""
+def stream_payload_status(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                          bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Run the count stream over every landed log file to completion and return the counts.
+
+    A micro-batch takes in files of about bytes_per_batch, or files_per_batch files if given.
+    """
     source = table_path(data_dir, "payload_log")
     key = store.stable_key("stream_payload_status", source)
     root = store.table_root(spark, f"stream_payload_counts/{key}")
     counts_root = f"{root}/counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.coalesce(1), counts_root, batch_id)
+        # An exchange, not coalesce(1): one task would have to open every part of the state by itself.
+        sinks.write_batch(batch.repartition(1), counts_root, batch_id)
 
-    stream = (spark.readStream.schema(SCHEMAS["payload_log"]).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(sinks.only(source)))
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    stream = spark.readStream.schema(SCHEMAS["payload_log"]).option(*size).parquet(sinks.only(source))
     query = (running_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
