@@ -31,14 +31,15 @@ def _landed_scans(df: DataFrame) -> int:
 
 def test_feature_pipeline_reads_the_landed_history_once(spark, mid_dir):
     table = features.feature_table(load_clean_history(spark, mid_dir))
-    # the bucketed bars serve the grouped pandas pass; one exchange for all windows after it
-    assert _exchanges(table) <= 1
+    # the bucketed bars serve every window
+    assert _exchanges(table) == 0
     assert _scans_of(table, "daily_bars") == 0
     assert _landed_scans(table) == 1
 
 
 def test_windows_by_symbol_need_no_shuffle(spark, mid_dir):
-    for job in (indicators.sma_vwma, indicators.bollinger, indicators.range_52w, indicators.price_diff):
+    for job in (indicators.sma_vwma, indicators.bollinger, indicators.range_52w, indicators.price_diff,
+                indicators.rsi, indicators.macd):
         assert _exchanges(job(spark, mid_dir)) == 0
 
 
