@@ -69,6 +69,15 @@ def test_landing_scans_the_fetches_once(spark, mid_dir):
     assert _scans_of(quarantine_rows(rows), "daily_bars") == 2
 
 
+def test_landing_shuffles_newest_fetches_once(spark, mid_dir):
+    from tickwise.sources.bars import landed_rows
+    from tickwise.sources.tables import read_table
+    plan = _plan(landed_rows(read_table(spark, mid_dir, "daily_bars"), 16).repartition(16, "symbol"))
+    # one exchange deals the rows; the other adds up one row for each symbol
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(dealt) == 2 and sum(d.endswith(", 16") for d in dealt) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, mid_dir):
     plan = _plan(fundamentals.scan_annual_earnings(spark, mid_dir))
     assert "PushedFilters: [IsNotNull(period), EqualTo(period,annual)]" in plan
