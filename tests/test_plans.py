@@ -78,6 +78,15 @@ def test_landing_shuffles_newest_fetches_once(spark, mid_dir):
     assert len(dealt) == 2 and sum(d.endswith(", 16") for d in dealt) == 1
 
 
+def test_the_streamed_view_shuffles_newest_fetches_once(spark, mid_dir):
+    from tickwise.sources.bars import snapshot_rows
+    from tickwise.sources.tables import read_table
+    from tickwise.streaming.bars_upsert import current_view
+    plan = _plan(current_view(snapshot_rows(read_table(spark, mid_dir, "daily_bars"))))
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, date#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, mid_dir):
     plan = _plan(fundamentals.scan_annual_earnings(spark, mid_dir))
     assert "PushedFilters: [IsNotNull(period), EqualTo(period,annual)]" in plan
