@@ -43,6 +43,12 @@ def test_windows_by_symbol_need_no_shuffle(spark, mid_dir):
         assert _exchanges(job(spark, mid_dir)) == 0
 
 
+def test_scaled_and_legacy_features_need_no_shuffle(spark, mid_dir):
+    for job in (features.scaler_stats, features.build_features_compat, datasets.tumbling_windows_compat,
+                verdicts.price_targets):
+        assert _exchanges(job(spark, mid_dir)) == 0
+
+
 def test_chart_data_reads_and_computes_what_it_returns(spark, mid_dir):
     plan = _plan(indicators.indicator_slice(spark, mid_dir))
     assert re.search(r"ReadSchema: struct<symbol:string,date:date,adjusted_close:double,volume:bigint,variants:bigint>", plan)
